@@ -13,8 +13,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulus.plans import gold, silver
-from cumulus.schemas import DAILY, HISTORY, INSTANT_KEY, LATEST, SILVER, silver_spec
+from cumulus.plans import analytics, api, audits, chain, dimensions, gold, silver
+from cumulus.schemas import DAILY, HISTORY, INSTANT_KEY, LATEST, RAW, SILVER, silver_spec
+from cumulus.sources import envelopes, recorded
 from cumulus.session import configure, fresh_folder
 from cumulus.sources.tables import Warehouse
 
@@ -106,3 +107,344 @@ def gold_latest_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = L
     wh, stored = _stored_silver(spark, data_dir, "gold_latest")
     gold.load_latest(wh, stored, as_of)
     return wh.read(LATEST)
+
+
+def gold_daily_incremental_frozen(spark: SparkSession, data_dir: str, cutoff: datetime = SILVER_CUTOFF) -> DataFrame:
+    """Daily statistics after two append-mode runs around ``cutoff``; rows freeze when first written."""
+    wh = warehouse(spark, "daily_frozen")
+    chain.two_run_daily(wh, weather_raw(spark, data_dir), cutoff, refresh=False)
+    return wh.read(DAILY)
+
+
+def gold_daily_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = SILVER_CUTOFF) -> DataFrame:
+    """Daily statistics after two runs, the second recomputing every date it touched."""
+    wh = warehouse(spark, "daily_refresh")
+    chain.two_run_daily(wh, weather_raw(spark, data_dir), cutoff, refresh=True)
+    return wh.read(DAILY)
+
+
+def daily_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-city keys of the daily candidates that would repeat or lack a city."""
+    return gold.daily_key_problems(gold.daily_stats(silver.silver_rows(weather_raw(spark, data_dir))))
+
+
+def raw_to_gold_run(spark: SparkSession, data_dir: str, as_of: datetime = LATEST_AS_OF) -> DataFrame:
+    """The whole chain once into empty tables; rows after and rows added per table."""
+    wh = warehouse(spark, "chain")
+    outcomes = chain.run_chain(wh, weather_raw(spark, data_dir), as_of)
+    return chain.chain_report(spark, wh, outcomes)
+
+
+def load_metrics(spark: SparkSession, data_dir: str, as_of: datetime = LATEST_AS_OF) -> DataFrame:
+    """Rows read, dropped per filter and written by each load of one chain run."""
+    wh = warehouse(spark, "chain_metrics")
+    outcomes = chain.run_chain(wh, weather_raw(spark, data_dir), as_of)
+    return chain.load_metrics(spark, outcomes)
+
+
+def latest_as_of(spark: SparkSession, data_dir: str, t: datetime = AS_OF_AUDIT) -> DataFrame:
+    """Each city's latest reading as it was known at ``t``."""
+    return chain.latest_as_of(weather_raw(spark, data_dir), t)
+
+
+def freshness_alerts(
+    spark: SparkSession, data_dir: str, as_of: datetime = LATEST_AS_OF, threshold_minutes: int = FRESHNESS_THRESHOLD_MINUTES
+) -> DataFrame:
+    """Cities whose newest observation is older than the threshold in the latest snapshot."""
+    latest = gold.latest_rows(silver.silver_rows(weather_raw(spark, data_dir)), as_of)
+    return chain.freshness_alerts(latest, threshold_minutes)
+
+
+def silver_incremental_watermark(spark: SparkSession, data_dir: str, cutoff: datetime = SILVER_CUTOFF) -> DataFrame:
+    """Two incremental silver runs that each read only raw rows after the stored high-water mark."""
+    wh = warehouse(spark, "silver_watermark")
+    raw = weather_raw(spark, data_dir)
+    chain.load_silver_since_mark(wh, raw, before=cutoff)
+    chain.load_silver_since_mark(wh, raw)
+    return wh.read(SILVER)
+
+
+def silver_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver load that quarantines rows with untypable values and loads the rest."""
+    wh = warehouse(spark, "silver_quarantine")
+    chain.load_silver_with_quarantine(wh, weather_raw(spark, data_dir))
+    return wh.read(SILVER)
+
+
+# --- raw audits -----------------------------------------------------------------
+
+
+def _typed(spark, data_dir):
+    return silver.typed_observations(weather_raw(spark, data_dir))
+
+
+def _silver(spark, data_dir):
+    return silver.silver_rows(weather_raw(spark, data_dir))
+
+
+def observation_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations fetched more than once, whether copies disagree, and the kept copy."""
+    return audits.observation_copies(_typed(spark, data_dir))
+
+
+def raw_ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay between observation and fetch, per observation date."""
+    return audits.raw_ingestion_lag(_typed(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations first fetched more than an hour after they were made."""
+    return audits.late_arrivals(_typed(spark, data_dir))
+
+
+def raw_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows breaking each storage rule."""
+    return audits.raw_constraint_check(weather_raw(spark, data_dir))
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON paths and value types of raw payloads per ingestion date."""
+    return audits.schema_drift_report(weather_raw(spark, data_dir))
+
+
+def field_type_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload fields whose JSON type differs from what silver expects."""
+    return audits.field_type_changes(weather_raw(spark, data_dir))
+
+
+def humidity_range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver observations with humidity outside 0 to 100 percent."""
+    return audits.humidity_range_violations(_silver(spark, data_dir))
+
+
+def instant_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instants at which several cities reported."""
+    return audits.instant_key_collisions(_typed(spark, data_dir))
+
+
+def duplicate_payload_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, answers fetched more than once unchanged."""
+    return audits.duplicate_payload_fetches(weather_raw(spark, data_dir))
+
+
+def late_corrections_ignored(spark: SparkSession, data_dir: str, cutoff: datetime = SILVER_CUTOFF) -> DataFrame:
+    """Stored observations whose newer copy arrived after their first load."""
+    return audits.late_corrections_ignored(_typed(spark, data_dir), cutoff)
+
+
+def silver_rebuild_vs_incremental_diff(spark: SparkSession, data_dir: str, cutoff: datetime = SILVER_CUTOFF) -> DataFrame:
+    """Keys whose kept copy differs between a rebuild and the incremental loads."""
+    return audits.silver_rebuild_vs_incremental_diff(_typed(spark, data_dir), cutoff)
+
+
+def daily_frozen_vs_refresh_diff(spark: SparkSession, data_dir: str, cutoff: datetime = SILVER_CUTOFF) -> DataFrame:
+    """Day-city rows where append-mode and refresh-mode daily tables differ."""
+    return audits.daily_frozen_vs_refresh_diff(_typed(spark, data_dir), cutoff)
+
+
+def daily_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-city pairs where daily counts and history rows disagree."""
+    return audits.daily_history_reconciliation(_silver(spark, data_dir))
+
+
+# --- analytics --------------------------------------------------------------------
+
+
+def monthly_temperature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and month: counts, days, mean, minimum and maximum."""
+    return analytics.monthly_temperature_stats(_silver(spark, data_dir))
+
+
+def country_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and day: cities, observations, mean, minimum and maximum."""
+    return analytics.country_daily_stats(_silver(spark, data_dir))
+
+
+def hourly_temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly mean temperature per city."""
+    return analytics.hourly_temperature_series(_silver(spark, data_dir))
+
+
+def interpolated_hourly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour of each city's span, interpolated linearly between observations."""
+    return analytics.interpolated_hourly_temperature(_silver(spark, data_dir))
+
+
+def rolling_24h_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each observation with its city's trailing 24-hour statistics."""
+    return analytics.rolling_24h_temperature(_silver(spark, data_dir))
+
+
+def observation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of more than three hours without an observation, per city."""
+    return analytics.observation_gaps(_silver(spark, data_dir))
+
+
+def weather_condition_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather conditions per city and month, with shares."""
+    return analytics.weather_condition_frequency(_silver(spark, data_dir))
+
+
+def hottest_cities_daily_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten hottest cities by daily maximum."""
+    return analytics.hottest_cities_daily_top10(gold.daily_stats(_silver(spark, data_dir)))
+
+
+def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations more than three standard deviations from their city's mean."""
+    return analytics.temperature_anomalies(_silver(spark, data_dir))
+
+
+def heat_wave_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of three or more consecutive days at or above 30 degrees."""
+    return analytics.heat_wave_runs(gold.daily_stats(_silver(spark, data_dir)))
+
+
+def _kept_extended(spark, data_dir):
+    return dimensions.kept_with_extended(weather_raw(spark, data_dir))
+
+
+def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature per city by local hour of day."""
+    return analytics.diurnal_profile(_kept_extended(spark, data_dir))
+
+
+def local_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily statistics per city by local calendar date."""
+    return analytics.local_day_stats(_kept_extended(spark, data_dir))
+
+
+def wind_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and day: wind speed mean and maximum, strongest gust, calm rows."""
+    return analytics.wind_daily_stats(_kept_extended(spark, data_dir))
+
+
+def temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperatures per country in one-degree buckets."""
+    return analytics.temperature_histogram(_silver(spark, data_dir))
+
+
+def temperature_history_range(
+    spark: SparkSession,
+    data_dir: str,
+    city_ids=HISTORY_CITIES,
+    from_date: date = HISTORY_FROM,
+    to_date: date = HISTORY_TO,
+) -> DataFrame:
+    """History of chosen cities between two dates."""
+    return analytics.history_range_from_silver(_silver(spark, data_dir), city_ids, from_date, to_date)
+
+
+def weather_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of weather condition between consecutive observations per city."""
+    return analytics.weather_transitions(_silver(spark, data_dir))
+
+
+def data_completeness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours covered per city and day."""
+    return analytics.data_completeness_by_day(_silver(spark, data_dir))
+
+
+def distinct_cities_per_day_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct cities per day."""
+    return analytics.distinct_cities_per_day_approx(_silver(spark, data_dir))
+
+
+def temperature_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate temperature percentiles per country and month."""
+    return analytics.temperature_percentiles_approx(_silver(spark, data_dir))
+
+
+def extended_observation_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed extended payload fields of each kept observation."""
+    return dimensions.extended_observation_fields(weather_raw(spark, data_dir))
+
+
+def city_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name and country versions per city, merged into a stored table."""
+    wh = warehouse(spark, "city_versions")
+    dimensions.merge_city_versions(wh, _silver(spark, data_dir))
+    return wh.read(dimensions.CITY_VERSIONS)
+
+
+def city_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per city, upserted into a stored city table."""
+    wh = warehouse(spark, "city_dimension")
+    dimensions.upsert_city_dimension(wh, _silver(spark, data_dir))
+    return wh.read(dimensions.CITY_DIMENSION)
+
+
+# --- API and locations -------------------------------------------------------------
+
+
+def _responses(spark, data_dir):
+    return read_input(spark, data_dir, "api_responses")
+
+
+def _locations(spark, data_dir):
+    return read_input(spark, data_dir, "locations")
+
+
+def ingest_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable recorded answers appended to an empty raw table; returns the ingested rows."""
+    wh = warehouse(spark, "api_ingest")
+    recorded.ingest(wh, _responses(spark, data_dir))
+    return wh.read(recorded.INGEST_LOG)
+
+
+def fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests that produced no raw row, with reason and retry outcome."""
+    return recorded.fetch_failures(_responses(spark, data_dir))
+
+
+def api_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request outcomes per hour."""
+    return api.api_error_breakdown(_responses(spark, data_dir))
+
+
+def fetch_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of usable answers per location and day."""
+    return api.fetch_success_rate(_responses(spark, data_dir))
+
+
+def coordinate_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations whose answers report a place far from the requested point."""
+    return api.coordinate_mismatch(_responses(spark, data_dir), _locations(spark, data_dir))
+
+
+def locations_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusable coordinates and places registered twice."""
+    return api.locations_validation(_locations(spark, data_dir))
+
+
+def locations_never_answered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active locations that never produced a usable answer."""
+    return api.locations_never_answered(_locations(spark, data_dir), _responses(spark, data_dir))
+
+
+def api_latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate latency percentiles per day."""
+    return api.api_latency_percentiles_approx(_responses(spark, data_dir))
+
+
+# --- envelopes -------------------------------------------------------------------------
+
+
+def _envelopes(spark, data_dir):
+    return read_input(spark, data_dir, "fetch_envelopes")
+
+
+def store_fetch_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid envelope batches appended to an empty raw table; returns the stored rows."""
+    wh = warehouse(spark, "envelopes")
+    return envelopes.store_batches(wh, _envelopes(spark, data_dir))
+
+
+def envelope_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storage-rule violations per envelope batch and rule."""
+    return envelopes.envelope_violations(_envelopes(spark, data_dir))
+
+
+def envelope_payload_cast_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Envelope payload fields that cannot be typed into silver."""
+    return envelopes.payload_cast_violations(_envelopes(spark, data_dir))

@@ -96,7 +96,7 @@ def load_history(wh: Warehouse, silver: DataFrame) -> LoadResult:
     """Add history rows for silver keys not yet in history."""
     read = silver.count()
     rows = history_rows(silver)
-    written, cand = insert_if_absent(wh, HISTORY, rows, key_unique=True)
+    written, cand, _ = insert_if_absent(wh, HISTORY, rows, key_unique=True)
     kept = cand.count()
     return LoadResult(HISTORY.name, read, {"dropped_no_temperature": read - kept}, written)
 
@@ -109,7 +109,7 @@ def load_daily(wh: Warehouse, silver: DataFrame) -> LoadResult:
     """
     read = silver.count()
     kept = with_temperature(silver).count()
-    written, _ = insert_if_absent(wh, DAILY, daily_stats(silver), check_new_only=True)
+    written, _, _ = insert_if_absent(wh, DAILY, daily_stats(silver), check_new_only=True)
     return LoadResult(DAILY.name, read, {"dropped_no_temperature": read - kept}, written)
 
 
@@ -131,3 +131,32 @@ def load_latest(wh: Warehouse, silver: DataFrame, as_of: datetime | None = None)
     with_city = silver.where(F.col("city_id").isNotNull()).count()
     written = replace_all(wh, LATEST, latest_rows(silver, as_of), key_unique=True)
     return LoadResult(LATEST.name, read, {"dropped_no_city": read - with_city}, written)
+
+
+# Reference SQL (DuckDB) for daily statistics, over a view named silver.
+DAILY_STATS_SQL = """
+SELECT
+    CAST(source_observation_ts AS DATE) AS observation_date,
+    city_id, city_name, country_code,
+    CAST(avg(CAST(temperature_celsius AS DOUBLE)) AS FLOAT) AS avg_temperature_celsius,
+    min(temperature_celsius) AS min_temperature_celsius,
+    max(temperature_celsius) AS max_temperature_celsius,
+    CAST(count(*) AS INTEGER) AS observation_count
+FROM silver
+WHERE temperature_celsius IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
+
+def daily_key_problems(groups: DataFrame) -> DataFrame:
+    """Daily candidate keys that would repeat or lack a city; empty means the load may go ahead."""
+    per_key = groups.groupBy("observation_date", "city_id").agg(F.count(F.lit(1)).alias("groups"))
+    rules = F.array(
+        F.when(F.col("city_id").isNull(), F.lit("null_city")),
+        F.when(F.col("groups") > 1, F.lit("duplicate_key")),
+    )
+    return (
+        per_key.withColumn("rule", F.explode(rules))
+        .where(F.col("rule").isNotNull())
+        .select("observation_date", "city_id", "rule", "groups")
+    )

@@ -25,6 +25,8 @@ class LoadResult:
     read: int = 0
     dropped: dict[str, int] = field(default_factory=dict)
     written: int = 0
+    added: DataFrame | None = None
+    high_water_mark: object = None
 
 
 def _count_written(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
@@ -38,7 +40,8 @@ def insert_if_absent(
     candidates: DataFrame,
     key_unique: bool = False,
     check_new_only: bool = False,
-) -> tuple[int, DataFrame]:
+    keep_new: bool = False,
+) -> tuple[int, DataFrame, DataFrame | None]:
     """Append rows whose key is not stored yet; stored rows never change.
 
     ``key_unique`` says the candidates already hold one row per key (they come
@@ -46,7 +49,8 @@ def insert_if_absent(
     ``check_new_only`` the rules apply to the rows that would be added rather
     than to all candidates, as when a repeated key among stored days is
     harmless because the anti join drops it anyway.
-    Returns the number of rows written and the materialised candidates.
+    ``keep_new`` materialises the rows to add and returns them too.
+    Returns (rows written, materialised candidates, added rows or None).
     """
     wh.create_if_absent(spec)
     cand = wh.with_partition(spec, candidates).checkpoint(eager=True)
@@ -54,14 +58,16 @@ def insert_if_absent(
     dates = date_list(cand, part) if part else None
     stored = wh.read(spec, dates=dates)
     new = anti_join(cand, stored, spec.key, spec.null_safe_key)
-    if check_new_only:
+    if check_new_only or keep_new:
         new = new.checkpoint(eager=True)
+    if check_new_only:
         validate(new, spec, check_key=True)
     else:
         validate(cand, spec, check_key=not key_unique)
     counted, obs = _count_written(new.select(*spec.columns), spec.name)
     wh.append(spec, counted)
-    return int(obs.get.get("rows", 0)), cand.select(*spec.columns)
+    added = new.select(*spec.columns) if keep_new else None
+    return int(obs.get.get("rows", 0)), cand.select(*spec.columns), added
 
 
 def replace_all(wh: Warehouse, spec: TableSpec, rows: DataFrame, key_unique: bool = False) -> int:

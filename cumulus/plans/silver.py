@@ -40,13 +40,18 @@ def typed_observations(raw: DataFrame, extended: bool = False) -> DataFrame:
     Casts are exact: an untypable value fails the job.  With ``extended`` the
     payload fields silver ignores (wind, pressure, offset, ...) are added.
     """
+    return typed_from_parsed(with_event_time(parsed(raw)), extended)
+
+
+def typed_from_parsed(rows: DataFrame, extended: bool = False) -> DataFrame:
+    """Typed columns from rows that carry the parsed payload ``_p``."""
     p = F.col(pl.PARSED)
     cols = pl.typed_columns(p)
     out = [cols["source_observation_ts"].alias("source_observation_ts"), *[F.col(c) for c in LINEAGE]]
     out += [cols[c].alias(c) for c in SILVER_COLUMNS if c not in ("source_observation_ts", *LINEAGE)]
     if extended:
         out += [c.alias(n) for n, c in pl.extended_columns(p).items()]
-    return with_event_time(parsed(raw)).select(*out)
+    return rows.select(*out)
 
 
 def newest_first():
@@ -64,19 +69,25 @@ def silver_rows(raw: DataFrame, key=OBSERVATION_KEY) -> DataFrame:
     return deduplicate(typed_observations(raw), key).select(*SILVER_COLUMNS)
 
 
-def load_silver(wh: Warehouse, raw: DataFrame, key=OBSERVATION_KEY) -> LoadResult:
+def load_silver(
+    wh: Warehouse, raw: DataFrame, key=OBSERVATION_KEY, keep_new: bool = False, typed: DataFrame | None = None
+) -> LoadResult:
     """Type and de-duplicate ``raw`` and append the keys silver does not hold yet.
 
     A rerun on unchanged raw adds nothing.  An untypable value fails the load
-    before anything is written.
+    before anything is written.  ``typed`` replaces the typing step when the
+    caller has already typed (and filtered) the rows; ``keep_new`` returns the
+    added rows, materialised, in ``LoadResult.added``.
     """
     spec = silver_spec(tuple(key))
     seen = Observation("silver_input")
-    raw_counted = raw.observe(seen, F.count(F.lit(1)).alias("read"))
+    source = raw.observe(seen, F.count(F.lit(1)).alias("read"), F.max("ingestion_ts").alias("max_ts"))
     typed_seen = Observation("silver_typed")
-    typed = typed_observations(raw_counted).observe(typed_seen, F.count(F.lit(1)).alias("typed"))
-    written, cand = insert_if_absent(wh, spec, deduplicate(typed, key), key_unique=True)
-    read = int(seen.get.get("read", 0))
+    rows = typed_observations(source) if typed is None else typed
+    rows = rows.observe(typed_seen, F.count(F.lit(1)).alias("typed"))
+    written, cand, added = insert_if_absent(wh, spec, deduplicate(rows, key), key_unique=True, keep_new=keep_new)
+    metrics = seen.get if typed is None else {"read": raw.count(), "max_ts": None}
+    read = int(metrics.get("read", 0))
     n_typed = int(typed_seen.get.get("typed", 0))
     kept = cand.count()
     return LoadResult(
@@ -84,6 +95,8 @@ def load_silver(wh: Warehouse, raw: DataFrame, key=OBSERVATION_KEY) -> LoadResul
         read=read,
         dropped={"dropped_no_event_time": read - n_typed, "dropped_duplicate": n_typed - kept},
         written=written,
+        added=added,
+        high_water_mark=metrics.get("max_ts"),
     )
 
 
@@ -101,3 +114,31 @@ def incremental_silver(raw: DataFrame, cutoff: datetime, key=OBSERVATION_KEY) ->
     everything = silver_rows(raw, key)
     null_safe = ("city_id",) if "city_id" in key else ()
     return first.unionByName(anti_join(everything, first, key, null_safe))
+
+
+# Reference SQL (DuckDB) for silver after one load into an empty table.
+SILVER_LOAD_SQL = """
+WITH typed AS (
+    SELECT
+        to_timestamp(CAST(json_extract_string(payload, '$.dt') AS BIGINT)) AS source_observation_ts,
+        ingestion_id,
+        ingestion_ts,
+        json_extract_string(payload, '$.name') AS city_name,
+        CAST(json_extract_string(payload, '$.id') AS INTEGER) AS city_id,
+        json_extract_string(payload, '$.sys.country') AS country_code,
+        CAST(CAST(json_extract_string(payload, '$.coord.lon') AS DECIMAL(10,6)) AS FLOAT) AS city_longitude,
+        CAST(CAST(json_extract_string(payload, '$.coord.lat') AS DECIMAL(10,6)) AS FLOAT) AS city_latitude,
+        CAST(CAST(json_extract_string(payload, '$.main.temp') AS DECIMAL(10,2)) AS FLOAT) AS temperature_celsius,
+        CAST(json_extract_string(payload, '$.main.humidity') AS INTEGER) AS humidity_percent,
+        json_extract_string(payload, '$.weather[0].main') AS weather_main,
+        json_extract_string(payload, '$.weather[0].description') AS weather_description
+    FROM weather_raw
+    WHERE json_extract_string(payload, '$.dt') IS NOT NULL
+)
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY city_id, source_observation_ts
+        ORDER BY ingestion_ts DESC, ingestion_id DESC) AS rn
+    FROM typed
+) WHERE rn = 1
+"""
