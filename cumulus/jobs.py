@@ -13,11 +13,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulus.plans import analytics, api, audits, chain, dimensions, gold, silver
+from cumulus.plans import analytics, api, audits, chain, dimensions, gold, models, silver
 from cumulus.schemas import DAILY, HISTORY, INSTANT_KEY, LATEST, RAW, SILVER, silver_spec
 from cumulus.sources import envelopes, recorded
 from cumulus.session import configure, fresh_folder
 from cumulus.sources.tables import Warehouse
+from cumulus.streaming import streams
 
 # Defaults of the jobs' parameters.
 SILVER_CUTOFF = datetime(2025, 4, 15)
@@ -448,3 +449,74 @@ def envelope_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def envelope_payload_cast_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Envelope payload fields that cannot be typed into silver."""
     return envelopes.payload_cast_violations(_envelopes(spark, data_dir))
+
+
+# --- models ------------------------------------------------------------------------------
+
+
+def temperature_forecast_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-hour temperature forecast per city, with its hold-out error."""
+    return models.temperature_forecast_next_hour(_silver(spark, data_dir))
+
+
+def city_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities grouped into climate types by k-means."""
+    return models.city_climate_clusters(_silver(spark, data_dir))
+
+
+# --- streams -----------------------------------------------------------------------------
+
+
+def _stream_checkpoint(wh: Warehouse, name: str) -> str:
+    return f"{wh.root}/_checkpoints/{name}"
+
+
+def _silver_then_stream(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
+    wh = warehouse(spark, label)
+    silver.load_silver(wh, weather_raw(spark, data_dir))
+    return wh
+
+
+def silver_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw read as a stream into silver, new keys only per micro-batch."""
+    wh = warehouse(spark, "silver_stream")
+    stream = streams.file_stream(spark, f"{data_dir.rstrip('/')}/weather_raw.parquet", RAW.schema)
+    streams.silver_stream(wh, stream, _stream_checkpoint(wh, "silver"))
+    return wh.read(SILVER)
+
+
+def history_stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History fed from silver read as a stream."""
+    wh = _silver_then_stream(spark, data_dir, "history_stream")
+    streams.history_stream(wh, streams.silver_table_stream(wh), _stream_checkpoint(wh, "history"))
+    return wh.read(HISTORY)
+
+
+def latest_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's newest reading, upserted from silver read as a stream."""
+    wh = _silver_then_stream(spark, data_dir, "latest_stream")
+    streams.latest_stream(wh, streams.silver_table_stream(wh), _stream_checkpoint(wh, "latest"))
+    return wh.read(streams.LATEST_STREAM).drop("ingestion_ts")
+
+
+def daily_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily statistics updated in place from silver read as a stream."""
+    wh = _silver_then_stream(spark, data_dir, "daily_stream")
+    streams.daily_stream(wh, streams.silver_table_stream(wh), _stream_checkpoint(wh, "daily"))
+    return wh.read(streams.DAILY_STREAM)
+
+
+def api_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded API answers ingested as a stream; returns the ingested rows."""
+    wh = warehouse(spark, "api_stream")
+    stream = streams.file_stream(spark, f"{data_dir.rstrip('/')}/api_responses.parquet", streams.API_RESPONSES_SCHEMA)
+    streams.api_ingest_stream(wh, stream, _stream_checkpoint(wh, "api_ingest"))
+    return wh.read(recorded.INGEST_LOG)
+
+
+def api_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """API health per 15-minute window from answers read as a stream."""
+    wh = warehouse(spark, "api_health")
+    stream = streams.file_stream(spark, f"{data_dir.rstrip('/')}/api_responses.parquet", streams.API_RESPONSES_SCHEMA)
+    streams.api_health_stream(wh, stream, _stream_checkpoint(wh, "api_health"))
+    return wh.read(streams.API_HEALTH)

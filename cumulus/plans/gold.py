@@ -47,20 +47,25 @@ def daily_stats(silver: DataFrame) -> DataFrame:
     The mean is taken over the float values in double precision and narrowed
     back to float; partial aggregates are combined map-side before the shuffle.
     """
-    t = F.col("temperature_celsius")
     return (
         with_temperature(silver)
         .withColumn("observation_date", observation_date())
         .groupBy(*DAILY_GROUP)
-        .agg(
-            F.avg(t.cast("double")).cast("float").alias("avg_temperature_celsius"),
-            F.min(t).alias("min_temperature_celsius"),
-            F.max(t).alias("max_temperature_celsius"),
-            F.count(F.lit(1)).cast("int").alias("observation_count"),
-        )
+        .agg(*daily_aggregates())
     )
 
 
+def daily_aggregates() -> list[Column]:
+    """The daily measures, shared by the batch loads and the streaming aggregation."""
+    t = F.col("temperature_celsius")
+    return [
+        F.avg(t.cast("double")).cast("float").alias("avg_temperature_celsius"),
+        F.min(t).alias("min_temperature_celsius"),
+        F.max(t).alias("max_temperature_celsius"),
+        F.count(F.lit(1)).cast("int").alias("observation_count"),
+    ]
+
+
 def freshness_minutes(as_of: Column, ts: Column) -> Column:
     """Age in whole minutes: seconds rounded half to even, then minutes half away from zero."""
     seconds = F.bround((F.unix_micros(as_of) - F.unix_micros(ts)) / F.lit(1_000_000.0), 0)
