@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from cumulus.operators.ranking import keep_first
 from cumulus.operators.sequence import trailing_window_by_day, with_next
+from cumulus.plans import gold
+from cumulus.plans import silver as silver_sql
 from cumulus.plans.gold import history_rows, observation_date
 
 TS = "source_observation_ts"
@@ -351,3 +353,121 @@ def temperature_percentiles_approx(silver: DataFrame, accuracy: int = 10000) ->
             F.col("_q")[2].alias("p90"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the analytics, over silver after one load.
+def _with_silver(body: str) -> str:
+    return "WITH " + silver_sql.SILVER_CTES + ",\n" + body
+
+
+_OBS = "obs AS (SELECT * FROM silver WHERE temperature_celsius IS NOT NULL AND city_id IS NOT NULL)"
+_KEPT_PAYLOAD = """kept AS (
+    SELECT s.*, TRY_CAST(json_extract_string(r.payload, '$.timezone') AS INTEGER) AS timezone_offset_s
+    FROM silver s JOIN weather_raw r ON r.ingestion_id = s.ingestion_id)"""
+
+MONTHLY_TEMPERATURE_STATS_SQL = _with_silver(_OBS + """
+SELECT city_id, CAST(date_trunc('month', CAST(source_observation_ts AS DATE)) AS DATE) AS month,
+    count(*) AS observations, count(DISTINCT CAST(source_observation_ts AS DATE)) AS days_observed,
+    avg(CAST(temperature_celsius AS DOUBLE)) AS avg_temperature_celsius,
+    min(temperature_celsius) AS min_temperature_celsius, max(temperature_celsius) AS max_temperature_celsius
+FROM obs GROUP BY 1, 2""")
+COUNTRY_DAILY_STATS_SQL = _with_silver("""t AS (SELECT * FROM silver WHERE temperature_celsius IS NOT NULL)
+SELECT CAST(source_observation_ts AS DATE) AS observation_date, country_code,
+    count(DISTINCT city_id) AS cities, count(*) AS observations,
+    avg(CAST(temperature_celsius AS DOUBLE)) AS avg_temperature_celsius,
+    min(temperature_celsius) AS min_temperature_celsius, max(temperature_celsius) AS max_temperature_celsius
+FROM t GROUP BY 1, 2""")
+HOURLY_TEMPERATURE_SERIES_SQL = _with_silver(_OBS + """
+SELECT city_id, date_trunc('hour', source_observation_ts) AS hour, count(*) AS observations,
+    avg(CAST(temperature_celsius AS DOUBLE)) AS avg_temperature_celsius
+FROM obs GROUP BY 1, 2""")
+INTERPOLATED_HOURLY_TEMPERATURE_SQL = _with_silver(_OBS + """,
+pts AS (SELECT city_id, epoch_us(source_observation_ts) AS us, CAST(temperature_celsius AS DOUBLE) AS v FROM obs),
+pairs AS (SELECT *, lead(us) OVER w AS nus, lead(v) OVER w AS nv FROM pts
+    WINDOW w AS (PARTITION BY city_id ORDER BY us)),
+hours AS (
+    SELECT city_id, us, v, nus, nv, unnest(generate_series(
+        ((us + 3599999999) // 3600000000) * 3600000000,
+        CASE WHEN nus IS NULL THEN (CASE WHEN us % 3600000000 = 0 THEN us ELSE -1 END)
+             ELSE ((nus - 1) // 3600000000) * 3600000000 END,
+        3600000000)) AS h
+    FROM pairs)
+SELECT city_id, make_timestamp(h) AS hour,
+    CASE WHEN h = us THEN v ELSE v + (nv - v) * CAST(h - us AS DOUBLE) / CAST(nus - us AS DOUBLE) END AS temperature_celsius,
+    h = us AS observed
+FROM hours""")
+ROLLING_24H_TEMPERATURE_SQL = _with_silver(_OBS + """,
+pts AS (SELECT *, epoch_us(source_observation_ts) AS us FROM obs)
+SELECT city_id, source_observation_ts, temperature_celsius,
+    count(*) OVER w AS window_rows, avg(CAST(temperature_celsius AS DOUBLE)) OVER w AS avg_24h,
+    min(temperature_celsius) OVER w AS min_24h, max(temperature_celsius) OVER w AS max_24h
+FROM pts WINDOW w AS (PARTITION BY city_id ORDER BY us RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW)""")
+OBSERVATION_GAPS_SQL = _with_silver("""c AS (SELECT city_id, source_observation_ts,
+    lead(source_observation_ts) OVER (PARTITION BY city_id ORDER BY source_observation_ts) AS nxt
+    FROM silver WHERE city_id IS NOT NULL)
+SELECT city_id, source_observation_ts AS gap_start, nxt AS gap_end,
+    (epoch_us(nxt) - epoch_us(source_observation_ts)) / 60000000.0 AS gap_minutes
+FROM c WHERE epoch_us(nxt) - epoch_us(source_observation_ts) > 10800000000""")
+WEATHER_CONDITION_FREQUENCY_SQL = _with_silver("""c AS (
+    SELECT city_id, CAST(date_trunc('month', CAST(source_observation_ts AS DATE)) AS DATE) AS month, weather_main,
+        count(*) AS observations
+    FROM silver WHERE city_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, observations / CAST(sum(observations) OVER (PARTITION BY city_id, month) AS DOUBLE) AS share FROM c""")
+_DAILY = "daily AS (" + gold.daily_sql("silver") + ")"
+HOTTEST_CITIES_DAILY_TOP10_SQL = _with_silver(_DAILY + """,
+per_city AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY observation_date, city_id
+    ORDER BY max_temperature_celsius DESC, city_name ASC NULLS FIRST) AS rn FROM daily WHERE city_id IS NOT NULL) WHERE rn = 1),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY observation_date ORDER BY max_temperature_celsius DESC) AS INTEGER) AS rank
+    FROM per_city)
+SELECT observation_date, city_id, rank, city_name, country_code, max_temperature_celsius FROM ranked WHERE rank <= 10""")
+TEMPERATURE_ANOMALIES_SQL = _with_silver(_OBS + """,
+stats AS (SELECT city_id, avg(CAST(temperature_celsius AS DOUBLE)) AS city_mean,
+    stddev_pop(CAST(temperature_celsius AS DOUBLE)) AS city_stddev FROM obs GROUP BY 1),
+z AS (SELECT o.city_id, o.source_observation_ts, o.temperature_celsius, s.city_mean, s.city_stddev,
+    (CAST(o.temperature_celsius AS DOUBLE) - s.city_mean) / s.city_stddev AS z
+    FROM obs o JOIN stats s USING (city_id) WHERE s.city_stddev > 0)
+SELECT * FROM z WHERE abs(z) > 3""")
+HEAT_WAVE_RUNS_SQL = _with_silver(_DAILY + """,
+hot AS (SELECT city_id, observation_date, max(max_temperature_celsius) AS peak FROM daily
+    WHERE city_id IS NOT NULL GROUP BY 1, 2 HAVING max(max_temperature_celsius) >= 30.0),
+g AS (SELECT *, observation_date - CAST(row_number() OVER (PARTITION BY city_id ORDER BY observation_date) AS INTEGER) AS grp FROM hot)
+SELECT city_id, min(observation_date) AS start_date, max(observation_date) AS end_date,
+    CAST(count(*) AS INTEGER) AS days, max(peak) AS peak_celsius
+FROM g GROUP BY city_id, grp HAVING count(*) >= 3""")
+DIURNAL_PROFILE_SQL = _with_silver(_KEPT_PAYLOAD + """
+SELECT city_id, CAST(hour(to_timestamp(epoch(source_observation_ts) + timezone_offset_s)) AS INTEGER) AS local_hour,
+    count(*) AS observations, avg(CAST(temperature_celsius AS DOUBLE)) AS avg_temperature_celsius
+FROM kept WHERE temperature_celsius IS NOT NULL AND city_id IS NOT NULL AND timezone_offset_s IS NOT NULL
+GROUP BY 1, 2""")
+LOCAL_DAY_STATS_SQL = _with_silver(_KEPT_PAYLOAD + """
+SELECT city_id, CAST(to_timestamp(epoch(source_observation_ts) + timezone_offset_s) AS DATE) AS local_date,
+    count(*) AS observations, avg(CAST(temperature_celsius AS DOUBLE)) AS avg_temperature_celsius,
+    min(temperature_celsius) AS min_temperature_celsius, max(temperature_celsius) AS max_temperature_celsius,
+    count(DISTINCT city_name) AS names
+FROM kept WHERE temperature_celsius IS NOT NULL AND city_id IS NOT NULL AND timezone_offset_s IS NOT NULL
+GROUP BY 1, 2""")
+WIND_DAILY_STATS_SQL = _with_silver("""w AS (
+    SELECT s.city_id, s.source_observation_ts,
+        CAST(json_extract_string(r.payload, '$.wind.speed') AS FLOAT) AS wind_speed,
+        CAST(json_extract_string(r.payload, '$.wind.gust') AS FLOAT) AS wind_gust
+    FROM silver s JOIN weather_raw r ON r.ingestion_id = s.ingestion_id WHERE s.city_id IS NOT NULL)
+SELECT city_id, CAST(source_observation_ts AS DATE) AS observation_date, count(*) AS observations,
+    avg(CAST(wind_speed AS DOUBLE)) AS avg_wind_speed, max(wind_speed) AS max_wind_speed, max(wind_gust) AS max_gust,
+    count(*) FILTER (WHERE wind_speed = 0) AS calm_observations
+FROM w GROUP BY 1, 2""")
+TEMPERATURE_HISTOGRAM_SQL = _with_silver("""t AS (SELECT * FROM silver WHERE temperature_celsius IS NOT NULL)
+SELECT country_code, CAST(floor(temperature_celsius) AS INTEGER) AS bucket, count(*) AS observations FROM t GROUP BY 1, 2""")
+TEMPERATURE_HISTORY_RANGE_SQL = _with_silver("""h AS (SELECT source_observation_ts, CAST(source_observation_ts AS DATE) AS observation_date,
+    city_id, city_name, country_code, temperature_celsius FROM silver WHERE temperature_celsius IS NOT NULL)
+SELECT * FROM h WHERE city_id IN (3300001) AND observation_date BETWEEN DATE '2025-04-01' AND DATE '2025-04-07'""")
+WEATHER_TRANSITIONS_SQL = _with_silver("""c AS (SELECT city_id, weather_main AS from_main,
+    lead(weather_main) OVER (PARTITION BY city_id ORDER BY source_observation_ts) AS to_main,
+    lead(source_observation_ts) OVER (PARTITION BY city_id ORDER BY source_observation_ts) AS nxt
+    FROM silver WHERE city_id IS NOT NULL AND weather_main IS NOT NULL)
+SELECT city_id, from_main, to_main, count(*) AS transitions FROM c WHERE nxt IS NOT NULL GROUP BY 1, 2, 3""")
+DATA_COMPLETENESS_BY_DAY_SQL = _with_silver("""c AS (
+    SELECT city_id, CAST(source_observation_ts AS DATE) AS observation_date, count(*) AS observations,
+        CAST(count(DISTINCT hour(source_observation_ts)) AS INTEGER) AS hours_covered,
+        count(temperature_celsius) AS with_temperature
+    FROM silver WHERE city_id IS NOT NULL GROUP BY 1, 2)
+SELECT city_id, observation_date, observations, hours_covered, hours_covered / 24.0 AS completeness, with_temperature FROM c""")

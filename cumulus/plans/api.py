@@ -134,3 +134,68 @@ def api_latency_percentiles_approx(responses: DataFrame, accuracy: int = 10000)
             F.col("_q")[2].cast("int").alias("p99_ms"),
         )
     )
+
+
+# Reference SQL (DuckDB) for API monitoring.  A usable answer has status 200
+# and a body that is one JSON object.
+CLASSIFIED_CTE = """classified AS (
+    SELECT *,
+        coalesce(status_code = 200 AND CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) AS usable,
+        CASE WHEN coalesce(status_code = 200 AND CASE WHEN json_valid(body) THEN json_type(body) END = 'OBJECT', false) THEN 'ok'
+             WHEN status_code IS NULL THEN 'no_response'
+             WHEN status_code <> 200 THEN 'http_' || CAST(status_code AS VARCHAR)
+             ELSE 'invalid_body' END AS outcome
+    FROM api_responses),
+flagged AS (
+    SELECT *,
+        coalesce(max(attempt) OVER g > attempt, false) AS retried,
+        coalesce(max(CASE WHEN usable THEN attempt END) OVER g > attempt, false) AS recovered
+    FROM classified WINDOW g AS (PARTITION BY location_id, round_id))"""
+FETCH_FAILURES_SQL = "WITH " + CLASSIFIED_CTE + """
+SELECT request_id, location_id, attempt, requested_at, outcome AS reason, retried, recovered
+FROM flagged WHERE NOT usable"""
+API_ERROR_BREAKDOWN_SQL = "WITH " + CLASSIFIED_CTE + """
+SELECT date_trunc('hour', requested_at) AS hour, outcome, count(*) AS requests, count(DISTINCT location_id) AS locations
+FROM classified GROUP BY 1, 2"""
+FETCH_SUCCESS_RATE_SQL = "WITH " + CLASSIFIED_CTE + """
+SELECT location_id, CAST(requested_at AS DATE) AS day, count(*) AS requests,
+    count(*) FILTER (WHERE attempt = 1) AS first_attempts, count(*) FILTER (WHERE usable) AS usable,
+    count(*) FILTER (WHERE usable) / CAST(count(*) AS DOUBLE) AS success_rate,
+    count(*) FILTER (WHERE attempt = 1 AND NOT usable AND recovered) AS recovered
+FROM flagged GROUP BY 1, 2"""
+PARSED_LOCATIONS_CTE = r"""parsed_locations AS (
+    SELECT *,
+        CASE WHEN regexp_full_match(trim(lat), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+             AND abs(CAST(trim(lat) AS DOUBLE)) <= 90 THEN CAST(trim(lat) AS DOUBLE) END AS lat_value,
+        CASE WHEN regexp_full_match(trim(lon), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+             AND abs(CAST(trim(lon) AS DOUBLE)) <= 180 THEN CAST(trim(lon) AS DOUBLE) END AS lon_value
+    FROM locations)"""
+COORDINATE_MISMATCH_SQL = "WITH " + CLASSIFIED_CTE + ",\n" + PARSED_LOCATIONS_CTE + """,
+answers AS (
+    SELECT location_id,
+        TRY_CAST(json_extract_string(CASE WHEN usable THEN body END, '$.coord.lat') AS DOUBLE) AS a_lat,
+        TRY_CAST(json_extract_string(CASE WHEN usable THEN body END, '$.coord.lon') AS DOUBLE) AS a_lon,
+        TRY_CAST(json_extract_string(CASE WHEN usable THEN body END, '$.id') AS INTEGER) AS a_id
+    FROM classified WHERE usable),
+d AS (
+    SELECT a.location_id, a.a_id,
+        2 * 6371.0 * asin(least(1.0, sqrt(
+            sin(radians(a.a_lat - l.lat_value) / 2) ^ 2
+            + cos(radians(l.lat_value)) * cos(radians(a.a_lat)) * sin(radians(a.a_lon - l.lon_value) / 2) ^ 2))) AS km
+    FROM answers a JOIN parsed_locations l USING (location_id)
+    WHERE a.a_lat IS NOT NULL AND a.a_lon IS NOT NULL AND l.lat_value IS NOT NULL AND l.lon_value IS NOT NULL)
+SELECT location_id, count(*) AS answers, max(km) AS max_distance_km,
+    list_sort(list(DISTINCT a_id) FILTER (WHERE a_id IS NOT NULL)) AS answered_city_ids
+FROM d GROUP BY 1 HAVING max(km) > 50"""
+LOCATIONS_VALIDATION_SQL = "WITH " + PARSED_LOCATIONS_CTE + """
+SELECT location_id, 'lat_invalid' AS problem, active FROM parsed_locations WHERE lat_value IS NULL
+UNION ALL SELECT location_id, 'lon_invalid', active FROM parsed_locations WHERE lon_value IS NULL
+UNION ALL SELECT location_id, 'duplicate_place', active FROM parsed_locations p
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND (
+    SELECT count(*) FROM parsed_locations q WHERE trim(q.lat) = trim(p.lat) AND trim(q.lon) = trim(p.lon)) > 1"""
+LOCATIONS_NEVER_ANSWERED_SQL = "WITH " + CLASSIFIED_CTE + """,
+per AS (SELECT location_id, count(*) AS requests, bool_or(usable) AS any_usable,
+    arg_max(status_code, (epoch_us(requested_at), request_id)) AS last_status FROM classified GROUP BY 1)
+SELECT l.location_id, coalesce(p.requests, 0) AS requests, p.last_status
+FROM locations l LEFT JOIN per p USING (location_id)
+WHERE l.active AND NOT coalesce(p.any_usable, false)"""

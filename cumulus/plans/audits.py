@@ -20,6 +20,8 @@ from cumulus.functions import jsontext
 from cumulus.functions.jsontext import json_kind
 from cumulus.functions.payload import parse_payload
 from cumulus.operators.keys import anti_join, join_on_key, semi_join
+from cumulus.plans import gold
+from cumulus.plans import silver as silver_sql
 from cumulus.plans.gold import daily_stats, history_rows, observation_date
 from cumulus.plans.silver import SILVER_COLUMNS, deduplicate
 from cumulus.schemas import OBSERVATION_KEY
@@ -341,3 +343,113 @@ def daily_history_reconciliation(silver: DataFrame) -> DataFrame:
     both = both.fillna(0, ["history_rows", "daily_count"])
     return both.where(F.col("history_rows") != F.col("daily_count")).select(*key, "history_rows", "daily_count")
 
+
+
+# Reference SQL (DuckDB) for the audits.
+_TYPED = "WITH " + silver_sql.TYPED_CTE
+OBSERVATION_COPIES_SQL = _TYPED + """
+SELECT city_id, source_observation_ts, count(*) AS copies,
+    count(DISTINCT temperature_celsius) AS distinct_temperatures,
+    count(DISTINCT humidity_percent) AS distinct_humidities,
+    min(ingestion_ts) AS first_ingestion_ts, max(ingestion_ts) AS last_ingestion_ts,
+    arg_max(ingestion_id, ingestion_ts::VARCHAR || ingestion_id) AS kept_ingestion_id
+FROM typed GROUP BY 1, 2 HAVING count(*) >= 2"""
+RAW_INGESTION_LAG_SQL = _TYPED + """,
+lagged AS (SELECT *, (epoch_us(CAST(ingestion_ts AS TIMESTAMP)) - epoch_us(source_observation_ts)) / 1000000.0 AS lag FROM typed)
+SELECT CAST(source_observation_ts AS DATE) AS observation_date, count(*) AS rows,
+    avg(lag) AS mean_lag_seconds, max(lag) AS max_lag_seconds,
+    count(*) FILTER (WHERE lag > 3600) AS late_rows, count(*) FILTER (WHERE lag < 0) AS early_rows
+FROM lagged GROUP BY 1"""
+LATE_ARRIVALS_SQL = _TYPED + """,
+firsts AS (SELECT city_id, source_observation_ts, min(ingestion_ts) AS first_ingestion_ts FROM typed GROUP BY 1, 2)
+SELECT city_id, source_observation_ts, first_ingestion_ts,
+    CAST(floor((epoch_us(CAST(first_ingestion_ts AS TIMESTAMP)) - epoch_us(source_observation_ts)) / 1000000.0) AS BIGINT) AS lag_seconds,
+    CAST(source_observation_ts AS DATE) AS observation_date
+FROM firsts
+WHERE epoch_us(CAST(first_ingestion_ts AS TIMESTAMP)) - epoch_us(source_observation_ts) > 3600000000"""
+RAW_CONSTRAINT_CHECK_SQL = """
+SELECT 'id_null' AS rule, count(*) FILTER (WHERE ingestion_id IS NULL) AS violations FROM weather_raw
+UNION ALL SELECT 'id_too_long', count(*) FILTER (WHERE length(ingestion_id) > 50) FROM weather_raw
+UNION ALL SELECT 'id_repeated', coalesce(sum(n), 0) FROM (
+    SELECT count(*) AS n FROM weather_raw WHERE ingestion_id IS NOT NULL GROUP BY ingestion_id HAVING count(*) > 1)
+UNION ALL SELECT 'ts_null', count(*) FILTER (WHERE ingestion_ts IS NULL) FROM weather_raw
+UNION ALL SELECT 'payload_null', count(*) FILTER (WHERE payload IS NULL) FROM weather_raw
+UNION ALL SELECT 'payload_invalid', count(*) FILTER (WHERE payload IS NOT NULL AND NOT json_valid(payload)) FROM weather_raw"""
+
+
+def _json_kind_sql(expr: str) -> str:
+    return f"""CASE json_type({expr})
+        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END"""
+
+
+def _found_sql(path: str, expected: str) -> str:
+    kind = _json_kind_sql(f"payload, '{path}'")
+    return (
+        f"SELECT '{path}' AS path, '{expected}' AS expected, {kind} AS json_type, ingestion_ts "
+        f"FROM with_dt WHERE json_exists(payload, '{path}')"
+    )
+
+
+FIELD_TYPE_CHANGES_SQL = (
+    "WITH with_dt AS (SELECT * FROM weather_raw WHERE json_valid(payload) AND json_exists(payload, '$.dt')),\n"
+    + "found AS (\n"
+    + "\nUNION ALL\n".join(_found_sql(path, expected) for path, (_, expected) in EXPECTED_TYPES.items())
+    + """)
+SELECT path, json_type, count(*) AS rows, min(ingestion_ts) AS first_ingestion_ts, max(ingestion_ts) AS last_ingestion_ts
+FROM found WHERE json_type <> 'null' AND json_type <> expected GROUP BY 1, 2"""
+)
+HUMIDITY_RANGE_VIOLATIONS_SQL = "WITH " + silver_sql.SILVER_CTES + """
+SELECT city_id, source_observation_ts, ingestion_id, humidity_percent FROM silver
+WHERE humidity_percent < 0 OR humidity_percent > 100"""
+INSTANT_KEY_COLLISIONS_SQL = _TYPED + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source_observation_ts
+    ORDER BY ingestion_ts DESC, ingestion_id DESC) AS rn FROM typed)
+SELECT source_observation_ts,
+    count(DISTINCT city_id) + max(CASE WHEN city_id IS NULL THEN 1 ELSE 0 END) AS cities,
+    count(*) AS rows,
+    max(CASE WHEN rn = 1 THEN city_id END) AS kept_city_id
+FROM ranked GROUP BY 1
+HAVING count(DISTINCT city_id) + max(CASE WHEN city_id IS NULL THEN 1 ELSE 0 END) > 1"""
+DUPLICATE_PAYLOAD_FETCHES_SQL = """
+WITH groups AS (
+    SELECT payload, count(*) AS n, TRY_CAST(json_extract_string(any_value(payload), '$.id') AS INTEGER) AS city_id
+    FROM weather_raw GROUP BY payload HAVING count(*) >= 2)
+SELECT city_id, count(*) AS repeated_payloads, sum(n - 1) AS extra_fetches, max(n) AS max_copies
+FROM groups GROUP BY 1"""
+LATE_CORRECTIONS_IGNORED_SQL = "WITH " + silver_sql.TWO_LOAD_CTES + """
+SELECT f.city_id, f.source_observation_ts,
+    f.ingestion_id AS stored_ingestion_id, s.ingestion_id AS newest_ingestion_id,
+    f.temperature_celsius AS stored_temperature_celsius, s.temperature_celsius AS newest_temperature_celsius,
+    (f.temperature_celsius IS DISTINCT FROM s.temperature_celsius
+        OR f.humidity_percent IS DISTINCT FROM s.humidity_percent) AS values_differ
+FROM first_load f
+JOIN silver s ON s.city_id IS NOT DISTINCT FROM f.city_id AND s.source_observation_ts = f.source_observation_ts
+WHERE EXISTS (SELECT 1 FROM typed t WHERE t.city_id IS NOT DISTINCT FROM f.city_id
+    AND t.source_observation_ts = f.source_observation_ts AND t.ingestion_ts >= TIMESTAMP '2025-04-15 00:00:00')"""
+SILVER_REBUILD_VS_INCREMENTAL_DIFF_SQL = "WITH " + silver_sql.TWO_LOAD_CTES + """
+SELECT r.city_id, r.source_observation_ts, r.ingestion_id AS rebuilt_ingestion_id,
+    i.ingestion_id AS incremental_ingestion_id,
+    r.temperature_celsius IS DISTINCT FROM i.temperature_celsius AS temperature_changed
+FROM silver r JOIN silver_two_loads i
+    ON i.city_id IS NOT DISTINCT FROM r.city_id AND i.source_observation_ts = r.source_observation_ts
+WHERE r.ingestion_id <> i.ingestion_id"""
+DAILY_FROZEN_VS_REFRESH_DIFF_SQL = "WITH " + gold.TWO_RUN_DAILY_CTES + """
+SELECT coalesce(f.observation_date, r.observation_date) AS observation_date,
+    coalesce(f.city_id, r.city_id) AS city_id,
+    f.observation_count AS frozen_count, r.observation_count AS refreshed_count,
+    f.avg_temperature_celsius AS frozen_avg, r.avg_temperature_celsius AS refreshed_avg
+FROM frozen f FULL OUTER JOIN refreshed r ON f.observation_date = r.observation_date AND f.city_id = r.city_id
+WHERE f.observation_date IS NULL OR r.observation_date IS NULL
+    OR f.observation_count <> r.observation_count
+    OR f.avg_temperature_celsius IS DISTINCT FROM r.avg_temperature_celsius
+    OR f.min_temperature_celsius IS DISTINCT FROM r.min_temperature_celsius
+    OR f.max_temperature_celsius IS DISTINCT FROM r.max_temperature_celsius"""
+DAILY_HISTORY_RECONCILIATION_SQL = "WITH " + silver_sql.SILVER_CTES + """,
+h AS (SELECT CAST(source_observation_ts AS DATE) AS observation_date, city_id, count(*) AS history_rows
+    FROM silver WHERE temperature_celsius IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT observation_date, city_id, sum(observation_count) AS daily_count FROM (""" + gold.daily_sql("silver") + """) GROUP BY 1, 2)
+SELECT coalesce(h.observation_date, d.observation_date) AS observation_date, coalesce(h.city_id, d.city_id) AS city_id,
+    coalesce(h.history_rows, 0) AS history_rows, coalesce(d.daily_count, 0) AS daily_count
+FROM h FULL OUTER JOIN d ON h.observation_date = d.observation_date AND h.city_id IS NOT DISTINCT FROM d.city_id
+WHERE coalesce(h.history_rows, 0) <> coalesce(d.daily_count, 0)"""

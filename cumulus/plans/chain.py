@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from cumulus.functions import payload as pl
 from cumulus.operators.quality import ConstraintViolation
 from cumulus.plans import gold
+from cumulus.plans import silver as silver_sql
 from cumulus.plans.loads import LoadResult, insert_if_absent
 from cumulus.plans.silver import load_silver, parsed, raw_before, silver_rows, typed_from_parsed, with_event_time
 from cumulus.schemas import DAILY, HISTORY, LATEST, SILVER, TableSpec
@@ -168,3 +169,48 @@ def load_silver_with_quarantine(wh: Warehouse, raw: DataFrame, now: datetime | N
     insert_if_absent(wh, QUARANTINE, bad, key_unique=True)
     good = typed_from_parsed(flagged.where(F.size("_bad") == 0))
     return load_silver(wh, raw, typed=good)
+
+
+# Reference SQL (DuckDB) for one chain run into empty tables and its audits.
+_CHAIN_CTES = (
+    silver_sql.SILVER_CTES
+    + ",\nhistory AS (SELECT * FROM silver WHERE temperature_celsius IS NOT NULL),\ndaily AS ("
+    + gold.daily_sql("silver")
+    + "),\nlatest AS ("
+    + gold.latest_sql("silver", "2025-06-10 00:00:00")
+    + ")"
+)
+RAW_TO_GOLD_RUN_SQL = "WITH " + _CHAIN_CTES + """
+SELECT 'silver_current_weather' AS table_name, count(*) AS rows_after, count(*) AS rows_added FROM silver
+UNION ALL SELECT 'gold_temperature_history', count(*), count(*) FROM history
+UNION ALL SELECT 'gold_temperature_daily', count(*), count(*) FROM daily
+UNION ALL SELECT 'gold_weather_latest', count(*), count(*) FROM latest"""
+LOAD_METRICS_SQL = "WITH " + _CHAIN_CTES + """
+SELECT 'silver' AS load_name, 'read' AS metric, (SELECT count(*) FROM weather_raw) AS value
+UNION ALL SELECT 'silver', 'dropped_no_event_time', (SELECT count(*) FROM weather_raw) - (SELECT count(*) FROM typed)
+UNION ALL SELECT 'silver', 'dropped_duplicate', (SELECT count(*) FROM typed) - (SELECT count(*) FROM silver)
+UNION ALL SELECT 'silver', 'written', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'history', 'read', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'history', 'dropped_no_temperature', (SELECT count(*) FROM silver WHERE temperature_celsius IS NULL)
+UNION ALL SELECT 'history', 'written', (SELECT count(*) FROM history)
+UNION ALL SELECT 'daily', 'read', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'daily', 'dropped_no_temperature', (SELECT count(*) FROM silver WHERE temperature_celsius IS NULL)
+UNION ALL SELECT 'daily', 'written', (SELECT count(*) FROM daily)
+UNION ALL SELECT 'latest', 'read', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'latest', 'dropped_no_city', (SELECT count(*) FROM silver WHERE city_id IS NULL)
+UNION ALL SELECT 'latest', 'written', (SELECT count(*) FROM latest)"""
+LATEST_AS_OF_SQL = (
+    "WITH "
+    + silver_sql.TYPED_CTE.replace(
+        "WHERE json_extract_string(payload, '$.dt') IS NOT NULL",
+        "WHERE json_extract_string(payload, '$.dt') IS NOT NULL AND ingestion_ts <= TIMESTAMP '2025-04-15 00:00:00'",
+    )
+    + ",\nsilver AS ("
+    + silver_sql.dedup_sql("typed")
+    + ")\n"
+    + gold.latest_sql("silver", "2025-04-15 00:00:00")
+)
+FRESHNESS_ALERTS_SQL = (
+    "WITH " + silver_sql.SILVER_CTES + ",\nlatest AS (" + gold.latest_sql("silver", "2025-06-10 00:00:00") + """)
+SELECT city_id, city_name, source_observation_ts, freshness_minutes FROM latest WHERE freshness_minutes > 1440"""
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cumulus.operators.sequence import with_prev
+from cumulus.plans import silver as silver_sql
 from cumulus.plans.loads import replace_all
 from cumulus.plans.silver import deduplicate, typed_observations
 from cumulus.schemas import TableSpec
@@ -169,3 +170,44 @@ def upsert_city_dimension(wh: Warehouse, new_silver_rows: DataFrame) -> int:
         ),
     )
     return replace_all(wh, CITY_DIMENSION, rows, key_unique=True)
+
+
+# Reference SQL (DuckDB) for the city views, over silver after one load.
+EXTENDED_OBSERVATION_FIELDS_SQL = "WITH " + silver_sql.SILVER_CTES + """
+SELECT s.city_id, s.source_observation_ts, s.ingestion_id,
+    CAST(json_extract_string(r.payload, '$.main.pressure') AS INTEGER) AS pressure_hpa,
+    CAST(CAST(json_extract_string(r.payload, '$.main.feels_like') AS DECIMAL(10,2)) AS FLOAT) AS feels_like_celsius,
+    CAST(json_extract_string(r.payload, '$.wind.speed') AS FLOAT) AS wind_speed,
+    CAST(json_extract_string(r.payload, '$.wind.gust') AS FLOAT) AS wind_gust,
+    CAST(json_extract_string(r.payload, '$.wind.deg') AS INTEGER) AS wind_deg,
+    CAST(json_extract_string(r.payload, '$.clouds.all') AS INTEGER) AS clouds_percent,
+    CAST(json_extract_string(r.payload, '$.visibility') AS INTEGER) AS visibility_m,
+    CAST(json_extract_string(r.payload, '$.rain."1h"') AS FLOAT) AS rain_1h_mm,
+    to_timestamp(CAST(json_extract_string(r.payload, '$.sys.sunrise') AS BIGINT)) AS sunrise,
+    to_timestamp(CAST(json_extract_string(r.payload, '$.sys.sunset') AS BIGINT)) AS sunset,
+    CAST(json_extract_string(r.payload, '$.timezone') AS INTEGER) AS timezone_offset_s
+FROM silver s JOIN weather_raw r ON r.ingestion_id = s.ingestion_id"""
+CITY_NAME_HISTORY_SQL = "WITH " + silver_sql.SILVER_CTES + """,
+o AS (SELECT city_id, source_observation_ts, city_name, country_code,
+    lag(source_observation_ts) OVER w AS prev_ts, lag(city_name) OVER w AS prev_name, lag(country_code) OVER w AS prev_country
+    FROM silver WHERE city_id IS NOT NULL WINDOW w AS (PARTITION BY city_id ORDER BY source_observation_ts)),
+s AS (SELECT *, CASE WHEN prev_ts IS NULL OR city_name IS DISTINCT FROM prev_name
+    OR country_code IS DISTINCT FROM prev_country THEN 1 ELSE 0 END AS start FROM o),
+r AS (SELECT *, sum(start) OVER (PARTITION BY city_id ORDER BY source_observation_ts
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM s),
+v AS (SELECT city_id, run, min(source_observation_ts) AS valid_from, count(*) AS observations,
+    arg_min(city_name, source_observation_ts) AS city_name, arg_min(country_code, source_observation_ts) AS country_code
+    FROM r GROUP BY 1, 2)
+SELECT city_id, valid_from, city_name, country_code,
+    lead(valid_from) OVER (PARTITION BY city_id ORDER BY valid_from) AS valid_to, observations,
+    lead(valid_from) OVER (PARTITION BY city_id ORDER BY valid_from) IS NULL AS is_current
+FROM v"""
+CITY_DIMENSION_SQL = "WITH " + silver_sql.SILVER_CTES + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY city_id
+    ORDER BY source_observation_ts DESC, ingestion_ts DESC, ingestion_id DESC) AS rn,
+    min(source_observation_ts) OVER (PARTITION BY city_id) AS first_seen,
+    max(source_observation_ts) OVER (PARTITION BY city_id) AS last_seen,
+    count(*) OVER (PARTITION BY city_id) AS observations
+    FROM silver WHERE city_id IS NOT NULL)
+SELECT city_id, city_name, country_code, city_longitude, city_latitude, first_seen, last_seen, observations
+FROM ranked WHERE rn = 1"""

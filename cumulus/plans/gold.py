@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cumulus.operators.ranking import newest_per_group
 from cumulus.plans.loads import LoadResult, insert_if_absent, replace_all, replace_dates
+from cumulus.plans.silver import SILVER_CTES, TWO_LOAD_CTES
 from cumulus.schemas import DAILY, HISTORY, LATEST
 from cumulus.sources.tables import Warehouse
 
@@ -138,21 +139,6 @@ def load_latest(wh: Warehouse, silver: DataFrame, as_of: datetime | None = None)
     return LoadResult(LATEST.name, read, {"dropped_no_city": read - with_city}, written)
 
 
-# Reference SQL (DuckDB) for daily statistics, over a view named silver.
-DAILY_STATS_SQL = """
-SELECT
-    CAST(source_observation_ts AS DATE) AS observation_date,
-    city_id, city_name, country_code,
-    CAST(avg(CAST(temperature_celsius AS DOUBLE)) AS FLOAT) AS avg_temperature_celsius,
-    min(temperature_celsius) AS min_temperature_celsius,
-    max(temperature_celsius) AS max_temperature_celsius,
-    CAST(count(*) AS INTEGER) AS observation_count
-FROM silver
-WHERE temperature_celsius IS NOT NULL
-GROUP BY 1, 2, 3, 4
-"""
-
-
 def daily_key_problems(groups: DataFrame) -> DataFrame:
     """Daily candidate keys that would repeat or lack a city; empty means the load may go ahead."""
     per_key = groups.groupBy("observation_date", "city_id").agg(F.count(F.lit(1)).alias("groups"))
@@ -165,3 +151,66 @@ def daily_key_problems(groups: DataFrame) -> DataFrame:
         .where(F.col("rule").isNotNull())
         .select("observation_date", "city_id", "rule", "groups")
     )
+
+
+# Reference SQL (DuckDB) for the gold tables after one load into empty tables.
+def daily_sql(source: str) -> str:
+    """Daily statistics of a silver-shaped relation."""
+    return f"""SELECT
+    CAST(source_observation_ts AS DATE) AS observation_date,
+    city_id, city_name, country_code,
+    CAST(avg(CAST(temperature_celsius AS DOUBLE)) AS FLOAT) AS avg_temperature_celsius,
+    min(temperature_celsius) AS min_temperature_celsius,
+    max(temperature_celsius) AS max_temperature_celsius,
+    CAST(count(*) AS INTEGER) AS observation_count
+FROM {source}
+WHERE temperature_celsius IS NOT NULL
+GROUP BY 1, 2, 3, 4"""
+
+
+def latest_sql(source: str, as_of: str) -> str:
+    """Latest snapshot of a silver-shaped relation at the UTC instant ``as_of``."""
+    return f"""SELECT city_id, city_name, country_code, source_observation_ts,
+    temperature_celsius AS latest_temperature_celsius,
+    humidity_percent AS latest_humidity_percent,
+    TIMESTAMPTZ '{as_of}+00' AS gold_loaded_ts,
+    CAST(round(round_even((epoch_us(TIMESTAMPTZ '{as_of}+00') - epoch_us(source_observation_ts)) / 1000000.0, 0) / 60.0) AS INTEGER)
+        AS freshness_minutes
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY city_id
+        ORDER BY source_observation_ts DESC, ingestion_ts DESC) AS rn
+    FROM {source} WHERE city_id IS NOT NULL
+) WHERE rn = 1"""
+
+
+GOLD_HISTORY_LOAD_SQL = "WITH " + SILVER_CTES + """
+SELECT source_observation_ts, CAST(source_observation_ts AS DATE) AS observation_date,
+    city_id, city_name, country_code, temperature_celsius
+FROM silver WHERE temperature_celsius IS NOT NULL"""
+DAILY_TEMPERATURE_STATS_SQL = "WITH " + SILVER_CTES + "\n" + daily_sql("silver")
+GOLD_DAILY_LOAD_SQL = DAILY_TEMPERATURE_STATS_SQL
+GOLD_LATEST_SNAPSHOT_SQL = "WITH " + SILVER_CTES + "\n" + latest_sql("silver", "2025-06-10 00:00:00")
+DAILY_CONSTRAINT_CHECK_SQL = "WITH " + SILVER_CTES + """,
+groups AS (""" + daily_sql("silver") + """),
+per_key AS (SELECT observation_date, city_id, count(*) AS groups FROM groups GROUP BY 1, 2)
+SELECT observation_date, city_id, 'null_city' AS rule, groups FROM per_key WHERE city_id IS NULL
+UNION ALL
+SELECT observation_date, city_id, 'duplicate_key' AS rule, groups FROM per_key WHERE groups > 1"""
+
+TWO_RUN_DAILY_CTES = TWO_LOAD_CTES + """,
+daily_first AS (""" + daily_sql("first_load") + """),
+daily_final AS (""" + daily_sql("silver_two_loads") + """),
+touched AS (SELECT DISTINCT CAST(source_observation_ts AS DATE) AS observation_date FROM second_adds),
+frozen AS (
+    SELECT * FROM daily_first
+    UNION ALL
+    SELECT d.* FROM daily_final d WHERE NOT EXISTS (
+        SELECT 1 FROM daily_first f WHERE f.observation_date = d.observation_date AND f.city_id = d.city_id)
+),
+refreshed AS (
+    SELECT * FROM daily_first WHERE observation_date NOT IN (SELECT observation_date FROM touched)
+    UNION ALL
+    SELECT * FROM daily_final WHERE observation_date IN (SELECT observation_date FROM touched)
+)"""
+GOLD_DAILY_INCREMENTAL_FROZEN_SQL = "WITH " + TWO_RUN_DAILY_CTES + "\nSELECT * FROM frozen"
+GOLD_DAILY_REFRESH_SQL = "WITH " + TWO_RUN_DAILY_CTES + "\nSELECT * FROM refreshed"

@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from cumulus.plans.analytics import interpolated_hourly_temperature
 from cumulus.plans.gold import daily_stats
 
-HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def _hour():
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def hourly_pairs(silver: DataFrame) -> DataFrame:
     """(city, hour, temperature now, temperature one hour later) from the hourly series."""
     hourly = interpolated_hourly_temperature(silver).select("city_id", "hour", F.col("temperature_celsius").alias("t0"))
-    later = hourly.select("city_id", (F.col("hour") - HOUR).alias("hour"), F.col("t0").alias("t1"))
+    later = hourly.select("city_id", (F.col("hour") - _hour()).alias("hour"), F.col("t0").alias("t1"))
     return hourly.join(later, ["city_id", "hour"]).withColumn("hour_of_day", F.hour("hour"))
 
 
@@ -63,7 +66,7 @@ def temperature_forecast_next_hour(silver: DataFrame, holdout_share: float = 0.2
         .select(
             "city_id",
             "last_hour",
-            (F.col("last_hour") + HOUR).alias("forecast_hour"),
+            (F.col("last_hour") + _hour()).alias("forecast_hour"),
             "last_temperature_celsius",
             (F.col("last_temperature_celsius") + F.coalesce(F.col("delta"), F.lit(0.0))).alias(
                 "forecast_temperature_celsius"

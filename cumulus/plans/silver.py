@@ -116,9 +116,9 @@ def incremental_silver(raw: DataFrame, cutoff: datetime, key=OBSERVATION_KEY) ->
     return first.unionByName(anti_join(everything, first, key, null_safe))
 
 
-# Reference SQL (DuckDB) for silver after one load into an empty table.
-SILVER_LOAD_SQL = """
-WITH typed AS (
+# Reference SQL (DuckDB).  TYPED_CTE types every raw payload that has an
+# observation time; SILVER_CTES adds ``silver``, the newest copy per key.
+TYPED_CTE = """typed AS (
     SELECT
         to_timestamp(CAST(json_extract_string(payload, '$.dt') AS BIGINT)) AS source_observation_ts,
         ingestion_id,
@@ -134,11 +134,36 @@ WITH typed AS (
         json_extract_string(payload, '$.weather[0].description') AS weather_description
     FROM weather_raw
     WHERE json_extract_string(payload, '$.dt') IS NOT NULL
-)
-SELECT * EXCLUDE (rn) FROM (
+)"""
+
+
+def dedup_sql(source: str, partition: str = "city_id, source_observation_ts") -> str:
+    """SQL keeping the newest copy per key of the relation ``source``."""
+    return f"""SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
-        PARTITION BY city_id, source_observation_ts
-        ORDER BY ingestion_ts DESC, ingestion_id DESC) AS rn
-    FROM typed
-) WHERE rn = 1
-"""
+        PARTITION BY {partition} ORDER BY ingestion_ts DESC, ingestion_id DESC) AS rn
+    FROM {source}
+) WHERE rn = 1"""
+
+
+SILVER_CTES = TYPED_CTE + ",\nsilver AS (" + dedup_sql("typed") + ")"
+RAW_TYPED_OBSERVATIONS_SQL = "WITH " + TYPED_CTE + "\nSELECT * FROM typed"
+SILVER_LOAD_SQL = "WITH " + SILVER_CTES + "\nSELECT * FROM silver"
+SILVER_LOAD_INSTANT_KEY_SQL = "WITH " + TYPED_CTE + "\n" + dedup_sql("typed", "source_observation_ts")
+
+# Two loads around the cutoff 2025-04-15: first-loaded rows stay, the second
+# load adds absent keys only.
+TWO_LOAD_CTES = (
+    SILVER_CTES
+    + """,
+first_load AS ("""
+    + dedup_sql("(SELECT * FROM typed WHERE ingestion_ts < TIMESTAMP '2025-04-15 00:00:00')")
+    + """),
+second_adds AS (
+    SELECT s.* FROM silver s
+    WHERE NOT EXISTS (SELECT 1 FROM first_load f
+        WHERE f.city_id IS NOT DISTINCT FROM s.city_id AND f.source_observation_ts = s.source_observation_ts)
+),
+silver_two_loads AS (SELECT * FROM first_load UNION ALL SELECT * FROM second_adds)"""
+)
+SILVER_INCREMENTAL_LOAD_SQL = "WITH " + TWO_LOAD_CTES + "\nSELECT * FROM silver_two_loads"

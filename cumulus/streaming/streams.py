@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cumulus.operators.keys import anti_join
+from cumulus.plans import api as recorded_sql
 from cumulus.plans import gold
 from cumulus.plans.loads import insert_if_absent, replace_all, replace_dates
 from cumulus.plans.silver import load_silver
@@ -212,3 +213,11 @@ def api_health_stream(wh: Warehouse, responses: DataFrame, checkpoint: str, **kw
         replace_all(wh, API_HEALTH, kept.unionByName(changed))
 
     return run(windows, handle, checkpoint, output_mode="update", **kw)
+
+
+# Reference SQL (DuckDB) for the final state of the API health windows.
+API_HEALTH_STREAM_SQL = "WITH " + recorded_sql.CLASSIFIED_CTE + """
+SELECT time_bucket(INTERVAL 15 MINUTE, requested_at) AS window_start, count(*) AS requests,
+    count(*) FILTER (WHERE NOT usable) AS failed, count(*) FILTER (WHERE status_code IS NULL) AS no_response,
+    max(latency_ms) AS max_latency_ms
+FROM classified GROUP BY 1"""
