@@ -17,7 +17,7 @@ from cumulus.plans import analytics, api, audits, chain, dimensions, gold, model
 from cumulus.schemas import DAILY, HISTORY, INSTANT_KEY, LATEST, RAW, SILVER, silver_spec
 from cumulus.sources import envelopes, recorded
 from cumulus.session import configure, fresh_folder
-from cumulus.sources.tables import Warehouse
+from cumulus.sources.tables import Warehouse, spread
 from cumulus.streaming import streams
 
 # Defaults of the jobs' parameters.
@@ -32,7 +32,7 @@ HISTORY_TO = date(2025, 4, 7)
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     configure(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def weather_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.schemas import TableSpec
@@ -30,12 +30,18 @@ class ConstraintViolation(Exception):
         super().__init__(f"load of {table} refused ({broken}){keys}")
 
 
-def row_rule_counts(df: DataFrame, spec: TableSpec) -> dict[str, int]:
-    """Counts of rows breaking NOT NULL and length rules, in one pass."""
+def rule_exprs(spec: TableSpec) -> list[Column]:
+    """Aggregates counting rows that break NOT NULL and length rules."""
     exprs = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in spec.required]
     exprs += [
         F.count_if(F.length(F.col(c)) > n).alias(f"too_long_{c}") for c, n in spec.max_length.items()
     ]
+    return exprs
+
+
+def row_rule_counts(df: DataFrame, spec: TableSpec) -> dict[str, int]:
+    """Counts of rows breaking NOT NULL and length rules, in one pass."""
+    exprs = rule_exprs(spec)
     if not exprs:
         return {}
     row = df.agg(*exprs).first()
@@ -47,7 +53,7 @@ def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
 
 
-def validate(df: DataFrame, spec: TableSpec, check_key: bool = True) -> None:
+def validate(df: DataFrame, spec: TableSpec, check_key: bool = True, rows_checked: bool = False) -> None:
     """Raise ``ConstraintViolation`` if the rows would break a rule of ``spec``.
 
     ``check_key`` may be turned off when the rows come from a top-1-per-key

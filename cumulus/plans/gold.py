@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cumulus.operators.ranking import newest_per_group
-from cumulus.plans.loads import LoadResult, insert_if_absent, replace_all, replace_dates
+from cumulus.plans.loads import LoadResult, insert_if_absent, observed, replace_all, replace_dates
 from cumulus.plans.silver import SILVER_CTES, TWO_LOAD_CTES
 from cumulus.schemas import DAILY, HISTORY, LATEST
 from cumulus.sources.tables import Warehouse
@@ -98,13 +98,25 @@ def latest_rows(silver: DataFrame, as_of: datetime | None = None) -> DataFrame:
     )
 
 
+def _observed_input(silver: DataFrame, label: str, dropped: str, cond: Column) -> tuple[DataFrame, Observation]:
+    """Count rows read and rows a filter will drop, during the load's own pass."""
+    obs = Observation(label)
+    return silver.observe(obs, F.count(F.lit(1)).alias("read"), F.count_if(cond).alias(dropped)), obs
+
+
+def _result(table: str, obs: Observation, written: int) -> LoadResult:
+    m = observed(obs)
+    read = int(m.pop("read", 0) or 0)
+    return LoadResult(table, read, {k: int(v or 0) for k, v in m.items()}, written)
+
+
 def load_history(wh: Warehouse, silver: DataFrame) -> LoadResult:
     """Add history rows for silver keys not yet in history."""
-    read = silver.count()
-    rows = history_rows(silver)
-    written, cand, _ = insert_if_absent(wh, HISTORY, rows, key_unique=True)
-    kept = cand.count()
-    return LoadResult(HISTORY.name, read, {"dropped_no_temperature": read - kept}, written)
+    src, obs = _observed_input(
+        silver, "history_input", "dropped_no_temperature", F.col("temperature_celsius").isNull()
+    )
+    out = insert_if_absent(wh, HISTORY, history_rows(src), key_unique=True)
+    return _result(HISTORY.name, obs, out.written)
 
 
 def load_daily(wh: Warehouse, silver: DataFrame) -> LoadResult:
@@ -113,10 +125,11 @@ def load_daily(wh: Warehouse, silver: DataFrame) -> LoadResult:
     Groups about to be added must have a city and a key of their own; a name
     or country change within a day not yet loaded fails the load.
     """
-    read = silver.count()
-    kept = with_temperature(silver).count()
-    written, _, _ = insert_if_absent(wh, DAILY, daily_stats(silver), check_new_only=True)
-    return LoadResult(DAILY.name, read, {"dropped_no_temperature": read - kept}, written)
+    src, obs = _observed_input(
+        silver, "daily_input", "dropped_no_temperature", F.col("temperature_celsius").isNull()
+    )
+    out = insert_if_absent(wh, DAILY, daily_stats(src), check_new_only=True)
+    return _result(DAILY.name, obs, out.written)
 
 
 def refresh_daily(wh: Warehouse, silver: DataFrame, dates: DataFrame) -> int:
@@ -133,10 +146,9 @@ def refresh_daily(wh: Warehouse, silver: DataFrame, dates: DataFrame) -> int:
 
 def load_latest(wh: Warehouse, silver: DataFrame, as_of: datetime | None = None) -> LoadResult:
     """Replace the latest snapshot; an empty silver leaves it empty."""
-    read = silver.count()
-    with_city = silver.where(F.col("city_id").isNotNull()).count()
-    written = replace_all(wh, LATEST, latest_rows(silver, as_of), key_unique=True)
-    return LoadResult(LATEST.name, read, {"dropped_no_city": read - with_city}, written)
+    src, obs = _observed_input(silver, "latest_input", "dropped_no_city", F.col("city_id").isNull())
+    written = replace_all(wh, LATEST, latest_rows(src, as_of), key_unique=True)
+    return _result(LATEST.name, obs, written)
 
 
 def daily_key_problems(groups: DataFrame) -> DataFrame:

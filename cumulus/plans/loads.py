@@ -1,22 +1,24 @@
 """Idempotent loads into stored tables: insert-if-absent, replace, replace dates.
 
 Each load materialises its candidate rows once with ``checkpoint()`` (into the
-cluster's checkpoint folder), validates them, and only then writes, so a failed
-check or a failed cast writes nothing and the candidates are never computed
-twice.  Reads of stored keys are limited to the dates the batch touches.
+cluster's checkpoint folder).  The same pass observes the storage-rule counts
+and the dates the rows touch, so validation costs no extra job; only then is
+anything written, so a failed check or a failed cast writes nothing.  Reads of
+stored keys are limited to the dates the batch touches.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cumulus.operators.keys import anti_join
-from cumulus.operators.quality import validate
+from cumulus.operators.quality import ConstraintViolation, rule_exprs, validate
 from cumulus.schemas import TableSpec
-from cumulus.sources.tables import Warehouse, date_list
+from cumulus.sources.tables import MAX_PRUNED_DATES, Warehouse
 
 
 @dataclass
@@ -29,11 +31,61 @@ class LoadResult:
     high_water_mark: object = None
 
 
+@dataclass
+class Materialised:
+    """Candidates written once to the checkpoint folder, with what was observed on the way."""
+
+    rows: DataFrame
+    count: int
+    rule_counts: dict[str, int]
+    dates: list | None
+
+
+def materialise(spec: TableSpec, df: DataFrame, label: str) -> Materialised:
+    """Checkpoint ``df`` and observe its row count, rule breaks and dates in the same pass."""
+    obs = Observation(label)
+    exprs: list[Column] = [F.count(F.lit(1)).alias("_rows"), *rule_exprs(spec)]
+    if spec.partition_by:
+        # Bounded by the calendar span of the batch, not by its size.
+        exprs.append(F.slice(F.collect_set(spec.partition_by), 1, MAX_PRUNED_DATES + 1).alias("_dates"))
+    rows = df.observe(obs, *exprs).checkpoint(eager=True)
+    m = observed(obs)
+    dates = m.pop("_dates", None)
+    if dates is not None and len(dates) > MAX_PRUNED_DATES:
+        dates = None
+    count = int(m.pop("_rows", 0) or 0)
+    return Materialised(rows, count, {k: int(v or 0) for k, v in m.items()}, dates)
+
+
+def _raise_if_broken(spec: TableSpec, m: Materialised) -> None:
+    if any(m.rule_counts.values()):
+        raise ConstraintViolation(spec.name, m.rule_counts)
+
+
+def observed(obs: Observation) -> dict:
+    """The metrics of an observation, or {} when its node never ran.
+
+    Adaptive execution drops a plan branch it has proved empty, metrics node
+    included; no rows flowed through it then, so every count is zero.
+    """
+    try:
+        return dict(obs.get)
+    except Py4JJavaError:
+        return {}
+
+
 def _count_written(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
     obs = Observation(label)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+@dataclass
+class InsertOutcome:
+    written: int
+    candidates: int
+    added: DataFrame | None = None
+
+
 def insert_if_absent(
     wh: Warehouse,
     spec: TableSpec,
@@ -41,50 +93,50 @@ def insert_if_absent(
     key_unique: bool = False,
     check_new_only: bool = False,
     keep_new: bool = False,
-) -> tuple[int, DataFrame, DataFrame | None]:
+) -> InsertOutcome:
     """Append rows whose key is not stored yet; stored rows never change.
 
     ``key_unique`` says the candidates already hold one row per key (they come
     from a top-1-per-key step), which spares a grouping.  With
     ``check_new_only`` the rules apply to the rows that would be added rather
     than to all candidates, as when a repeated key among stored days is
-    harmless because the anti join drops it anyway.
-    ``keep_new`` materialises the rows to add and returns them too.
-    Returns (rows written, materialised candidates, added rows or None).
+    harmless because the anti join drops it anyway.  ``keep_new`` also
+    materialises and returns the added rows.
     """
     wh.create_if_absent(spec)
-    cand = wh.with_partition(spec, candidates).checkpoint(eager=True)
-    part = spec.partition_by
-    dates = date_list(cand, part) if part else None
-    stored = wh.read(spec, dates=dates)
-    new = anti_join(cand, stored, spec.key, spec.null_safe_key)
+    m = materialise(spec, wh.with_partition(spec, candidates), f"{spec.name}_candidates")
+    stored = wh.read(spec, dates=m.dates)
+    new = anti_join(m.rows, stored, spec.key, spec.null_safe_key)
     if check_new_only or keep_new:
         new = new.checkpoint(eager=True)
     if check_new_only:
         validate(new, spec, check_key=True)
     else:
-        validate(cand, spec, check_key=not key_unique)
+        _raise_if_broken(spec, m)
+        if not key_unique:
+            validate(m.rows, spec, check_key=True, rows_checked=True)
     counted, obs = _count_written(new.select(*spec.columns), spec.name)
-    wh.append(spec, counted)
+    wh.append(spec, counted, rows=m.count, dates=len(m.dates) if m.dates is not None else None)
     added = new.select(*spec.columns) if keep_new else None
-    return int(obs.get.get("rows", 0)), cand.select(*spec.columns), added
+    return InsertOutcome(int(observed(obs).get("rows", 0) or 0), m.count, added)
 
 
 def replace_all(wh: Warehouse, spec: TableSpec, rows: DataFrame, key_unique: bool = False) -> int:
     """Empty the table and load ``rows``; validated before anything is removed."""
     wh.create_if_absent(spec)
-    cand = rows.select(*spec.columns).checkpoint(eager=True)
-    validate(cand, spec, check_key=not key_unique)
-    counted, obs = _count_written(cand, spec.name)
-    wh.overwrite(spec, counted)
-    return int(obs.get.get("rows", 0))
+    m = materialise(spec, rows.select(*spec.columns), f"{spec.name}_snapshot")
+    _raise_if_broken(spec, m)
+    if not key_unique:
+        validate(m.rows, spec, check_key=True, rows_checked=True)
+    wh.overwrite(spec, m.rows, rows=m.count, dates=len(m.dates) if m.dates is not None else None)
+    return m.count
 
 
 def replace_dates(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> int:
     """Replace the date partitions ``rows`` cover; other dates stay as they are."""
     wh.create_if_absent(spec)
-    cand = rows.select(*spec.columns).checkpoint(eager=True)
-    validate(cand, spec, check_key=True)
-    counted, obs = _count_written(cand, spec.name)
-    wh.replace_partitions(spec, counted)
-    return int(obs.get.get("rows", 0))
+    m = materialise(spec, rows.select(*spec.columns), f"{spec.name}_dates")
+    _raise_if_broken(spec, m)
+    validate(m.rows, spec, check_key=True, rows_checked=True)
+    wh.replace_partitions(spec, m.rows, rows=m.count, dates=len(m.dates) if m.dates is not None else None)
+    return m.count

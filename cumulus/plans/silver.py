@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cumulus.functions import payload as pl
 from cumulus.operators.keys import anti_join
 from cumulus.operators.ranking import keep_first
-from cumulus.plans.loads import LoadResult, insert_if_absent
+from cumulus.plans.loads import LoadResult, insert_if_absent, observed
 from cumulus.schemas import OBSERVATION_KEY, SILVER_SCHEMA, silver_spec
 from cumulus.sources.tables import Warehouse
 
@@ -85,17 +85,16 @@ def load_silver(
     typed_seen = Observation("silver_typed")
     rows = typed_observations(source) if typed is None else typed
     rows = rows.observe(typed_seen, F.count(F.lit(1)).alias("typed"))
-    written, cand, added = insert_if_absent(wh, spec, deduplicate(rows, key), key_unique=True, keep_new=keep_new)
-    metrics = seen.get if typed is None else {"read": raw.count(), "max_ts": None}
+    out = insert_if_absent(wh, spec, deduplicate(rows, key), key_unique=True, keep_new=keep_new)
+    metrics = observed(seen) if typed is None else {"read": raw.count(), "max_ts": None}
     read = int(metrics.get("read", 0))
-    n_typed = int(typed_seen.get.get("typed", 0))
-    kept = cand.count()
+    n_typed = int(observed(typed_seen).get("typed", 0) or 0)
     return LoadResult(
         table=spec.name,
         read=read,
-        dropped={"dropped_no_event_time": read - n_typed, "dropped_duplicate": n_typed - kept},
-        written=written,
-        added=added,
+        dropped={"dropped_no_event_time": read - n_typed, "dropped_duplicate": n_typed - out.candidates},
+        written=out.written,
+        added=out.added,
         high_water_mark=metrics.get("max_ts"),
     )
 

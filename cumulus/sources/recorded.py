@@ -128,6 +128,6 @@ def ingest(wh: Warehouse, responses: DataFrame) -> int:
     # next run appends the logged rows that raw is still missing.
     insert_if_absent(wh, INGEST_LOG, stamped.select(*INGEST_LOG.columns), key_unique=False)
     pending = wh.read(INGEST_LOG).join(wh.read(RAW).select("ingestion_id"), "ingestion_id", "left_anti")
-    written, _, _ = insert_if_absent(wh, RAW, pending.select(*RAW.columns), key_unique=False)
+    written = insert_if_absent(wh, RAW, pending.select(*RAW.columns), key_unique=False).written
     insert_if_absent(wh, QUARANTINE, fetch_failures(responses))
     return written

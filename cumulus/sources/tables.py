@@ -19,6 +19,8 @@ from cumulus.schemas import TableSpec
 # When a load touches more dates than this, its reads of stored keys skip
 # partition pruning and scan the key columns of the whole table instead.
 MAX_PRUNED_DATES = 5000
+# Target rows per written file within a date partition.
+ROWS_PER_FILE = 2_000_000
 
 
 class Warehouse:
@@ -45,14 +47,15 @@ class Warehouse:
         return spec.schema
 
     def create_if_absent(self, spec: TableSpec) -> None:
-        """Create an empty table; an existing table is left alone."""
-        if self.exists(spec):
-            return
-        empty = self.spark.createDataFrame([], self.stored_schema(spec))
-        writer = empty.write.mode("errorifexists")
-        if spec.partition_by:
-            writer = writer.partitionBy(spec.partition_by)
-        writer.parquet(self.path(spec))
+        """Create an empty table (its folder); an existing table is left alone.
+
+        Reads name the schema, so an empty folder reads as an empty table.
+        """
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(self.path(spec))
+        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(jpath):
+            fs.mkdirs(jpath)
 
     def read(self, spec: TableSpec, dates: Iterable | None = None, keep_partition: bool = False) -> DataFrame:
         """Read a table; ``dates`` restricts a date-partitioned table to those partitions."""
@@ -70,25 +73,31 @@ class Warehouse:
             df = df.withColumn(spec.partition_by, F.expr(spec.partition_expr))
         return df
 
-    def _writer(self, spec: TableSpec, df: DataFrame, mode: str):
+    def _writer(self, spec: TableSpec, df: DataFrame, mode: str, rows: int | None = None, dates: int | None = None):
         out = self.with_partition(spec, df)
-        if spec.partition_by:
-            # Spark sorts each task's rows by date before writing, so a task
-            # keeps one file open at a time; no shuffle funnels a whole date
-            # into one task.
-            return out.write.mode(mode).partitionBy(spec.partition_by)
-        return out.write.mode(mode)
-
-    def append(self, spec: TableSpec, df: DataFrame) -> None:
-        self._writer(spec, df, "append").parquet(self.path(spec))
-
-    def overwrite(self, spec: TableSpec, df: DataFrame) -> None:
-        self._writer(spec, df, "overwrite").parquet(self.path(spec))
-
-    def replace_partitions(self, spec: TableSpec, df: DataFrame) -> None:
+        if not spec.partition_by:
+            return out.write.mode(mode)
+        if rows is not None:
+            # Cluster each date's rows into a few tasks so a date gets a few
+            # large files instead of one small file per task.  The number of
+            # tasks per date grows with the rows per date, so no single task
+            # ever takes a whole large date.
+            per_date = max(1, rows // max(1, dates or 1))
+            salts = max(1, -(-per_date // ROWS_PER_FILE))
+            salt = F.pmod(F.xxhash64(*[F.col(c) for c in spec.columns]), F.lit(salts))
+            out = out.repartition(F.col(spec.partition_by), salt)
+        return out.write.mode(mode).partitionBy(spec.partition_by)
+
+    def append(self, spec: TableSpec, df: DataFrame, rows: int | None = None, dates: int | None = None) -> None:
+        self._writer(spec, df, "append", rows, dates).parquet(self.path(spec))
+
+    def overwrite(self, spec: TableSpec, df: DataFrame, rows: int | None = None, dates: int | None = None) -> None:
+        self._writer(spec, df, "overwrite", rows, dates).parquet(self.path(spec))
+
+    def replace_partitions(self, spec: TableSpec, df: DataFrame, rows: int | None = None, dates: int | None = None) -> None:
         """Replace only the date partitions that ``df`` has rows for."""
         (
-            self._writer(spec, df, "overwrite")
+            self._writer(spec, df, "overwrite", rows, dates)
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path(spec))
         )
@@ -107,3 +116,16 @@ def date_list(df: DataFrame, column: str) -> list | None:
     if len(rows) > MAX_PRUNED_DATES:
         return None
     return [r[0] for r in rows if r[0] is not None]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give an input with fewer partitions than cores one partition per core.
+
+    A small table stored as one file arrives as a single partition, and the
+    JSON parsing after it would run on one core.  A large input already has
+    at least one split per core and is returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

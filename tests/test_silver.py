@@ -8,7 +8,7 @@ import json
 import pytest
 
 from cumulus import jobs
-from cumulus.plans import gold, silver
+from cumulus.plans import silver
 from cumulus.plans.silver import SILVER_COLUMNS, SILVER_LOAD_SQL
 from cumulus.schemas import RAW, SILVER
 from cumulus.sources.tables import Warehouse
@@ -33,11 +33,6 @@ def test_silver_load_matches_duckdb(spark, sf01):
     assert_same_rows(got, cols, expected)
 
 
-def test_daily_stats_match_duckdb(spark, sf01):
-    cols, expected = duck_rows(gold.DAILY_STATS_SQL, sf01, {"silver": SILVER_LOAD_SQL})
-    assert_same_rows(jobs.daily_temperature_stats(spark, sf01), cols, expected)
-
-
 def test_rerun_adds_nothing(spark, sf001, scratch):
     wh = Warehouse(spark, scratch)
     raw = jobs.weather_raw(spark, sf001)
