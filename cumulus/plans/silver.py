@@ -30,8 +30,14 @@ def parsed(raw: DataFrame) -> DataFrame:
 
 
 def with_event_time(parsed_raw: DataFrame) -> DataFrame:
-    """Keep payloads whose ``dt`` is present and not JSON null."""
-    return parsed_raw.where(F.col(pl.PARSED)["dt"].isNotNull())
+    """Keep payloads whose ``dt`` is present and not JSON null.
+
+    Written as a generator over the parsed struct rather than a filter: the
+    optimizer would push a filter below the parse and parse every payload a
+    second time just to find ``dt``.
+    """
+    keep = F.when(F.col(pl.PARSED)["dt"].isNotNull(), F.array(F.lit(True)))
+    return parsed_raw.select("*", F.explode(keep).alias("_has_dt")).drop("_has_dt")
 
 
 def typed_observations(raw: DataFrame, extended: bool = False) -> DataFrame:
