@@ -59,7 +59,10 @@ class Warehouse:
 
     def read(self, spec: TableSpec, dates: Iterable | None = None, keep_partition: bool = False) -> DataFrame:
         """Read a table; ``dates`` restricts a date-partitioned table to those partitions."""
-        df = self.spark.read.schema(self.stored_schema(spec)).parquet(self.path(spec))
+        if not self.exists(spec):
+            df = self.spark.createDataFrame([], self.stored_schema(spec))
+        else:
+            df = self.spark.read.schema(self.stored_schema(spec)).parquet(self.path(spec))
         if dates is not None and spec.partition_by:
             df = df.where(F.col(spec.partition_by).isin(list(dates)))
         cols = spec.columns
