@@ -55,9 +55,11 @@ def _neighbour(df, entity, ts, cols, prefix, forward):
     # entity and day, so a per-entity window here is cheap.
     across = Window.partitionBy(entity).orderBy(F.col(BUCKET))
     link = (F.lead if forward else F.lag)(F.col("_edge")).over(across)
-    edges = edges.select(entity, BUCKET, link.alias("_link"))
+    edges = edges.select(F.col(entity).alias("_entity"), F.col(BUCKET).alias("_edge_bucket"), link.alias("_link"))
 
-    joined = b.join(edges, [entity, BUCKET], "left")
+    # A null entity is one series of its own, so the entity compares null-safe.
+    on = b[entity].eqNullSafe(edges["_entity"]) & (b[BUCKET] == edges["_edge_bucket"])
+    joined = b.join(edges, on, "left").drop("_entity", "_edge_bucket")
     # The in-bucket neighbour exists exactly when its timestamp is not null.
     has_inner = F.col(f"{prefix}{ts}").isNotNull()
     for c in cols:

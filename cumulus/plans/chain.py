@@ -21,7 +21,7 @@ from cumulus.plans import gold
 from cumulus.plans import silver as silver_sql
 from cumulus.plans.loads import LoadResult, insert_if_absent
 from cumulus.plans.silver import load_silver, parsed, raw_before, silver_rows, typed_from_parsed, with_event_time
-from cumulus.schemas import DAILY, HISTORY, LATEST, SILVER, TableSpec
+from cumulus.schemas import DAILY, HISTORY, LATEST, RAW, SILVER, TableSpec
 from cumulus.sources.tables import Warehouse
 
 
@@ -123,6 +123,9 @@ def load_silver_since_mark(wh: Warehouse, raw: DataFrame, before: datetime | Non
     rows = raw
     if mark is not None:
         rows = rows.where(F.col("ingestion_ts") > F.lit(mark))
+        if RAW.partition_by in raw.columns:
+            # A stored raw table is partitioned by ingestion date: skip older dates.
+            rows = rows.where(F.col(RAW.partition_by) >= F.lit(mark.date()))
     if before is not None:
         rows = rows.where(F.col("ingestion_ts") < F.lit(before).cast("timestamp_ntz"))
     result = load_silver(wh, rows)

@@ -109,18 +109,6 @@ class Warehouse:
         return self.read(spec).count()
 
 
-def date_list(df: DataFrame, column: str) -> list | None:
-    """Distinct dates of a (small, already materialised) batch, for pruning.
-
-    The list is bounded by the calendar span of the batch; past
-    ``MAX_PRUNED_DATES`` the caller reads all partitions instead.
-    """
-    rows = df.select(column).distinct().limit(MAX_PRUNED_DATES + 1).collect()
-    if len(rows) > MAX_PRUNED_DATES:
-        return None
-    return [r[0] for r in rows if r[0] is not None]
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give an input with fewer partitions than cores one partition per core.
 
