@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import io
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -19,12 +23,53 @@ REQUIRED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the session settings the jobs need and return the session."""
+    """Apply the session settings the jobs need, ship the package, return the session."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    ship_code(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable by every task's Python worker.
+
+    Functions that run in tasks (Arrow-batched JSON checks, the fetcher) are
+    pickled by reference, so executors must be able to import ``cumulus``.
+    The package is zipped in memory, written once per content hash to the
+    shared checkpoint folder and added to every task's Python path.  Without
+    a checkpoint folder the package is expected to be installed on the
+    executors.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    try:
+        root = checkpoint_root(spark)
+    except RuntimeError:
+        return
+    package = Path(__file__).resolve().parent
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in sorted(package.rglob("*.py")):
+            zf.write(f, f.relative_to(package.parent).as_posix())
+    data = buf.getvalue()
+    target = f"{root}/cumulus/_code/cumulus-{hashlib.sha256(data).hexdigest()[:16]}.zip"
+    jvm = sc._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        out = fs.create(jpath, False)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -23,16 +23,25 @@ def locations(spark):
     return spark.createDataFrame(rows, "location_id long, lat string, lon string, label string, active boolean")
 
 
-def echo_transport(url, params, timeout):
-    assert url == URL and timeout == 30
-    assert params["units"] == "metric" and params["lang"] == "en" and params["appid"] == FAKE_KEY
-    doc = {"dt": 1704103200, "id": int(float(params["lat"])), "coord": {"lat": params["lat"], "lon": params["lon"]}}
-    return http.Answer(200, json.dumps(doc))
+def make_echo_transport():
+    """A fake API answering each request with its own coordinates.
+
+    Built inside a function so that it is shipped to tasks by value.
+    """
+    expected_url, expected_key = URL, FAKE_KEY
+
+    def echo(url, params, timeout):
+        assert url == expected_url and timeout == 30
+        assert params["units"] == "metric" and params["lang"] == "en" and params["appid"] == expected_key
+        doc = {"dt": 1704103200, "id": int(float(params["lat"])), "coord": {"lat": params["lat"], "lon": params["lon"]}}
+        return http.Answer(200, json.dumps(doc))
+
+    return echo
 
 
 def test_one_raw_row_per_active_location(spark, scratch):
     wh = Warehouse(spark, scratch)
-    written = http.fetch_into_raw(wh, locations(spark), URL, echo_transport, 2, lambda: FAKE_KEY)
+    written = http.fetch_into_raw(wh, locations(spark), URL, make_echo_transport(), 2, lambda: FAKE_KEY)
     assert written == 2
     rows = wh.read(RAW).collect()
     assert len({r.ingestion_id for r in rows}) == 2
@@ -44,7 +53,7 @@ def test_one_raw_row_per_active_location(spark, scratch):
 def test_same_observation_twice_gives_two_raw_rows_one_silver_row(spark, scratch):
     wh = Warehouse(spark, scratch)
     for _ in range(2):
-        http.fetch_into_raw(wh, locations(spark).where("location_id = 1"), URL, echo_transport, 1, lambda: FAKE_KEY)
+        http.fetch_into_raw(wh, locations(spark).where("location_id = 1"), URL, make_echo_transport(), 1, lambda: FAKE_KEY)
     assert wh.count(RAW) == 2
     silver.load_silver(wh, wh.read(RAW))
     assert wh.count(SILVER) == 1
