@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cumulus.plans import analytics, api, audits, chain, dimensions, gold, models, silver
 from cumulus.schemas import DAILY, HISTORY, INSTANT_KEY, LATEST, RAW, SILVER, silver_spec
 from cumulus.sources import envelopes, recorded
-from cumulus.session import configure, fresh_folder
+from cumulus.session import configure, fresh_folder, size_shuffles
 from cumulus.sources.tables import Warehouse, spread
 from cumulus.streaming import streams
 
@@ -32,7 +32,9 @@ HISTORY_TO = date(2025, 4, 7)
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     configure(spark)
-    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    size_shuffles(df)
+    return spread(df)
 
 
 def weather_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,3 +94,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/cumulus/{label}-{uuid.uuid4().hex[:12]}"
+
+
+# Input bytes per shuffle partition when sizing shuffles from an input, and
+# the most partitions that sizing asks for.
+BYTES_PER_SHUFFLE_PARTITION = 128 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 65536
+
+
+def size_shuffles(df) -> None:
+    """Raise ``spark.sql.shuffle.partitions`` to suit the input ``df`` reads.
+
+    Adaptive execution merges small shuffle partitions but never splits
+    large ones (skewed joins aside), so the starting count has to match the
+    data: one partition per 128 MB of input, read from the planner's size
+    estimate (file sizes; no job runs).  The setting is only ever raised.
+    """
+    spark = df.sparkSession
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    wanted = min(MAX_SHUFFLE_PARTITIONS, -(-size // BYTES_PER_SHUFFLE_PARTITION))
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if wanted > current:
+        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
