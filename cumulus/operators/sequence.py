@@ -44,8 +44,9 @@ def _neighbour(df, entity, ts, cols, prefix, forward):
     for c in fields:
         b = b.withColumn(f"{prefix}{c}", shift(F.col(c)).over(inner))
 
-    # Edge row of each bucket: the first row (when looking forward, the next
-    # bucket's first row continues the previous bucket) or the last row.
+    # The edge row of each bucket: its first row when looking forward (the
+    # last row of the previous bucket continues there), its last row when
+    # looking back.
     edge_order = F.col(ts)
     edge_value = F.struct(*[F.col(c) for c in fields])
     edge = (F.min_by if forward else F.max_by)(edge_value, edge_order)

@@ -58,7 +58,6 @@ def city_name_versions(silver: DataFrame) -> DataFrame:
             F.min(TS).alias("_piece_start"),
             F.count(F.lit(1)).alias("_n"),
             F.min_by(F.struct("city_name", "country_code"), F.col(TS)).alias("_v"),
-            F.max("_start").alias("_starts"),
         )
     )
     # A piece starts a version when its first row does; a day's piece 0

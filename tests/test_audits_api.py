@@ -8,7 +8,6 @@ import math
 from collections import Counter, defaultdict
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from cumulus import jobs
