@@ -22,7 +22,7 @@ from cumulus.plans import silver as silver_sql
 from cumulus.plans.loads import LoadResult, insert_if_absent
 from cumulus.plans.silver import load_silver, parsed, raw_before, silver_rows, typed_from_parsed, with_event_time
 from cumulus.schemas import DAILY, HISTORY, LATEST, RAW, SILVER, TableSpec
-from cumulus.sources.tables import Warehouse
+from cumulus.sources.tables import Warehouse, stage
 
 
 @dataclass
@@ -164,7 +164,7 @@ def load_silver_with_quarantine(wh: Warehouse, raw: DataFrame, now: datetime | N
         F.when(pl.cast_fails(pl.field_text(p, n), t), F.struct(F.lit(path).alias("field"), pl.field_text(p, n).alias("value_text")))
         for n, (path, t) in pl.SILVER_FIELDS.items()
     ]
-    flagged = rows.withColumn("_bad", F.array_compact(F.array(*checks))).checkpoint(eager=True)
+    flagged = stage(rows.withColumn("_bad", F.array_compact(F.array(*checks))), "flagged")
     loaded_at = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
     bad = flagged.where(F.size("_bad") > 0).select(
         "ingestion_id", F.explode("_bad").alias("_v"), loaded_at.alias("quarantined_at")

@@ -1,7 +1,7 @@
 """Idempotent loads into stored tables: insert-if-absent, replace, replace dates.
 
-Each load materialises its candidate rows once with ``checkpoint()`` (into the
-cluster's checkpoint folder).  The same pass observes the storage-rule counts
+Each load materialises its candidate rows once as a staged Parquet table in
+the cluster's checkpoint folder (``stage``).  The same pass observes the storage-rule counts
 and the dates the rows touch, so validation costs no extra job; only then is
 anything written, so a failed check or a failed cast writes nothing.  Reads of
 stored keys are limited to the dates the batch touches.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cumulus.operators.keys import anti_join
 from cumulus.operators.quality import ConstraintViolation, rule_exprs, validate
 from cumulus.schemas import TableSpec
-from cumulus.sources.tables import MAX_PRUNED_DATES, Warehouse
+from cumulus.sources.tables import MAX_PRUNED_DATES, Warehouse, stage
 
 
 @dataclass
@@ -42,13 +42,13 @@ class Materialised:
 
 
 def materialise(spec: TableSpec, df: DataFrame, label: str) -> Materialised:
-    """Checkpoint ``df`` and observe its row count, rule breaks and dates in the same pass."""
+    """Stage ``df`` and observe its row count, rule breaks and dates in the same pass."""
     obs = Observation(label)
     exprs: list[Column] = [F.count(F.lit(1)).alias("_rows"), *rule_exprs(spec)]
     if spec.partition_by:
         # Bounded by the calendar span of the batch, not by its size.
         exprs.append(F.slice(F.collect_set(spec.partition_by), 1, MAX_PRUNED_DATES + 1).alias("_dates"))
-    rows = df.observe(obs, *exprs).checkpoint(eager=True)
+    rows = stage(df.observe(obs, *exprs), label)
     m = observed(obs)
     dates = m.pop("_dates", None)
     if dates is not None and len(dates) > MAX_PRUNED_DATES:
@@ -108,7 +108,7 @@ def insert_if_absent(
     stored = wh.read(spec, dates=m.dates)
     new = anti_join(m.rows, stored, spec.key, spec.null_safe_key)
     if check_new_only or keep_new:
-        new = new.checkpoint(eager=True)
+        new = stage(new, f"{spec.name}_new")
     if check_new_only:
         validate(new, spec, check_key=True)
     else:

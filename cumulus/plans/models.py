@@ -120,6 +120,10 @@ def city_climate_clusters(silver: DataFrame, k: int = 4, seed: int = 7, max_iter
         return features.withColumn("cluster", F.lit(None).cast("int")).withColumn(
             "distance_to_centre", F.lit(None).cast("double")
         )
+    # Seeded k-means samples rows by partition and position, so give it the
+    # same layout on every run: hash-partitioned by city, sorted within.
+    parts = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    features = features.repartition(parts, "city_id").sortWithinPartitions("city_id")
     model = pipeline.fit(features)
     assigned = model.transform(features)
     centres = model.stages[-1].clusterCenters()

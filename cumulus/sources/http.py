@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from cumulus.plans.loads import insert_if_absent
 from cumulus.schemas import RAW
-from cumulus.sources.tables import Warehouse
+from cumulus.sources.tables import Warehouse, stage
 
 TIMEOUT_SECONDS = 30
 KEY_VARIABLE = "WEATHER_API_KEY"
@@ -137,5 +137,5 @@ def fetch_into_raw(
     write do not repeat the requests; any failure appends nothing.
     """
     fetched = fetch_current_weather(locations, url, transport, partitions, key_source)
-    batch = envelope(fetched).checkpoint(eager=True)
+    batch = stage(envelope(fetched), "fetched")
     return insert_if_absent(wh, RAW, batch).written

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from cumulus.functions.jsontext import json_kind
 from cumulus.plans.loads import insert_if_absent
 from cumulus.schemas import RAW, TableSpec
-from cumulus.sources.tables import Warehouse
+from cumulus.sources.tables import Warehouse, stage
 
 
 def usable(status: Column, body: Column) -> Column:
@@ -112,18 +112,18 @@ def ingest(wh: Warehouse, responses: DataFrame) -> int:
     """Append usable answers to raw and quarantine the rest; a rerun appends nothing.
 
     Ids come from ``uuid()``, which differs on every evaluation, so the new
-    rows are materialised once (``checkpoint``) before anything reads them
+    rows are materialised once (``stage``) before anything reads them
     twice.  An id that happens to equal a stored raw id is drawn again.
     """
     for spec in (RAW, INGEST_LOG, QUARANTINE):
         wh.create_if_absent(spec)
     done = wh.read(INGEST_LOG).select("request_id")
     fresh = envelopes(responses).join(done, "request_id", "left_anti")
-    stamped = fresh.withColumn("ingestion_id", F.expr("uuid()")).checkpoint(eager=True)
+    stamped = stage(fresh.withColumn("ingestion_id", F.expr("uuid()")), "stamped")
     taken = wh.read(RAW).select("ingestion_id").unionByName(wh.read(INGEST_LOG).select("ingestion_id"))
     while stamped.join(taken, "ingestion_id", "left_semi").limit(1).count():
         clash = stamped.join(taken, "ingestion_id", "left_semi").withColumn("ingestion_id", F.expr("uuid()"))
-        stamped = stamped.join(taken, "ingestion_id", "left_anti").unionByName(clash).checkpoint(eager=True)
+        stamped = stage(stamped.join(taken, "ingestion_id", "left_anti").unionByName(clash), "stamped")
     # The log is written first: if a run stops between the two writes, the
     # next run appends the logged rows that raw is still missing.
     insert_if_absent(wh, INGEST_LOG, stamped.select(*INGEST_LOG.columns), key_unique=False)

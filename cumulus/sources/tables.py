@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cumulus.schemas import TableSpec
+from cumulus.session import fresh_folder
 
 # When a load touches more dates than this, its reads of stored keys skip
 # partition pruning and scan the key columns of the whole table instead.
@@ -120,3 +121,17 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def stage(df: DataFrame, label: str = "rows") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but stores compressed,
+    columnar files, which later steps read with column pruning and split
+    across tasks.  Metrics observed on ``df`` are collected by the write.
+    Each call takes a fresh folder; nothing is deleted.
+    """
+    spark = df.sparkSession
+    path = f"{fresh_folder(spark, 'staging')}/{label}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

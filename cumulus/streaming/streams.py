@@ -16,7 +16,7 @@ from cumulus.plans.loads import insert_if_absent, replace_all, replace_dates
 from cumulus.plans.silver import load_silver
 from cumulus.schemas import DAILY, HISTORY, RAW, SILVER, TableSpec
 from cumulus.sources import recorded
-from cumulus.sources.tables import Warehouse
+from cumulus.sources.tables import Warehouse, stage
 
 API_RESPONSES_SCHEMA = T.StructType(
     [
@@ -161,7 +161,7 @@ def daily_stream(wh: Warehouse, silver: DataFrame, checkpoint: str, **kw) -> Str
     )
 
     def handle(df: DataFrame, _: int) -> None:
-        changed = df.checkpoint(eager=True)
+        changed = stage(df, "daily_changed")
         dates = [r[0] for r in changed.select("observation_date").distinct().collect()]
         if not dates:
             return
@@ -208,7 +208,7 @@ def api_health_stream(wh: Warehouse, responses: DataFrame, checkpoint: str, **kw
     )
 
     def handle(df: DataFrame, _: int) -> None:
-        changed = df.checkpoint(eager=True)
+        changed = stage(df, "health_changed")
         kept = anti_join(wh.read(API_HEALTH), changed, API_HEALTH.key)
         replace_all(wh, API_HEALTH, kept.unionByName(changed))
 
