@@ -395,6 +395,13 @@ def ingest_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(recorded.INGEST_LOG)
 
 
+def raw_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after ingesting every usable recorded answer into an empty one."""
+    wh = warehouse(spark, "raw_current_weather")
+    recorded.ingest(wh, _responses(spark, data_dir))
+    return wh.read(RAW)
+
+
 def fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that produced no raw row, with reason and retry outcome."""
     return recorded.fetch_failures(_responses(spark, data_dir))
