@@ -38,13 +38,22 @@ def _attempt(table: str, step) -> StepOutcome:
         return StepOutcome(LoadResult(table), error=str(err).splitlines()[0])
 
 
-def run_chain(wh: Warehouse, raw: DataFrame, as_of: datetime | None = None) -> dict[str, StepOutcome]:
-    """Raw to silver, then history, daily and latest over the stored silver."""
+def run_chain(
+    wh: Warehouse, raw: DataFrame, as_of: datetime | None = None, incremental: bool = False
+) -> dict[str, StepOutcome]:
+    """Raw to silver, then history, daily and latest over the stored silver.
+
+    With ``incremental`` history and daily read only the silver date
+    partitions this run's silver load wrote to.  That equals reading all of
+    silver as long as every earlier run completed; the default reads all.
+    """
     out = {"silver": _attempt(SILVER.name, lambda: load_silver(wh, raw))}
     wh.create_if_absent(SILVER)
     stored = wh.read(SILVER)
-    out["history"] = _attempt(HISTORY.name, lambda: gold.load_history(wh, stored))
-    out["daily"] = _attempt(DAILY.name, lambda: gold.load_daily(wh, stored))
+    touched = out["silver"].result.dates_written if incremental and out["silver"].error is None else None
+    gold_input = wh.read(SILVER, dates=touched) if touched is not None else stored
+    out["history"] = _attempt(HISTORY.name, lambda: gold.load_history(wh, gold_input))
+    out["daily"] = _attempt(DAILY.name, lambda: gold.load_daily(wh, gold_input))
     out["latest"] = _attempt(LATEST.name, lambda: gold.load_latest(wh, stored, as_of))
     return out
 

@@ -29,6 +29,7 @@ class LoadResult:
     written: int = 0
     added: DataFrame | None = None
     high_water_mark: object = None
+    dates_written: list | None = None
 
 
 @dataclass
@@ -74,9 +75,12 @@ def observed(obs: Observation) -> dict:
         return {}
 
 
-def _count_written(df: DataFrame, label: str) -> tuple[DataFrame, Observation]:
+def _count_written(df: DataFrame, label: str, date_col: str | None = None) -> tuple[DataFrame, Observation]:
     obs = Observation(label)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+    exprs = [F.count(F.lit(1)).alias("rows")]
+    if date_col:
+        exprs.append(F.slice(F.collect_set(date_col), 1, MAX_PRUNED_DATES + 1).alias("dates"))
+    return df.observe(obs, *exprs), obs
 
 
 @dataclass
@@ -84,6 +88,8 @@ class InsertOutcome:
     written: int
     candidates: int
     added: DataFrame | None = None
+    # Dates the written rows fall on (None when unknown or too many).
+    dates_written: list | None = None
 
 
 def insert_if_absent(
@@ -115,10 +121,15 @@ def insert_if_absent(
         _raise_if_broken(spec, m)
         if not key_unique:
             validate(m.rows, spec, check_key=True, rows_checked=True)
-    counted, obs = _count_written(new.select(*spec.columns), spec.name)
+    part = spec.partition_by
+    counted, obs = _count_written(wh.with_partition(spec, new), spec.name, part)
     wh.append(spec, counted, rows=m.count, dates=len(m.dates) if m.dates is not None else None)
     added = new.select(*spec.columns) if keep_new else None
-    return InsertOutcome(int(observed(obs).get("rows", 0) or 0), m.count, added)
+    seen = observed(obs)
+    dates = seen.get("dates") if part else None
+    if dates is not None and len(dates) > MAX_PRUNED_DATES:
+        dates = None
+    return InsertOutcome(int(seen.get("rows", 0) or 0), m.count, added, dates)
 
 
 def replace_all(wh: Warehouse, spec: TableSpec, rows: DataFrame, key_unique: bool = False) -> int:

@@ -102,6 +102,7 @@ def load_silver(
         written=out.written,
         added=out.added,
         high_water_mark=metrics.get("max_ts"),
+        dates_written=out.dates_written,
     )
 
 

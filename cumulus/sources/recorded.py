@@ -121,9 +121,17 @@ def ingest(wh: Warehouse, responses: DataFrame) -> int:
     fresh = envelopes(responses).join(done, "request_id", "left_anti")
     stamped = stage(fresh.withColumn("ingestion_id", F.expr("uuid()")), "stamped")
     taken = wh.read(RAW).select("ingestion_id").unionByName(wh.read(INGEST_LOG).select("ingestion_id"))
-    while stamped.join(taken, "ingestion_id", "left_semi").limit(1).count():
-        clash = stamped.join(taken, "ingestion_id", "left_semi").withColumn("ingestion_id", F.expr("uuid()"))
-        stamped = stage(stamped.join(taken, "ingestion_id", "left_anti").unionByName(clash), "stamped")
+
+    def clashes(batch: DataFrame) -> DataFrame:
+        # Stored ids probe the new batch (the small, broadcastable side), so
+        # the stored ids are scanned once and never shuffled.
+        return taken.join(batch.select("ingestion_id"), "ingestion_id", "left_semi").distinct()
+
+    found = clashes(stamped)
+    while found.limit(1).count():
+        clash = stamped.join(found, "ingestion_id", "left_semi").withColumn("ingestion_id", F.expr("uuid()"))
+        stamped = stage(stamped.join(found, "ingestion_id", "left_anti").unionByName(clash), "stamped")
+        found = clashes(stamped)
     # The log is written first: if a run stops between the two writes, the
     # next run appends the logged rows that raw is still missing.
     insert_if_absent(wh, INGEST_LOG, stamped.select(*INGEST_LOG.columns), key_unique=False)

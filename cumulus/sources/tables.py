@@ -72,6 +72,8 @@ class Warehouse:
         return df.select(*cols)
 
     def with_partition(self, spec: TableSpec, df: DataFrame) -> DataFrame:
+        if spec.partition_by and spec.partition_by in df.columns and spec.partition_by not in spec.columns:
+            return df.select(*spec.columns, spec.partition_by)
         df = df.select(*spec.columns)
         if spec.partition_by and spec.partition_by not in spec.columns:
             df = df.withColumn(spec.partition_by, F.expr(spec.partition_expr))

@@ -60,3 +60,21 @@ def test_failed_refresh_leaves_daily_unchanged(spark, scratch):
     with pytest.raises(ConstraintViolation):
         gold.refresh_daily(wh, wh.read(SILVER), touched)
     assert sorted(tuple(r) for r in wh.read(DAILY).collect()) == before
+
+
+def test_incremental_chain_reads_only_touched_dates_and_matches_full_runs(spark, sf01, scratch):
+    raw = jobs.weather_raw(spark, sf01)
+    tables = {}
+    for mode in (False, True):
+        wh = Warehouse(spark, f"{scratch}/{mode}")
+        first = chain.run_chain(wh, silver.raw_before(raw, CUTOFF), jobs.LATEST_AS_OF, incremental=mode)
+        second = chain.run_chain(wh, raw, jobs.LATEST_AS_OF, incremental=mode)
+        assert all(o.error is None for o in (*first.values(), *second.values()))
+        if mode:
+            touched = second["silver"].result.dates_written
+            assert touched and len(touched) < wh.read(SILVER).select("source_observation_ts").distinct().count()
+            assert second["history"].result.read < wh.count(SILVER)
+        tables[mode] = {
+            spec.name: sorted(tuple(r) for r in wh.read(spec).collect()) for spec in (gold.HISTORY, gold.DAILY)
+        }
+    assert tables[False] == tables[True]
