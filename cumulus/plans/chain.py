@@ -54,10 +54,36 @@ def run_chain(
     gold_input = wh.read(SILVER, dates=touched) if touched is not None else stored
     out["history"] = _attempt(HISTORY.name, lambda: gold.load_history(wh, gold_input))
     out["daily"] = _attempt(DAILY.name, lambda: gold.load_daily(wh, gold_input))
-    out["latest"] = _attempt(LATEST.name, lambda: gold.load_latest(wh, stored, as_of))
+    latest_input = stored
+    if touched is not None:
+        wh.create_if_absent(LATEST)
+        latest_input = gold_input.unionByName(stored_latest_as_silver(wh.read(LATEST)))
+    out["latest"] = _attempt(LATEST.name, lambda: gold.load_latest(wh, latest_input, as_of))
     return out
 
 
+def stored_latest_as_silver(latest: DataFrame) -> DataFrame:
+    """The stored snapshot's rows shaped as silver rows, to merge with new silver.
+
+    Silver holds one row per city and instant, so a stored reading never ties
+    with a new one and its ingestion columns are not needed for ordering.
+    """
+    return latest.select(
+        "source_observation_ts",
+        F.lit(None).cast("string").alias("ingestion_id"),
+        F.lit(None).cast("timestamp_ntz").alias("ingestion_ts"),
+        "city_name",
+        "city_id",
+        "country_code",
+        F.lit(None).cast("float").alias("city_longitude"),
+        F.lit(None).cast("float").alias("city_latitude"),
+        F.col("latest_temperature_celsius").alias("temperature_celsius"),
+        F.col("latest_humidity_percent").alias("humidity_percent"),
+        F.lit(None).cast("string").alias("weather_main"),
+        F.lit(None).cast("string").alias("weather_description"),
+    )
+
+
 CHAIN_TABLES = {"silver": SILVER, "history": HISTORY, "daily": DAILY, "latest": LATEST}
 
 

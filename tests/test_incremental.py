@@ -75,6 +75,7 @@ def test_incremental_chain_reads_only_touched_dates_and_matches_full_runs(spark,
             assert touched and len(touched) < wh.read(SILVER).select("source_observation_ts").distinct().count()
             assert second["history"].result.read < wh.count(SILVER)
         tables[mode] = {
-            spec.name: sorted(tuple(r) for r in wh.read(spec).collect()) for spec in (gold.HISTORY, gold.DAILY)
+            spec.name: sorted(tuple(r) for r in wh.read(spec).collect())
+            for spec in (gold.HISTORY, gold.DAILY, gold.LATEST)
         }
     assert tables[False] == tables[True]
