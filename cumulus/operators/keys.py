@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.sources.tables import stage
+
 
 def key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: Sequence[str] = ()) -> Column:
     cond = None
@@ -47,3 +49,18 @@ def join_on_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     rest = [c for c in joined.columns if c not in keys and not c.startswith("_r_")]
     out = joined.select(*merged, *[F.col(c) for c in rest])
     return out
+
+
+# Largest row count of a side that is broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Materialise a summary side once and mark it for broadcast when it is small.
+
+    The row count is checked after staging (no recomputation); above
+    ``max_rows`` the side is left to the planner, whose adaptive execution
+    picks a shuffled join and splits skewed partitions.
+    """
+    staged = stage(df, "join_side")
+    return F.broadcast(staged) if staged.count() <= max_rows else staged

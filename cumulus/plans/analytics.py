@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cumulus.operators.keys import broadcast_if_small
 from cumulus.operators.ranking import keep_first
 from cumulus.operators.sequence import trailing_window_by_day, with_next
 from cumulus.plans import gold
@@ -186,7 +187,9 @@ def temperature_anomalies(silver: DataFrame, threshold: float = 3.0) -> DataFram
     )
     z = (F.col(TEMP).cast("double") - F.col("city_mean")) / F.col("city_stddev")
     return (
-        obs.join(stats.where(F.col("city_stddev") > 0), "city_id")
+        # One row per city: broadcast after a size check, so the hot city's
+        # rows are never funnelled into one join task.
+        obs.join(broadcast_if_small(stats.where(F.col("city_stddev") > 0)), "city_id")
         .withColumn("z", z)
         .where(F.abs(F.col("z")) > threshold)
         .select("city_id", TS, TEMP, "city_mean", "city_stddev", "z")

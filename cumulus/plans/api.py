@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.functions.payload import parse_payload
+from cumulus.operators.keys import broadcast_if_small
 from cumulus.sources.recorded import classified, with_retry_flags
 
 EARTH_RADIUS_KM = 6371.0
@@ -94,7 +95,8 @@ def coordinate_mismatch(responses: DataFrame, locations: DataFrame, max_km: floa
         p["coord"]["lon"].try_cast("double").alias("a_lon"),
         p["id"].try_cast("int").alias("a_id"),
     ).where(F.col("a_lat").isNotNull() & F.col("a_lon").isNotNull())
-    joined = answers.join(good.select("location_id", "lat_value", "lon_value"), "location_id")
+    # One row per location: broadcast after a size check.
+    joined = answers.join(broadcast_if_small(good.select("location_id", "lat_value", "lon_value")), "location_id")
     dist = _haversine_km(F.col("lat_value"), F.col("lon_value"), F.col("a_lat"), F.col("a_lon"))
     per_location = joined.withColumn("_d", dist).groupBy("location_id").agg(
         F.count(F.lit(1)).alias("answers"),

@@ -71,3 +71,13 @@ def test_silver_ignores_input_order_and_partitioning(spark, sf001):
     a = silver.silver_rows(raw.repartition(3)).select("ingestion_id")
     b = silver.silver_rows(raw.orderBy(F.rand(7)).repartition(11)).select("ingestion_id")
     assert sorted(r[0] for r in a.collect()) == sorted(r[0] for r in b.collect())
+
+
+def test_per_city_work_is_split_by_day(spark, sf001):
+    for job in (jobs.rolling_24h_temperature, jobs.observation_gaps, jobs.weather_transitions):
+        assert "_bucket" in plan_text(job(spark, sf001))
+
+
+def test_small_summary_sides_are_broadcast(spark, sf001):
+    assert "BroadcastHashJoin" in plan_text(jobs.temperature_anomalies(spark, sf001))
+    assert "BroadcastHashJoin" in plan_text(jobs.coordinate_mismatch(spark, sf001))
