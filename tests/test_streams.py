@@ -110,3 +110,19 @@ def test_api_health_counts_late_rows(spark, sf01, scratch, late_first):
     got = wh.read(streams.API_HEALTH)
     assert got.agg(F.sum("requests")).first()[0] == responses.count()
     assert got.count() == responses.select(F.window("requested_at", "15 minutes")).distinct().count()
+
+
+def test_untypable_value_stops_the_silver_stream_before_writing(spark, scratch):
+    import datetime as dt
+    import json
+
+    # Made-up raw rows; the second carries a humidity that cannot be an integer.
+    ok = json.dumps({"dt": 1704103200, "id": 1, "main": {"humidity": 60}})
+    bad = json.dumps({"dt": 1704103300, "id": 1, "main": {"humidity": 65.5}})
+    rows = [("a", dt.datetime(2024, 1, 1, 10), ok), ("b", dt.datetime(2024, 1, 1, 11), bad)]
+    spark.createDataFrame(rows, RAW.schema).coalesce(1).write.parquet(f"{scratch}/raw_in/part=001")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    stream = spark.readStream.schema(RAW.schema).parquet(f"{scratch}/raw_in/part=*")
+    with pytest.raises(Exception):
+        streams.silver_stream(wh, stream, f"{scratch}/ckpt")
+    assert wh.count(SILVER) == 0
