@@ -20,7 +20,7 @@ from cumulus.operators.quality import ConstraintViolation
 from cumulus.plans import gold
 from cumulus.plans import silver as silver_sql
 from cumulus.plans.loads import LoadResult, insert_if_absent
-from cumulus.plans.silver import load_silver, parsed, raw_before, silver_rows, typed_from_parsed, with_event_time
+from cumulus.plans.silver import load_silver, parsed, raw_before, raw_until, silver_rows, typed_from_parsed, with_event_time
 from cumulus.schemas import DAILY, HISTORY, LATEST, RAW, SILVER, TableSpec
 from cumulus.sources.tables import Warehouse, stage
 
@@ -109,8 +109,7 @@ def load_metrics(spark: SparkSession, outcomes: dict[str, StepOutcome]) -> DataF
 
 def latest_as_of(raw: DataFrame, t: datetime) -> DataFrame:
     """Each city's latest reading as known at ``t``: raw ingested at or before ``t``."""
-    known = raw.where(F.col("ingestion_ts") <= F.lit(t).cast("timestamp_ntz"))
-    return gold.latest_rows(silver_rows(known), as_of=t)
+    return gold.latest_rows(silver_rows(raw_until(raw, t)), as_of=t)
 
 
 def freshness_alerts(latest: DataFrame, threshold_minutes: int = 1440) -> DataFrame:

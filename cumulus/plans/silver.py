@@ -107,7 +107,19 @@ def load_silver(
 
 
 def raw_before(raw: DataFrame, cutoff: datetime) -> DataFrame:
-    return raw.where(F.col("ingestion_ts") < F.lit(cutoff).cast("timestamp_ntz"))
+    """Raw rows ingested before ``cutoff``; prunes date partitions of a stored raw table."""
+    rows = raw.where(F.col("ingestion_ts") < F.lit(cutoff).cast("timestamp_ntz"))
+    if "ingestion_date" in raw.columns:
+        rows = rows.where(F.col("ingestion_date") <= F.lit(cutoff.date()))
+    return rows
+
+
+def raw_until(raw: DataFrame, t: datetime) -> DataFrame:
+    """Raw rows ingested at or before ``t``; prunes date partitions of a stored raw table."""
+    rows = raw.where(F.col("ingestion_ts") <= F.lit(t).cast("timestamp_ntz"))
+    if "ingestion_date" in raw.columns:
+        rows = rows.where(F.col("ingestion_date") <= F.lit(t.date()))
+    return rows
 
 
 def incremental_silver(raw: DataFrame, cutoff: datetime, key=OBSERVATION_KEY) -> DataFrame:
