@@ -1,10 +1,10 @@
 """Idempotent loads into stored tables: insert-if-absent, replace, replace dates.
 
 Each load materialises its candidate rows once as a staged Parquet table in
-the cluster's checkpoint folder (``stage``).  The same pass observes the storage-rule counts
-and the dates the rows touch, so validation costs no extra job; only then is
-anything written, so a failed check or a failed cast writes nothing.  Reads of
-stored keys are limited to the dates the batch touches.
+the cluster's checkpoint folder (``stage``).  The same pass observes the
+storage-rule counts and the dates the rows touch, so validation costs no extra
+job; only then is anything written, so a failed check or a failed cast writes
+nothing.  Reads of stored keys are limited to the dates the batch touches.
 """
 
 from __future__ import annotations
