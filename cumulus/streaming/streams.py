@@ -16,7 +16,7 @@ from cumulus.plans.loads import insert_if_absent, replace_all, replace_dates
 from cumulus.plans.silver import load_silver
 from cumulus.schemas import DAILY, HISTORY, RAW, SILVER, TableSpec
 from cumulus.sources import recorded
-from cumulus.sources.tables import Warehouse, stage
+from cumulus.sources.tables import MAX_PRUNED_DATES, Warehouse, stage
 
 API_RESPONSES_SCHEMA = T.StructType(
     [
@@ -162,9 +162,12 @@ def daily_stream(wh: Warehouse, silver: DataFrame, checkpoint: str, **kw) -> Str
 
     def handle(df: DataFrame, _: int) -> None:
         changed = stage(df, "daily_changed")
-        dates = [r[0] for r in changed.select("observation_date").distinct().collect()]
-        if not dates:
+        # The dates one micro-batch changed: bounded by the calendar; past the
+        # bound the stored rows of every date are read instead.
+        found = changed.select("observation_date").distinct().limit(MAX_PRUNED_DATES + 1).collect()
+        if not found:
             return
+        dates = [r[0] for r in found] if len(found) <= MAX_PRUNED_DATES else None
         kept = anti_join(wh.read(DAILY_STREAM, dates=dates), changed, DAILY_STREAM.key, DAILY_STREAM.null_safe_key)
         replace_dates(wh, DAILY_STREAM, kept.unionByName(changed.select(*DAILY_STREAM.columns)))
 
