@@ -377,6 +377,16 @@ def city_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(dimensions.CITY_DIMENSION)
 
 
+def city_dimension_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = SILVER_CUTOFF) -> DataFrame:
+    """The city table upserted run by run from the rows each of two silver loads adds."""
+    wh = warehouse(spark, "city_dimension_runs")
+    raw = weather_raw(spark, data_dir)
+    for batch in (silver.raw_before(raw, cutoff), raw):
+        added = silver.load_silver(wh, batch, keep_new=True).added
+        dimensions.upsert_city_dimension(wh, added)
+    return wh.read(dimensions.CITY_DIMENSION)
+
+
 # --- API and locations -------------------------------------------------------------
 
 

@@ -62,6 +62,7 @@ CASES = {
     "extended_observation_fields": (jobs.extended_observation_fields, dimensions.EXTENDED_OBSERVATION_FIELDS_SQL),
     "city_name_history": (jobs.city_name_history, dimensions.CITY_NAME_HISTORY_SQL),
     "city_dimension": (jobs.city_dimension, dimensions.CITY_DIMENSION_SQL),
+    "city_dimension_incremental": (jobs.city_dimension_incremental, dimensions.CITY_DIMENSION_SQL),
     "fetch_failures": (jobs.fetch_failures, api.FETCH_FAILURES_SQL),
     "api_error_breakdown": (jobs.api_error_breakdown, api.API_ERROR_BREAKDOWN_SQL),
     "fetch_success_rate": (jobs.fetch_success_rate, api.FETCH_SUCCESS_RATE_SQL),
