@@ -81,3 +81,14 @@ def test_per_city_work_is_split_by_day(spark, sf001):
 def test_small_summary_sides_are_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in plan_text(jobs.temperature_anomalies(spark, sf001))
     assert "BroadcastHashJoin" in plan_text(jobs.coordinate_mismatch(spark, sf001))
+
+
+def test_summary_side_over_the_bound_is_not_broadcast(spark):
+    from cumulus.operators.keys import broadcast_if_small
+
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    assert "ResolvedHint" in broadcast_if_small(small)._jdf.queryExecution().analyzed().toString()
+    over = broadcast_if_small(small, max_rows=5)
+    assert "ResolvedHint" not in over._jdf.queryExecution().analyzed().toString()
+    assert big.join(over, "k").count() == 10
