@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import io
+import re
+import tempfile
 import uuid
 import zipfile
 from pathlib import Path
@@ -19,6 +21,8 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Batches handed to Python are cut by size, so that long texts don't pile up.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
@@ -39,17 +43,12 @@ def ship_code(spark: SparkSession) -> None:
     Functions that run in tasks (Arrow-batched JSON checks, the fetcher) are
     pickled by reference, so executors must be able to import ``cumulus``.
     The package is zipped in memory, written once per content hash to the
-    shared checkpoint folder and added to every task's Python path.  Without
-    a checkpoint folder the package is expected to be installed on the
-    executors.
+    shared checkpoint folder and added to every task's Python path.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    try:
-        root = checkpoint_root(spark)
-    except RuntimeError:
-        return
+    root = checkpoint_root(spark)
     package = Path(__file__).resolve().parent
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -74,7 +73,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Job output that must outlive a task (checkpoints, stored tables of the
-    self-contained jobs) goes there, never to a machine-local folder.
+    self-contained jobs) goes there.  Where it is unset, a session that runs on
+    this machine alone gets a new temporary folder; any other is refused, since
+    its executors could not read each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -84,9 +85,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        configured = tempfile.mkdtemp(prefix="cumulus-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
