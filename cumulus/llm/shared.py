@@ -16,9 +16,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cumulus.llm.words import steps
+from cumulus.llm.words import mix, steps
 
 # Input bytes (as stored) whose names make one bucket, about.
 BYTES_PER_BUCKET = 8 * 1024 * 1024
@@ -60,7 +59,7 @@ def held_by_others(df: DataFrame, entries: Callable[[pa.RecordBatch], Entries],
 
     ``entries`` turns rows of ``df`` into names (uint64), owners (int64) and places
     (int64, not negative).  With ``smaller`` only names held by a smaller owner
-    count.  Returns owner and places, an array of packed parts (``places_of``).
+    count.  Returns owner and its packed places (``places_of``).
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,19 +97,27 @@ def held_by_others(df: DataFrame, entries: Callable[[pa.RecordBatch], Entries],
         least, most = _groups(names, owner)
         hit = (owner > least if smaller else most > least) & (place >= 0)
         owner, place = np.concatenate([settled[0], owner[hit]]), np.concatenate([settled[1], place[hit]])
+        group = (mix(owner.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((place, owner, group))
+        group, owner, place = group[order], owner[order], place[order]
+        start = np.flatnonzero(np.diff(group, prepend=-1))
+        parts = [[_pack(own) for own in np.split(x, start[1:])][: len(start)] for x in (owner, place)]
+        return pa.table({"group": pa.array(group[start], pa.int64()), "owners": pa.array(parts[0], pa.binary()), "places": pa.array(parts[1], pa.binary())})
+
+    def collate(table: pa.Table) -> pa.Table:
+        owner, place = (np.concatenate([np.zeros(0, np.int64), *(_unpack(x) for x in table[c])]) for c in ("owners", "places"))
         order = np.lexsort((place, owner))
         owner, place = owner[order], place[order]
-        start = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(owner) else np.zeros(0, np.int64)
-        parts = [_pack(x) for x in np.split(place, start[1:])] if len(start) else []
-        return pa.table({"owner": pa.array(owner[start], pa.int64()), "part": pa.array(parts, pa.binary())})
+        start = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[: len(owner)])
+        parts = [_pack(own) for own in np.split(place, start[1:])][: len(start)]
+        return pa.table({"owner": pa.array(owner[start], pa.int64()), "places": pa.array(parts, pa.binary())})
 
     sent = df.mapInArrow(send, "bucket long, names binary, owners binary, places binary")
-    found = sent.groupBy("bucket").applyInArrow(answer, "owner long, part binary")
-    return found.groupBy("owner").agg(F.collect_list("part").alias("places"))
+    # Replies travel packed as well, by groups of owners.
+    found = sent.groupBy("bucket").applyInArrow(answer, "group long, owners binary, places binary")
+    return found.groupBy("group").applyInArrow(collate, "owner long, places binary")
 
 
-def places_of(parts: pa.Scalar) -> np.ndarray:
+def places_of(packed: pa.Scalar) -> np.ndarray:
     """Unpack one owner's places, in ascending order."""
-    if not parts.is_valid:
-        return np.zeros(0, np.int64)
-    return np.sort(np.concatenate([np.zeros(0, np.int64), *(_unpack(x) for x in parts.values)]))
+    return _unpack(packed) if packed.is_valid else np.zeros(0, np.int64)

@@ -139,10 +139,10 @@ def remove_repeats(docs: DataFrame, separator: str | None = None) -> DataFrame:
         F.shiftrightunsigned(F.xxhash64("text"), 33).alias("tag"),
         "text",
     )
-    slim = rows.select("owner", "tag", "text")
     buckets = buckets_for(docs)
-    symbols = held_by_others(slim, _symbol_entries, buckets, smaller=False)
-    windows = held_by_others(slim.join(symbols, "owner", "left"), _window_entries, buckets, smaller=True)
+    symbols = held_by_others(rows.select("owner", "tag", "text"), _symbol_entries, buckets, smaller=False)
+    # Both joins take the same rows whole, so that Spark shuffles the texts once.
+    windows = held_by_others(rows.join(symbols, "owner", "left"), _window_entries, buckets, smaller=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in steps(batches):
