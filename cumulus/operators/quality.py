@@ -13,21 +13,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.schemas import TableSpec
+from cumulus.sources.tables import stage
 
-# How many offending keys an error message names.
+# Keys that the message itself lists; the table it names holds all of them.
 KEYS_IN_MESSAGE = 20
 
 
 class ConstraintViolation(Exception):
     """A load would break a storage rule; nothing was written."""
 
-    def __init__(self, table: str, violations: dict[str, int], sample_keys: Sequence = ()):
+    def __init__(self, table: str, violations: dict[str, int], sample_keys: Sequence = (), keys: DataFrame | None = None):
         self.table = table
         self.violations = violations
         self.sample_keys = list(sample_keys)
+        # Every offending key with the rule it breaks, stored in the shared folder.
+        self.keys = keys
         broken = ", ".join(f"{rule}: {n}" for rule, n in violations.items() if n)
-        keys = f"; keys {self.sample_keys}" if self.sample_keys else ""
-        super().__init__(f"load of {table} refused ({broken}){keys}")
+        named = f"; keys {self.sample_keys}" if self.sample_keys else ""
+        if keys is not None:
+            named += f"; all keys in {', '.join(sorted({f.rsplit('/', 1)[0] for f in keys.inputFiles()}))}"
+        super().__init__(f"load of {table} refused ({broken}){named}")
 
 
 def rule_exprs(spec: TableSpec) -> list[Column]:
@@ -53,24 +58,33 @@ def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
 
 
+def offending_keys(df: DataFrame, spec: TableSpec, check_key: bool = True) -> DataFrame:
+    """Each key that breaks a rule, nulls in it included, with the rule's name."""
+    broken = [(f"null_{c}", F.col(c).isNull()) for c in spec.required]
+    broken += [(f"too_long_{c}", F.length(c) > n) for c, n in spec.max_length.items()]
+    rules = F.filter(F.array(*[F.when(test, rule) for rule, test in broken]), lambda r: r.isNotNull()) if broken else F.array().cast("array<string>")
+    found = df.select(*spec.key, F.explode(rules).alias("rule"))
+    if check_key:
+        found = found.unionByName(duplicate_keys(df, spec.key).select(*spec.key, F.lit("duplicate_key").alias("rule")))
+    return found.distinct()
+
+
+def refuse(df: DataFrame, spec: TableSpec, counts: dict[str, int], check_key: bool = True) -> None:
+    """Raise ``ConstraintViolation`` for ``df``, with all its offending keys in a stored table."""
+    keys = stage(offending_keys(df, spec, check_key), f"{spec.name}_refused")
+    sample = [tuple(r)[:-1] for r in keys.limit(KEYS_IN_MESSAGE).collect()]
+    raise ConstraintViolation(spec.name, counts, sample, keys)
+
+
 def validate(df: DataFrame, spec: TableSpec, check_key: bool = True, rows_checked: bool = False) -> None:
     """Raise ``ConstraintViolation`` if the rows would break a rule of ``spec``.
 
     ``check_key`` may be turned off when the rows come from a top-1-per-key
-    step, which already guarantees one row per key.
+    step, which already guarantees one row per key.  ``rows_checked`` says that the
+    rules for single rows are known to hold.
     """
-    counts = row_rule_counts(df, spec)
-    sample = []
+    counts = {} if rows_checked else row_rule_counts(df, spec)
     if check_key:
-        dups = duplicate_keys(df, spec.key)
-        sample = [tuple(r)[:-1] for r in dups.limit(KEYS_IN_MESSAGE).collect()]
-        counts["duplicate_key"] = dups.count() if sample else 0
+        counts["duplicate_key"] = duplicate_keys(df, spec.key).count()
     if any(counts.values()):
-        if not sample:
-            nulls = [c for c in spec.required if counts.get(f"null_{c}")]
-            if nulls:
-                cond = F.lit(False)
-                for c in nulls:
-                    cond = cond | F.col(c).isNull()
-                sample = [tuple(r) for r in df.where(cond).select(*spec.key).limit(KEYS_IN_MESSAGE).collect()]
-        raise ConstraintViolation(spec.name, counts, sample)
+        refuse(df, spec, counts, check_key)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from cumulus.functions import jsontext
 from cumulus.functions.jsontext import json_kind
 from cumulus.functions.payload import parse_payload
+from cumulus.functions.times import wall_time
 from cumulus.operators.keys import anti_join, join_on_key, semi_join
 from cumulus.plans import gold
 from cumulus.plans import silver as silver_sql
@@ -236,7 +237,7 @@ def duplicate_payload_fetches(raw: DataFrame) -> DataFrame:
 
 def late_corrections_ignored(typed: DataFrame, cutoff: datetime) -> DataFrame:
     """Keys stored by the first load whose later copies were ignored by the second."""
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = wall_time(cutoff)
     stored = deduplicate(typed.where(F.col("ingestion_ts") < cut))
     newest = deduplicate(typed)
     late_keys = typed.where(F.col("ingestion_ts") >= cut).select(*OBSERVATION_KEY)
@@ -273,7 +274,7 @@ def silver_rebuild_vs_incremental_diff(typed: DataFrame, cutoff: datetime) -> Da
     Only keys of the first load can differ: the second load adds the
     rebuild's own rows for every other key.
     """
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = wall_time(cutoff)
     first = deduplicate(typed.where(F.col("ingestion_ts") < cut)).select(
         *OBSERVATION_KEY, F.col("ingestion_id").alias("incremental_ingestion_id"), F.col("temperature_celsius").alias("_it")
     )
@@ -291,7 +292,7 @@ def silver_rebuild_vs_incremental_diff(typed: DataFrame, cutoff: datetime) -> Da
 
 def two_run_daily_tables(typed: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """Daily tables after two runs around ``cutoff``: (frozen append mode, refresh mode)."""
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = wall_time(cutoff)
     s1 = deduplicate(typed.where(F.col("ingestion_ts") < cut)).select(*SILVER_COLUMNS)
     added = anti_join(deduplicate(typed).select(*SILVER_COLUMNS), s1, OBSERVATION_KEY, NULL_SAFE)
     s2 = s1.unionByName(added)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cumulus.functions import payload as pl
+from cumulus.functions.times import instant, wall_time
 from cumulus.operators.quality import ConstraintViolation
 from cumulus.plans import gold
 from cumulus.plans import silver as silver_sql
@@ -156,12 +157,12 @@ def load_silver_since_mark(wh: Warehouse, raw: DataFrame, before: datetime | Non
     mark = wh.read(WATERMARKS).agg(F.max("high_water_mark")).first()[0]
     rows = raw
     if mark is not None:
-        rows = rows.where(F.col("ingestion_ts") > F.lit(mark))
+        rows = rows.where(F.col("ingestion_ts") > wall_time(mark))
         if RAW.partition_by in raw.columns:
             # A stored raw table is partitioned by ingestion date: skip older dates.
             rows = rows.where(F.col(RAW.partition_by) >= F.lit(mark.date()))
     if before is not None:
-        rows = rows.where(F.col("ingestion_ts") < F.lit(before).cast("timestamp_ntz"))
+        rows = rows.where(F.col("ingestion_ts") < wall_time(before))
     result = load_silver(wh, rows)
     if result.high_water_mark is not None:
         commit = wh.spark.createDataFrame(
@@ -199,7 +200,7 @@ def load_silver_with_quarantine(wh: Warehouse, raw: DataFrame, now: datetime | N
         for n, (path, t) in pl.SILVER_FIELDS.items()
     ]
     flagged = stage(rows.withColumn("_bad", F.array_compact(F.array(*checks))), "flagged")
-    loaded_at = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
+    loaded_at = instant(now) if now is not None else F.current_timestamp()
     bad = flagged.where(F.size("_bad") > 0).select(
         "ingestion_id", F.explode("_bad").alias("_v"), loaded_at.alias("quarantined_at")
     ).select("ingestion_id", "_v.field", "_v.value_text", "quarantined_at")

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cumulus.functions.times import instant
 from cumulus.operators.ranking import newest_per_group
 from cumulus.plans.loads import LoadResult, insert_if_absent, observed, replace_all, replace_dates
 from cumulus.plans.silver import SILVER_CTES, TWO_LOAD_CTES
@@ -79,7 +80,7 @@ def latest_rows(silver: DataFrame, as_of: datetime | None = None) -> DataFrame:
     Newest means the latest observation time, ties to the latest ingestion.
     One load time serves every row.
     """
-    loaded = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
+    loaded = instant(as_of) if as_of is not None else F.current_timestamp()
     newest = newest_per_group(
         silver.where(F.col("city_id").isNotNull()),
         keys=["city_id"],

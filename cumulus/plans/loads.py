@@ -15,8 +15,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cumulus.operators.keys import anti_join
-from cumulus.operators.quality import ConstraintViolation, rule_exprs, validate
+from cumulus.operators.keys import anti_join, semi_join
+from cumulus.operators.quality import KEYS_IN_MESSAGE, ConstraintViolation, duplicate_keys, refuse, rule_exprs, validate
 from cumulus.schemas import TableSpec
 from cumulus.sources.tables import MAX_PRUNED_DATES, Warehouse, stage
 
@@ -50,7 +50,8 @@ def materialise(spec: TableSpec, df: DataFrame, label: str) -> Materialised:
         # Bounded by the calendar span of the batch, not by its size.
         exprs.append(F.slice(F.collect_set(spec.partition_by), 1, MAX_PRUNED_DATES + 1).alias("_dates"))
     rows = stage(df.observe(obs, *exprs), label)
-    m = observed(obs)
+    # Without metrics nothing is known about the rows, so the stored ones are checked.
+    m = observed(obs) or rows.agg(*exprs).first().asDict()
     dates = m.pop("_dates", None)
     if dates is not None and len(dates) > MAX_PRUNED_DATES:
         dates = None
@@ -60,7 +61,20 @@ def materialise(spec: TableSpec, df: DataFrame, label: str) -> Materialised:
 
 def _raise_if_broken(spec: TableSpec, m: Materialised) -> None:
     if any(m.rule_counts.values()):
-        raise ConstraintViolation(spec.name, m.rule_counts)
+        duplicates = duplicate_keys(m.rows, spec.key).count()
+        refuse(m.rows, spec, m.rule_counts | {"duplicate_key": duplicates})
+
+
+def _key_fixes_date(spec: TableSpec) -> bool:
+    """Whether rows with equal keys always fall into one date partition."""
+    if spec.partition_by is None or spec.partition_by in spec.key:
+        return True
+    return spec.partition_expr is not None and any(f"({c})" in spec.partition_expr for c in spec.key)
+
+
+def append_new(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> int:
+    """Append rows whose keys must all be new; a stored or repeated key refuses the whole batch."""
+    return insert_if_absent(wh, spec, rows, refuse_stored=True).written
 
 
 def observed(obs: Observation) -> dict:
@@ -99,6 +113,7 @@ def insert_if_absent(
     key_unique: bool = False,
     check_new_only: bool = False,
     keep_new: bool = False,
+    refuse_stored: bool = False,
 ) -> InsertOutcome:
     """Append rows whose key is not stored yet; stored rows never change.
 
@@ -107,11 +122,16 @@ def insert_if_absent(
     ``check_new_only`` the rules apply to the rows that would be added rather
     than to all candidates, as when a repeated key among stored days is
     harmless because the anti join drops it anyway.  ``keep_new`` also
-    materialises and returns the added rows.
+    materialises and returns the added rows.  ``refuse_stored`` refuses the
+    batch if any of its keys is stored.
     """
     wh.create_if_absent(spec)
     m = materialise(spec, wh.with_partition(spec, candidates), f"{spec.name}_candidates")
-    stored = wh.read(spec, dates=m.dates)
+    stored = wh.read(spec, dates=m.dates if _key_fixes_date(spec) else None)
+    if refuse_stored:
+        held = stage(semi_join(m.rows.select(*spec.key), stored, spec.key, spec.null_safe_key).distinct(), f"{spec.name}_stored_keys")
+        if n := held.count():
+            raise ConstraintViolation(spec.name, {"stored_key": n}, [tuple(r) for r in held.limit(KEYS_IN_MESSAGE).collect()], held)
     new = anti_join(m.rows, stored, spec.key, spec.null_safe_key)
     if check_new_only or keep_new:
         new = stage(new, f"{spec.name}_new")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cumulus.functions import payload as pl
+from cumulus.functions.times import wall_time
 from cumulus.operators.keys import anti_join
 from cumulus.operators.ranking import keep_first
 from cumulus.plans.loads import LoadResult, insert_if_absent, observed
@@ -108,7 +109,7 @@ def load_silver(
 
 def raw_before(raw: DataFrame, cutoff: datetime) -> DataFrame:
     """Raw rows ingested before ``cutoff``; prunes date partitions of a stored raw table."""
-    rows = raw.where(F.col("ingestion_ts") < F.lit(cutoff).cast("timestamp_ntz"))
+    rows = raw.where(F.col("ingestion_ts") < wall_time(cutoff))
     if "ingestion_date" in raw.columns:
         rows = rows.where(F.col("ingestion_date") <= F.lit(cutoff.date()))
     return rows
@@ -116,7 +117,7 @@ def raw_before(raw: DataFrame, cutoff: datetime) -> DataFrame:
 
 def raw_until(raw: DataFrame, t: datetime) -> DataFrame:
     """Raw rows ingested at or before ``t``; prunes date partitions of a stored raw table."""
-    rows = raw.where(F.col("ingestion_ts") <= F.lit(t).cast("timestamp_ntz"))
+    rows = raw.where(F.col("ingestion_ts") <= wall_time(t))
     if "ingestion_date" in raw.columns:
         rows = rows.where(F.col("ingestion_date") <= F.lit(t.date()))
     return rows

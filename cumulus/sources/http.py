@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cumulus.plans.loads import insert_if_absent
+from cumulus.plans.loads import append_new
 from cumulus.schemas import RAW
 from cumulus.sources.tables import Warehouse, stage
 
@@ -138,4 +138,4 @@ def fetch_into_raw(
     """
     fetched = fetch_current_weather(locations, url, transport, partitions, key_source)
     batch = stage(envelope(fetched), "fetched")
-    return insert_if_absent(wh, RAW, batch).written
+    return append_new(wh, RAW, batch)

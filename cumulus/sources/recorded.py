@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cumulus.functions.jsontext import json_kind
-from cumulus.plans.loads import insert_if_absent
+from cumulus.plans.loads import append_new, insert_if_absent
 from cumulus.schemas import RAW, TableSpec
 from cumulus.sources.tables import Warehouse, stage
 
@@ -136,6 +136,6 @@ def ingest(wh: Warehouse, responses: DataFrame) -> int:
     # next run appends the logged rows that raw is still missing.
     insert_if_absent(wh, INGEST_LOG, stamped.select(*INGEST_LOG.columns), key_unique=False)
     pending = wh.read(INGEST_LOG).join(wh.read(RAW).select("ingestion_id"), "ingestion_id", "left_anti")
-    written = insert_if_absent(wh, RAW, pending.select(*RAW.columns), key_unique=False).written
+    written = append_new(wh, RAW, pending.select(*RAW.columns))
     insert_if_absent(wh, QUARANTINE, fetch_failures(responses))
     return written

@@ -1,6 +1,9 @@
 """Stored Parquet tables in a warehouse folder.
 
 A table is a folder of Parquet files, optionally partitioned by a date column.
+A table that is replaced whole keeps each version in a folder of its own; the
+newest one that Spark has marked complete is the table, so that a stopped write
+changes nothing.  Older versions stay until the owner of the warehouse removes them.
 Silver and raw carry a helper date column for partitioning that readers drop, so
 the stored schemas stay those of ``cumulus.schemas``.  Reads name the schema
 explicitly (no inference) and may restrict the partitions they read.
@@ -22,6 +25,7 @@ from cumulus.session import fresh_folder
 MAX_PRUNED_DATES = 5000
 # Target rows per written file within a date partition.
 ROWS_PER_FILE = 2_000_000
+VERSION = "version-"
 
 
 class Warehouse:
@@ -41,6 +45,21 @@ class Warehouse:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jpath)
 
+    def _versions(self, spec: TableSpec | str, complete: bool = False) -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path(spec))
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        found = [s.getPath().getName() for s in fs.listStatus(root)]
+        done = lambda name: fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path(spec)}/{name}/_SUCCESS"))
+        return sorted(name for name in found if name.startswith(VERSION) and (not complete or done(name)))
+
+    def current(self, spec: TableSpec | str) -> str:
+        """The folder that holds the table's rows now."""
+        versions = self._versions(spec, complete=True)
+        return f"{self.path(spec)}/{versions[-1]}" if versions else self.path(spec)
+
     @staticmethod
     def stored_schema(spec: TableSpec) -> T.StructType:
         if spec.partition_by and spec.partition_by not in spec.columns:
@@ -63,7 +82,7 @@ class Warehouse:
         if not self.exists(spec):
             df = self.spark.createDataFrame([], self.stored_schema(spec))
         else:
-            df = self.spark.read.schema(self.stored_schema(spec)).parquet(self.path(spec))
+            df = self.spark.read.schema(self.stored_schema(spec)).parquet(self.current(spec))
         if dates is not None and spec.partition_by:
             df = df.where(F.col(spec.partition_by).isin(list(dates)))
         cols = spec.columns
@@ -95,17 +114,19 @@ class Warehouse:
         return out.write.mode(mode).partitionBy(spec.partition_by)
 
     def append(self, spec: TableSpec, df: DataFrame, rows: int | None = None, dates: int | None = None) -> None:
-        self._writer(spec, df, "append", rows, dates).parquet(self.path(spec))
+        self._writer(spec, df, "append", rows, dates).parquet(self.current(spec))
 
     def overwrite(self, spec: TableSpec, df: DataFrame, rows: int | None = None, dates: int | None = None) -> None:
-        self._writer(spec, df, "overwrite", rows, dates).parquet(self.path(spec))
+        """Replace the table by ``df`` in one step, the completion of a new version."""
+        last = max((int(name.removeprefix(VERSION)) for name in self._versions(spec)), default=0)
+        self._writer(spec, df, "error", rows, dates).parquet(f"{self.path(spec)}/{VERSION}{last + 1:08d}")
 
     def replace_partitions(self, spec: TableSpec, df: DataFrame, rows: int | None = None, dates: int | None = None) -> None:
         """Replace only the date partitions that ``df`` has rows for."""
         (
             self._writer(spec, df, "overwrite", rows, dates)
             .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path(spec))
+            .parquet(self.current(spec))
         )
 
     def count(self, spec: TableSpec) -> int:

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from cumulus.functions import payload as pl
 from cumulus.functions.jsontext import json_kind
+from cumulus.functions.times import instant
 from cumulus.jobs import LATEST_AS_OF, SILVER_CUTOFF, read_input, warehouse, weather_raw
 from cumulus.operators.keys import anti_join
 from cumulus.operators.quality import duplicate_keys, row_rule_counts
 from cumulus.operators.ranking import newest_per_group
-from cumulus.plans.loads import insert_if_absent
+from cumulus.plans.loads import append_new
 from cumulus.plans import gold, silver
 from cumulus.schemas import INSTANT_KEY, RAW, SILVER
 from cumulus.sources import envelopes, recorded
@@ -52,7 +53,7 @@ def ingestion_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after appending every weather_raw row to an empty one, validated first."""
     wh = warehouse(spark, "raw_append")
-    insert_if_absent(wh, RAW, weather_raw(spark, data_dir))
+    append_new(wh, RAW, weather_raw(spark, data_dir))
     return wh.read(RAW)
 
 
@@ -251,10 +252,8 @@ def json_array_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_serialize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields silver reads, serialised back to JSON text with nulls kept."""
-    return _parsed(spark, data_dir).select(
-        "ingestion_id", F.to_json(F.col(pl.PARSED), {"ignoreNullFields": "false"}).alias("json")
-    )
+    """Each raw payload as a JSON document written anew, all members and their types kept; null if it is not JSON."""
+    return weather_raw(spark, data_dir).select("ingestion_id", F.to_json(F.try_parse_json("payload")).alias("json"))
 
 
 def json_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,20 +312,20 @@ def iso_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_timestamp(spark: SparkSession, data_dir: str, as_of: datetime | None = LATEST_AS_OF) -> DataFrame:
     """One load time for every row of a snapshot: ``as_of``, or now when None."""
-    loaded = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
+    loaded = instant(as_of) if as_of is not None else F.current_timestamp()
     return _silver(spark, data_dir).select("city_id", TS, loaded.alias("gold_loaded_ts"))
 
 
 def elapsed_seconds(spark: SparkSession, data_dir: str, as_of: datetime = LATEST_AS_OF) -> DataFrame:
     """Seconds from each observation to ``as_of``, rounded half to even."""
-    loaded = F.lit(as_of).cast("timestamp")
+    loaded = instant(as_of)
     seconds = F.bround((F.unix_micros(loaded) - F.unix_micros(F.col(TS))) / F.lit(1_000_000.0), 0).cast("long")
     return _silver(spark, data_dir).select("city_id", TS, seconds.alias("elapsed_seconds"))
 
 
 def freshness_minutes(spark: SparkSession, data_dir: str, as_of: datetime = LATEST_AS_OF) -> DataFrame:
     """Age of each observation at ``as_of`` in whole minutes, rounded twice."""
-    loaded = F.lit(as_of).cast("timestamp")
+    loaded = instant(as_of)
     return _silver(spark, data_dir).select("city_id", TS, gold.freshness_minutes(loaded, F.col(TS)).alias("freshness_minutes"))
 
 
