@@ -88,6 +88,11 @@ def signatures(names: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
 # Of the 256 signature bits, pairs at the threshold differ in 32 on average, with a
 # standard deviation of 8; pairs that differ in more than this are not compared.
 MOST_BITS_APART = 72
+# Buckets of up to so many sets are compared pair by pair, larger ones in blocks
+# within a task, which returns links only.
+SMALL_BUCKET = 16
+BLOCK_SETS = 1024
+ASKING_AT_ONCE = 128
 
 
 def sketches(docs: DataFrame) -> DataFrame:
@@ -151,6 +156,35 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
+def _links_in(table: pa.Table) -> pa.Table:
+    """Links of the asking sets with the other sets of one block, found by counting shared shingles."""
+    asks = table["asks"].to_numpy(zero_copy_only=False)
+    node, component = table["node"].to_numpy(), table["component"].to_numpy()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+    size = np.array([len(x) for x in sets])
+    asking, held = np.flatnonzero(asks), np.flatnonzero(~asks)
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i in range(0, len(asking), ASKING_AT_ONCE) if len(held) else ():
+        own = asking[i : i + ASKING_AT_ONCE]
+        names, column = np.unique(np.concatenate([sets[k] for k in own]), return_inverse=True)
+        has = np.zeros((len(own), len(names)), np.float32)
+        has[np.repeat(np.arange(len(own)), size[own]), column] = 1
+        shared = np.empty((len(held), len(own)))
+        for j, k in enumerate(held):
+            at = np.minimum(np.searchsorted(names, sets[k]), len(names) - 1)
+            shared[j] = has[:, at[names[at] == sets[k]]].sum(1)
+        union = size[held][:, None] + size[own][None, :] - shared
+        y, x = np.nonzero((100 * shared >= SIMILAR * union) & (component[held][:, None] != component[own][None, :]))
+        a.append(node[own[x]])
+        b.append(node[held[y]])
+    found = np.stack([np.concatenate(a), np.concatenate(b)], 1)
+    # One link for each set and component is enough to connect them.
+    group = dict(zip(node.tolist(), component.tolist(), strict=True))
+    keys = np.array([[x, group[y]] for x, y in found.tolist()], np.int64).reshape(-1, 2)
+    found = found[np.unique(keys, axis=0, return_index=True)[1]]
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, tag, n_shingles, component_id and kept.
 
@@ -169,7 +203,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def buckets(of: DataFrame) -> DataFrame:
         """(band, node, centre) of buckets with several nodes; the centre is the first."""
         members = of.select(F.explode("bands").alias("band"), "node")
-        several = members.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
+        several = members.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last"), F.count("*").alias("size")).where("centre < last")
         return members.join(several.drop("last"), "band")
 
     near = buckets(nodes).select("node").distinct()
@@ -199,8 +233,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & alike
     # Two outsiders meet once, an outsider and a member of the main component always.
     apart &= (F.col("y.component") == F.col("y.main")) | (F.col("x.node") < F.col("y.node"))
-    rest = outside.alias("x").join(placed.alias("y"), apart).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    label = components(links.union(_similar(rest, sets)))
+    small = F.col("size") <= SMALL_BUCKET
+    rest = outside.where(small).alias("x").join(placed.where(small).alias("y"), apart).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
+    held = placed.where(~small).select("band", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"), F.lit(False).alias("asks"), "node", "component")
+    asking = outside.where(~small).select("band", F.explode(F.sequence(F.lit(0), blocks - 1)), F.lit(True), "node", "component")
+    asked = asking.select("band").distinct()
+    large = held.join(asked, "band", "left_semi").union(asking).join(sets.dropDuplicates(["node"]), "node")
+    found = large.groupBy("band", "block").applyInArrow(_links_in, "a long, b long")
+    label = components(links.union(_similar(rest, sets)).union(found))
 
     joined = nodes.select("key0", "key1", "id", "node").join(label, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = joined.groupBy("component").agg(F.min("id").alias("component_id"))

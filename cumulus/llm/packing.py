@@ -29,6 +29,9 @@ from cumulus.sources.tables import stage
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 ROUNDS = 400
+# Shares of the program's solution that rounding tries.  Where most lengths occur
+# once or twice, a part of it leaves more freedom to the best fit.
+ROUNDED = (1.0, 0.5, 0.0)
 # Distinct words whose ids a Python worker remembers between batches.
 REMEMBERED = 1_000_000
 
@@ -151,13 +154,11 @@ def solve(lengths: np.ndarray, demand: np.ndarray, capacity: int = SEQUENCE_TOKE
     """Patterns that pack ``demand`` pieces of each of the ascending ``lengths``, exactly.
 
     Multiplicative weights raise the price of lengths that the patterns chosen so
-    far cover least.  The averaged solution is rounded down and the rest packed
-    by best fit.
+    far cover least.  Shares of the averaged solution are rounded down and the rest
+    packed by best fit; the share that needs the fewest sequences is kept.
     """
-    out = Patterns([], [])
     if not len(lengths):
-        return out
-    left = demand.astype(np.int64).copy()
+        return Patterns([], [])
     bound = max(1.0, float(lengths @ demand) / capacity)
     covered = np.zeros(len(lengths))
     chosen: dict[bytes, int] = {}
@@ -168,16 +169,22 @@ def solve(lengths: np.ndarray, demand: np.ndarray, capacity: int = SEQUENCE_TOKE
         pattern = best_pattern(lengths, prices, capacity)
         chosen[pattern.tobytes()] = chosen.get(pattern.tobytes(), 0) + 1
         covered += pattern * bound / rounds
-    for key, n in sorted(chosen.items(), key=lambda kv: (-kv[1], kv[0])):
-        pattern = np.frombuffer(key, np.int64)
-        used = pattern > 0
-        uses = min(int(n * bound / rounds), int((left[used] // pattern[used]).min()))
-        if uses > 0 and pattern @ lengths > 0.98 * capacity:
-            left -= uses * pattern
-            out.counts.append(pattern)
-            out.uses.append(uses)
-    _best_fit(lengths, left, capacity, out)
-    return out
+    ranked = sorted(chosen.items(), key=lambda kv: (-kv[1], kv[0]))
+    best = None
+    for share in ROUNDED:
+        left, found = demand.astype(np.int64).copy(), Patterns([], [])
+        for key, n in ranked:
+            pattern = np.frombuffer(key, np.int64)
+            used = pattern > 0
+            uses = min(int(share * n * bound / rounds), int((left[used] // pattern[used]).min()))
+            if uses > 0 and pattern @ lengths > 0.98 * capacity:
+                left -= uses * pattern
+                found.counts.append(pattern)
+                found.uses.append(uses)
+        _best_fit(lengths, left, capacity, found)
+        if best is None or sum(found.uses) < sum(best.uses):
+            best = found
+    return best
 
 
 def _best_fit(lengths: np.ndarray, left: np.ndarray, capacity: int, out: Patterns) -> None:
