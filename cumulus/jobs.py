@@ -378,12 +378,12 @@ def city_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_dimension_incremental(spark: SparkSession, data_dir: str, cutoff: datetime = SILVER_CUTOFF) -> DataFrame:
-    """The city table upserted run by run from the rows each of two silver loads adds."""
+    """The city table upserted run by run from the days that each of two silver loads adds to."""
     wh = warehouse(spark, "city_dimension_runs")
     raw = weather_raw(spark, data_dir)
     for batch in (silver.raw_before(raw, cutoff), raw):
-        added = silver.load_silver(wh, batch, keep_new=True).added
-        dimensions.upsert_city_dimension(wh, added)
+        dates = silver.load_silver(wh, batch).dates_written
+        dimensions.upsert_city_dimension(wh, wh.read(SILVER, dates=dates))
     return wh.read(dimensions.CITY_DIMENSION)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from cumulus.operators.sequence import with_prev
 from cumulus.plans import silver as silver_sql
-from cumulus.plans.loads import replace_all
+from cumulus.plans.loads import replace_all, replace_dates
 from cumulus.plans.silver import deduplicate, typed_observations
 from cumulus.schemas import TableSpec
 from cumulus.sources.tables import Warehouse
@@ -131,44 +131,34 @@ CITY_DIMENSION = TableSpec(
 _ATTRS = ["city_name", "country_code", "city_longitude", "city_latitude"]
 
 
-def city_dimension(silver: DataFrame) -> DataFrame:
-    """One row per city: attributes of its newest observation, first/last seen, count."""
-    newest = F.max_by(F.struct(*_ATTRS), F.struct(TS, "ingestion_ts", "ingestion_id"))
-    agg = (
-        silver.where(F.col("city_id").isNotNull())
-        .groupBy("city_id")
-        .agg(
-            newest.alias("_a"),
-            F.min(TS).alias("first_seen"),
-            F.max(TS).alias("last_seen"),
-            F.count(F.lit(1)).alias("observations"),
-        )
-    )
-    return agg.select("city_id", *[F.col("_a")[c].alias(c) for c in _ATTRS], "first_seen", "last_seen", "observations")
+CITY_DAYS = TableSpec(
+    name="city_days",
+    schema=T.StructType([T.StructField("observation_date", T.DateType(), False), *CITY_DIMENSION.schema.fields]),
+    key=("observation_date", "city_id"),
+    required=("observation_date", "city_id"),
+    partition_by="observation_date",
+)
 
 
-def upsert_city_dimension(wh: Warehouse, new_silver_rows: DataFrame) -> int:
-    """Merge the cities of newly added silver rows into the stored city table.
+def upsert_city_dimension(wh: Warehouse, silver: DataFrame) -> int:
+    """Bring the stored city table in line with the days that ``silver`` covers.
 
-    A city's attributes come from whichever side saw it last; first/last seen
-    widen and counts add up.  Silver keys are unique, so a new row never shares
-    an instant with a stored one of the same city.
+    The table is summed from one stored row per city and day.  ``silver`` holds
+    all rows of each day that changed; they replace what was stored for that day,
+    so repeating a run changes nothing.
     """
-    wh.create_if_absent(CITY_DIMENSION)
-    stored = wh.read(CITY_DIMENSION).alias("s")
-    batch = city_dimension(new_silver_rows).alias("b")
-    merged = stored.join(batch, "city_id", "full_outer")
-    b_wins = F.col("s.last_seen").isNull() | (F.col("b.last_seen") > F.col("s.last_seen"))
-    rows = merged.select(
-        "city_id",
-        *[F.when(b_wins, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in _ATTRS],
-        F.least("s.first_seen", "b.first_seen").alias("first_seen"),
-        F.greatest("s.last_seen", "b.last_seen").alias("last_seen"),
-        (F.coalesce(F.col("s.observations"), F.lit(0)) + F.coalesce(F.col("b.observations"), F.lit(0))).alias(
-            "observations"
-        ),
+    newest = F.max_by(F.struct(*_ATTRS), F.struct(TS, "ingestion_ts", "ingestion_id"))
+    per_day = silver.where("city_id is not null").groupBy(F.to_date(TS).alias("observation_date"), "city_id").agg(
+        newest.alias("_a"), F.min(TS).alias("first_seen"), F.max(TS).alias("last_seen"), F.count(F.lit(1)).alias("observations")
+    )
+    replace_dates(wh, CITY_DAYS, per_day.select("observation_date", "city_id", "_a.*", "first_seen", "last_seen", "observations"))
+    totals = wh.read(CITY_DAYS).groupBy("city_id").agg(
+        F.max_by(F.struct(*_ATTRS), "last_seen").alias("_a"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("observations").alias("observations"),
     )
-    return replace_all(wh, CITY_DIMENSION, rows, key_unique=True)
+    return replace_all(wh, CITY_DIMENSION, totals.select("city_id", "_a.*", "first_seen", "last_seen", "observations"), key_unique=True)
 
 
 # Reference SQL (DuckDB) for the city views, over silver after one load.

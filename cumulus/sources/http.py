@@ -8,7 +8,8 @@ in-process fake and no network.
 
 Each request carries ``lat``, ``lon``, ``appid``, ``units=metric`` and
 ``lang=en`` with a 30 second timeout.  A missing key fails before any
-request; an HTTP error, a timeout or a body that is not JSON fails the fetch.
+request; after an HTTP error, a timeout or a body that is not JSON the request is
+repeated once, and then the location is set aside with the reason.
 The key is read on the executor and never appears in rows or error messages.
 """
 
@@ -25,11 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cumulus.plans.loads import append_new
-from cumulus.schemas import RAW
+from cumulus.plans.loads import append_new, insert_if_absent
+from cumulus.schemas import RAW, TableSpec
 from cumulus.sources.tables import Warehouse, stage
 
 TIMEOUT_SECONDS = 30
+# A request that fails is repeated once.
+ATTEMPTS = 2
 KEY_VARIABLE = "WEATHER_API_KEY"
 
 
@@ -70,9 +73,18 @@ FETCHED_SCHEMA = T.StructType(
         T.StructField("location_id", T.LongType()),
         T.StructField("payload", T.StringType()),
         T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("reason", T.StringType()),
     ]
 )
 
+# Locations that gave no answer, with the reason, by fetch.
+FAILED = TableSpec(
+    name="failed_fetches",
+    schema=T.StructType([f for f in FETCHED_SCHEMA.fields if f.name != "payload"]),
+    key=("location_id", "fetched_at"),
+    required=("location_id", "fetched_at", "reason"),
+)
+
 
 def _fetcher(
     url: str, transport: Transport, key_source: Callable[[], str]
@@ -85,23 +97,30 @@ def _fetcher(
             out = []
             for loc, lat, lon in zip(pdf["location_id"], pdf["lat"], pdf["lon"]):
                 params = {"lat": lat, "lon": lon, "appid": key, "units": "metric", "lang": "en"}
-                try:
-                    answer = transport(url, params, TIMEOUT_SECONDS)
-                except Exception as err:
-                    raise FetchError(f"location {loc}: request failed ({type(err).__name__})") from None
-                if answer.status != 200:
-                    raise FetchError(f"location {loc}: HTTP status {answer.status}")
-                try:
-                    document = json.loads(answer.body)
-                except (TypeError, ValueError):
-                    raise FetchError(f"location {loc}: answer is not JSON") from None
-                stamp = datetime.now(timezone.utc).replace(tzinfo=None)
-                out.append((int(loc), json.dumps(document, ensure_ascii=True), stamp))
-            yield pd.DataFrame(out, columns=["location_id", "payload", "fetched_at"])
+                for _ in range(ATTEMPTS):
+                    payload, reason = _ask(url, transport, params)
+                    if reason is None:
+                        break
+                out.append((int(loc), payload, datetime.now(timezone.utc).replace(tzinfo=None), reason))
+            yield pd.DataFrame(out, columns=FETCHED_SCHEMA.names)
 
     return fetch
 
 
+def _ask(url: str, transport: Transport, params: dict) -> tuple[str | None, str | None]:
+    """The answer as JSON text, or why there is none."""
+    try:
+        answer = transport(url, params, TIMEOUT_SECONDS)
+    except Exception as err:
+        return None, f"request failed ({type(err).__name__})"
+    if answer.status != 200:
+        return None, f"HTTP status {answer.status}"
+    try:
+        return json.dumps(json.loads(answer.body), ensure_ascii=True), None
+    except (TypeError, ValueError):
+        return None, "answer is not JSON"
+
+
 def fetch_current_weather(
     locations: DataFrame,
     url: str,
@@ -109,7 +128,8 @@ def fetch_current_weather(
     partitions: int = 8,
     key_source: Callable[[], str] = key_from_environment,
 ) -> DataFrame:
-    """One row per active location: the answer re-serialised as JSON text and the fetch time.
+    """One row per active location: the answer re-serialised as JSON text, or the reason
+    why there is none, and the fetch time.
 
     ``url`` is the current-weather endpoint; ``key_source`` runs on the
     executor and returns the API key.
@@ -133,9 +153,13 @@ def fetch_into_raw(
 ) -> int:
     """Fetch every active location and append the answers to raw.
 
-    The fetched, stamped batch is materialised once, so validation and the
-    write do not repeat the requests; any failure appends nothing.
+    The fetched batch is materialised once, so validation and the write do not
+    repeat the requests.  Locations without an answer are kept in ``FAILED`` and do
+    not hold up the others; if no location answers at all, the fetch fails.
     """
-    fetched = fetch_current_weather(locations, url, transport, partitions, key_source)
-    batch = stage(envelope(fetched), "fetched")
-    return append_new(wh, RAW, batch)
+    fetched = stage(fetch_current_weather(locations, url, transport, partitions, key_source), "fetched")
+    failed, answered = fetched.where("reason is not null"), fetched.where("reason is null")
+    insert_if_absent(wh, FAILED, failed)
+    if (first := failed.first()) and answered.isEmpty():
+        raise FetchError(f"no location answered; location {first.location_id}: {first.reason}")
+    return append_new(wh, RAW, envelope(answered))

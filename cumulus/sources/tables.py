@@ -132,6 +132,19 @@ class Warehouse:
     def count(self, spec: TableSpec) -> int:
         return self.read(spec).count()
 
+    def publish(self, spec: TableSpec) -> None:
+        """Let queries use the table by name, as a view in the session's catalog.
+
+        The view sees rows appended later.  Publish again after a load that
+        replaces the table, and after the first load of one that was empty.
+        """
+        typed = [(f"`{f.name}`", f.dataType.simpleString()) for f in spec.schema.fields]
+        if self.read(spec).isEmpty():
+            query = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in typed)} WHERE false"
+        else:
+            query = f"SELECT {', '.join(f'CAST({name} AS {kind}) AS {name}' for name, kind in typed)} FROM parquet.`{self.current(spec)}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {spec.name} AS {query}")
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Give an input with fewer partitions than cores one partition per core.

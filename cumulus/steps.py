@@ -26,6 +26,7 @@ from cumulus.plans.loads import append_new
 from cumulus.plans import gold, silver
 from cumulus.schemas import INSTANT_KEY, RAW, SILVER
 from cumulus.sources import envelopes, recorded
+from cumulus.sources.tables import stage
 
 TS = "source_observation_ts"
 
@@ -198,9 +199,19 @@ def rank_by_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver rows numbered per city, newest observation first, then newest ingestion."""
-    w = Window.partitionBy("city_id").orderBy(F.col(TS).desc(), F.col("ingestion_ts").desc())
-    return _silver(spark, data_dir).withColumn("rn", F.row_number().over(w))
+    """Silver rows numbered per city, newest observation first, then newest ingestion.
+
+    Rows are numbered within each city's day, and the rows of its later days are
+    added, so that no task sorts a whole city.
+    """
+    rows = stage(_silver(spark, data_dir).withColumn("_day", gold.observation_date()), "silver")
+    days = rows.groupBy("city_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
+    later = Window.partitionBy("city_id").orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(F.col("city_id").alias("_city"), F.col("_day").alias("_date"), F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_later"))
+    in_day = Window.partitionBy("city_id", "_day").orderBy(F.col(TS).desc(), F.col("ingestion_ts").desc())
+    ranked = rows.withColumn("rn", F.row_number().over(in_day))
+    ranked = ranked.join(days, F.col("city_id").eqNullSafe(F.col("_city")) & (F.col("_day") == F.col("_date")))
+    return ranked.select(*silver.SILVER_COLUMNS, (F.col("rn") + F.col("_later")).alias("rn"))
 
 
 def dedup_keep_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,18 @@ def test_same_observation_twice_gives_two_raw_rows_one_silver_row(spark, scratch
     assert wh.count(SILVER) == 1
 
 
+def test_a_failing_location_does_not_hold_up_the_others(spark, scratch):
+    echo = make_echo_transport()
+
+    def partly(url, params, timeout):
+        return http.Answer(404, None) if params["lat"] == "-3.0" else echo(url, params, timeout)
+
+    wh = Warehouse(spark, scratch)
+    assert http.fetch_into_raw(wh, locations(spark), URL, partly, 2, lambda: FAKE_KEY) == 1
+    assert json.loads(wh.read(RAW).first().payload)["coord"]["lat"] == "10.5"
+    assert [(r.location_id, r.reason) for r in wh.read(http.FAILED).collect()] == [(2, "HTTP status 404")]
+
+
 def test_missing_key_fails_before_any_request(spark, scratch):
     calls = []
 

@@ -19,13 +19,18 @@ CUTOFF = jobs.SILVER_CUTOFF
 def test_city_table_upserted_run_by_run_equals_one_build(spark, sf01, scratch):
     raw = jobs.weather_raw(spark, sf01)
     wh = Warehouse(spark, scratch)
-    first = silver.load_silver(wh, silver.raw_before(raw, CUTOFF), keep_new=True)
-    dimensions.upsert_city_dimension(wh, first.added)
-    second = silver.load_silver(wh, raw, keep_new=True)
-    dimensions.upsert_city_dimension(wh, second.added)
-    got = sorted(tuple(r) for r in wh.read(dimensions.CITY_DIMENSION).collect())
-    want = sorted(tuple(r) for r in dimensions.city_dimension(wh.read(SILVER)).collect())
-    assert got == want
+    whole = Warehouse(spark, f"{scratch}/whole")
+    first = silver.load_silver(wh, silver.raw_before(raw, CUTOFF))
+    dimensions.upsert_city_dimension(wh, wh.read(SILVER, dates=first.dates_written))
+    second = silver.load_silver(wh, raw)
+    changed = wh.read(SILVER, dates=second.dates_written)
+    dimensions.upsert_city_dimension(wh, changed)
+    dimensions.upsert_city_dimension(whole, wh.read(SILVER))
+    want = sorted(tuple(r) for r in whole.read(dimensions.CITY_DIMENSION).collect())
+    assert sum(r[-1] for r in want) == wh.read(SILVER).where("city_id is not null").count()
+    assert sorted(tuple(r) for r in wh.read(dimensions.CITY_DIMENSION).collect()) == want
+    dimensions.upsert_city_dimension(wh, changed)
+    assert sorted(tuple(r) for r in wh.read(dimensions.CITY_DIMENSION).collect()) == want
 
 
 def test_watermark_run_resumes_after_a_stop_before_the_mark(spark, sf01, scratch):
