@@ -31,6 +31,11 @@ SHINGLE = 5
 SIMILAR = 75
 BANDS = 24
 ROWS = 3
+# Text bytes sketched at a time, and bytes of shingle names in one bucket; both
+# bound a task's memory.  Names are stored as they are, so a byte of them weighs more
+# than one of compressed text.
+STEP_BYTES = 2 * 1024 * 1024
+BUCKET_BYTES = 4 * 1024 * 1024
 # Stands for a missing id, after all others.
 NO_ID = 2**63 - 1
 _HASHES = BANDS * ROWS // 2
@@ -99,7 +104,7 @@ def sketches(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (id, tag, text): id, tag, n_shingles, and of non-empty sets a 128-bit key, bands and bits."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in steps(batches):
+        for part in steps(batches, size=STEP_BYTES):
             names, first = shingle_sets(part.column("text"))
             size = np.diff(first)
             full = np.flatnonzero(size)
@@ -123,7 +128,7 @@ def _full_sets(rows: DataFrame) -> DataFrame:
     """node and shingles (packed, sorted) for rows of node and text."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in steps(batches):
+        for part in steps(batches, size=STEP_BYTES):
             names, first = shingle_sets(part.column("text"))
             packed = [names[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([part.column("node"), pa.array(packed, pa.binary())], ["node", "shingles"])
@@ -209,7 +214,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     near = buckets(nodes).select("node").distinct()
     texts = nodes.join(near, "node").select("node", "id", "tag").join(rows, ["id", "tag"])
     sets = stage(_full_sets(texts), "sets")
-    common = held_by_others(sets, _set_entries, buckets_for(sets), smaller=False, text="shingles")
+    common = held_by_others(sets, _set_entries, buckets_for(sets, BUCKET_BYTES), smaller=False, text="shingles")
     held = F.arrow_udf(lambda parts: pa.array([len(np.unique(places_of(x))) for x in parts], pa.int64()), "long")("places")
     common = common.select(F.col("owner").alias("node"), held.alias("held"))
     able = nodes.join(common, "node").where(F.col("held") * 100 >= F.col("n_shingles") * SIMILAR)

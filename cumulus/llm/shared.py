@@ -25,10 +25,10 @@ BYTES_PER_BUCKET = 8 * 1024 * 1024
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]  # names, owners, places
 
 
-def buckets_for(df: DataFrame) -> int:
+def buckets_for(df: DataFrame, each: int = BYTES_PER_BUCKET) -> int:
     """Buckets for the names of ``df``, from the planner's estimate of its size."""
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return min(1 << 20, max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BYTES_PER_BUCKET))
+    return min(1 << 20, max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // each))
 
 
 def _groups(names: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

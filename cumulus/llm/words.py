@@ -122,8 +122,8 @@ def words_of(texts: pa.Array, lower: bool = False, apart: np.ndarray | None = No
     return Words(data, start, end, np.repeat(np.arange(rows), np.diff(first)), first, _names(LOWER[data] if lower else data, start, end))
 
 
-def steps(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of at most STEP_BYTES of text, one row at least."""
+def steps(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of at most ``size`` bytes of text, one row at least."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
@@ -132,7 +132,7 @@ def steps(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.
         i = 0
         while i < batch.num_rows:
             before = ends[i - 1] if i else 0
-            j = max(i + 1, int(np.searchsorted(ends, before + STEP_BYTES, "right")))
+            j = max(i + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(i, j - i)
             i = j
 
