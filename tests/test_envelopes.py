@@ -126,6 +126,29 @@ def test_rerun_stores_nothing_twice(spark, sf01, scratch):
     assert wh.count(RAW) == first
 
 
+def test_a_stopped_run_is_made_good_and_every_broken_rule_is_logged(spark, scratch, monkeypatch):
+    # Made-up envelopes: batch 2 reuses a stored id and has no valid time.
+    rows = [(1, "a", "2025-03-30T12:00:00Z", "{}"), (1, "b", "2025-03-30T12:00:00Z", "{}"), (2, "a", "soon", "{}")]
+    env = spark.createDataFrame(rows, "batch_id long, ingestion_id string, ingestion_ts string, payload_json string")
+    wh = Warehouse(spark, scratch)
+    insert = envelopes.insert_if_absent
+
+    def stops_at_raw(wh, spec, rows):
+        if spec is RAW:
+            raise RuntimeError("stopped")
+        return insert(wh, spec, rows)
+
+    with monkeypatch.context() as stopping:
+        stopping.setattr(envelopes, "insert_if_absent", stops_at_raw)
+        with pytest.raises(RuntimeError, match="stopped"):
+            envelopes.store_batches(wh, env)
+    assert wh.count(RAW) == 0
+    envelopes.store_batches(wh, env)
+    assert sorted(r.ingestion_id for r in wh.read(RAW).collect()) == ["a", "b"]
+    log = {r.batch_id: (r.stored, r.rules) for r in wh.read(envelopes.BATCH_LOG).collect()}
+    assert log == {1: (True, []), 2: (False, ["id_already_stored", "ts_invalid"])}
+
+
 def test_chained_refusals(spark):
     # Made-up envelopes: batch 2 repeats an id of stored batch 1 and is refused,
     # so batch 3, which shares an id only with refused batch 2, is stored.
