@@ -36,7 +36,9 @@ def _attempt(table: str, step) -> StepOutcome:
     try:
         return StepOutcome(step())
     except (ConstraintViolation, PySparkException) as err:
-        return StepOutcome(LoadResult(table), error=str(err).splitlines()[0])
+        # A refused load still tells what it read and dropped.
+        result = getattr(err, "result", None) or LoadResult(table)
+        return StepOutcome(result, error=str(err).splitlines()[0])
 
 
 def run_chain(

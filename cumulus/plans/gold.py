@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cumulus.functions.times import instant
+from cumulus.operators.quality import ConstraintViolation
 from cumulus.operators.ranking import newest_per_group
 from cumulus.plans.loads import LoadResult, insert_if_absent, observed, replace_all, replace_dates
 from cumulus.plans.silver import SILVER_CTES, TWO_LOAD_CTES
@@ -129,7 +130,11 @@ def load_daily(wh: Warehouse, silver: DataFrame) -> LoadResult:
     src, obs = _observed_input(
         silver, "daily_input", "dropped_no_temperature", F.col("temperature_celsius").isNull()
     )
-    out = insert_if_absent(wh, DAILY, daily_stats(src), check_new_only=True)
+    try:
+        out = insert_if_absent(wh, DAILY, daily_stats(src), check_new_only=True)
+    except ConstraintViolation as refused:
+        refused.result = _result(DAILY.name, obs, 0)
+        raise
     return _result(DAILY.name, obs, out.written)
 
 

@@ -67,6 +67,15 @@ def test_failed_refresh_leaves_daily_unchanged(spark, scratch):
     assert sorted(tuple(r) for r in wh.read(DAILY).collect()) == before
 
 
+def test_refused_daily_load_reports_what_it_read(spark, scratch):
+    # Made-up payloads: a city renamed within a day, and a reading without a temperature.
+    docs = [{"name": "Alpha", "main": {"temp": 1.0}}, {"name": "Alpha New", "main": {"temp": 2.0}}, {"name": "Alpha"}]
+    rows = [(str(i), dt.datetime(2024, 1, 1, 10), json.dumps({"dt": 1704103200 + i, "id": 1, **doc})) for i, doc in enumerate(docs)]
+    outcome = chain.run_chain(Warehouse(spark, scratch), spark.createDataFrame(rows, RAW.schema), jobs.LATEST_AS_OF)["daily"]
+    assert outcome.error
+    assert (outcome.result.read, outcome.result.dropped, outcome.result.written) == (3, {"dropped_no_temperature": 1}, 0)
+
+
 def test_incremental_chain_reads_only_touched_dates_and_matches_full_runs(spark, sf01, scratch):
     raw = jobs.weather_raw(spark, sf01)
     tables = {}
