@@ -13,6 +13,8 @@ pair of blocks is compared, as matrix products.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +29,8 @@ MOST_CELLS = 4096
 # Nodes of fewer vectors, or of a smaller radius, are not divided further.
 LEAF_VECTORS, LEAF_RADIUS = 256, 0.05
 SLACK = 1e-7
+# Nodes of fewer vectors are compared together.
+SMALL_NODE = 32
 _ROWS = 1024
 
 
@@ -73,42 +77,59 @@ def grow(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.array(nodes)
 
 
-def traverse(x: np.ndarray, tree: np.ndarray, y: np.ndarray, other: np.ndarray, similar: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of rows of ``x`` and ``y`` (in tree order) with a cosine of at least ``similar``."""
-    far = np.sqrt(2 - 2 * similar) + SLACK
-    found, queue = [], [(0, 0)]
-
-    def below(nodes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Centres, radii and node numbers (-1: a single vector) of a node's children or vectors.
-
-        A negative ``k`` is the single vector -1 - k.
-        """
-        if k < 0:
-            return np.array([-1 - k]), np.zeros(1), np.full(1, -1)
-        a, b, first, last = nodes[k, :4].astype(np.int64)
-        if last > first:
-            part = nodes[first:last]
-            alone = part[:, 1] - part[:, 0] == 1
-            return part[:, 0].astype(np.int64), part[:, 4], np.where(alone, -1, np.arange(first, last))
-        return np.arange(a, b), np.zeros(b - a), np.full(b - a, -1)
+def _spans(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    size = end - start
+    return np.repeat(end - np.cumsum(size), size) + np.arange(size.sum())
 
-    while queue:
-        a, b = queue.pop()
-        (at, reach, node), (to, extent, partner) = below(tree, a), below(other, b)
-        target = y[to].T
-        for i in range(0, len(at), _ROWS):
-            cosine = x[at[i : i + _ROWS]] @ target
-            most = far + reach[i : i + _ROWS, None] + extent[None, :]
-            p, q = np.nonzero(cosine >= np.minimum(similar, 1 - most * most / 2))
-            close = cosine[p, q]
-            p += i
-            ends = (node[p] < 0) & (partner[q] < 0)
-            hit = ends & (close >= similar)
-            found.append((at[p[hit]], to[q[hit]]))
-            for u, v in zip(p[~ends].tolist(), q[~ends].tolist(), strict=True):
-                queue.append((int(node[u]) if node[u] >= 0 else -1 - int(at[u]), int(partner[v]) if partner[v] >= 0 else -1 - int(to[v])))
-    return found
 
+def _below(tree: np.ndarray, nodes: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Centres, radii and node numbers (-1: a single vector) of the children or vectors of ``nodes``, and of ``vectors``."""
+    a, b, first, last = tree[nodes, :4].astype(np.int64).T
+    leaf = last <= first
+    child = _spans(first[~leaf], last[~leaf])
+    alone = tree[child, 1] - tree[child, 0] == 1
+    vectors = np.concatenate([_spans(a[leaf], b[leaf]), vectors])
+    return (
+        np.concatenate([tree[child, 0].astype(np.int64), vectors]),
+        np.concatenate([tree[child, 4], np.zeros(len(vectors))]),
+        np.concatenate([np.where(alone, -1, child), np.full(len(vectors), -1)]),
+    )
+
+
+def traverse(x: np.ndarray, tree: np.ndarray, y: np.ndarray, other: np.ndarray, similar: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of rows of ``x`` and ``y`` (in tree order) with a cosine of at least ``similar``, in portions.
+
+    Every step takes nodes of one tree with all nodes of the other that are near
+    enough, so that their children are compared as one matrix product.
+    """
+    far = np.sqrt(2 - 2 * similar) + SLACK
+    root, none = np.zeros(1, np.int64), np.zeros(0, np.int64)
+    queue = [(root, none, root, none)]  # nodes and single vectors of either tree
+    while queue:
+        nodes, vectors, partners, others = queue.pop()
+        centres, radii, numbers = _below(tree, nodes, vectors)
+        to, extent, partner = _below(other, partners, others)
+        target, single = y[to].T, partner < 0
+        for i in range(0, len(centres), _ROWS):
+            at, reach, node = (v[i : i + _ROWS] for v in (centres, radii, numbers))
+            cosine = x[at] @ target
+            most = far + reach[:, None] + extent[None, :]
+            near = cosine >= np.minimum(similar, 1 - most * most / 2)
+            p, q = np.nonzero((cosine >= similar) & (node < 0)[:, None] & single)
+            if len(p):
+                yield at[p], to[q]
+            # Single vectors are done with each other and go on together, as do small nodes.
+            size = np.where(node < 0, 0, tree[node, 1] - tree[node, 0])
+            with_nodes = near & ~single
+            alone = np.flatnonzero((size == 0) & with_nodes.any(1))
+            if len(alone):
+                queue.append((none, at[alone], partner[with_nodes[alone].any(0)], none))
+            small = np.flatnonzero((size > 0) & (size < SMALL_NODE))
+            for own in [small, *np.flatnonzero(size >= SMALL_NODE)[:, None]]:
+                met = near[own].any(0)
+                if met.any():
+                    queue.append((node[own], none, partner[met & ~single], to[met & single]))
 
 
 def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
@@ -134,16 +155,17 @@ def _compare(table: pa.Table) -> pa.Table:
         blocks.append((ids, np.frombuffer(r["copies"], np.int64), np.frombuffer(r["vectors"]).reshape(len(ids), -1), np.frombuffer(r["tree"]).reshape(-1, 5)))
     one, two = blocks[0], blocks[-1]
     same = len(blocks) == 1
-    hits = traverse(one[2], one[3], two[2], two[3], SIMILAR)
-    p, q = (np.concatenate([np.zeros(0, np.int64), *(h[k] for h in hits)]) for k in range(2))
-    if same:
-        p, q = p[p != q], q[p != q]
     ids = one[0] if same else np.concatenate([one[0], two[0]])
     shift = 0 if same else len(one[0])
-    links = np.bincount(p, two[1][q], minlength=len(ids))
-    if not same:
-        links += np.bincount(q + shift, one[1][p], minlength=len(ids))
-    root = _forest(p, q + shift, len(ids))
+    links, every = np.zeros(len(ids)), np.arange(len(ids))
+    root = every
+    for p, q in traverse(one[2], one[3], two[2], two[3], SIMILAR):
+        if same:
+            p, q = p[p != q], q[p != q]
+        links += np.bincount(p, two[1][q], minlength=len(ids))
+        if not same:
+            links += np.bincount(q + shift, one[1][p], minlength=len(ids))
+        root = _forest(np.concatenate([p, every]), np.concatenate([q + shift, root]), len(ids))
     seen = np.flatnonzero(links)
     return pa.table({"vec_id": ids[seen], "links": links[seen].astype(np.int64), "root": ids[root[seen]]})
 
