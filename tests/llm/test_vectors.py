@@ -40,3 +40,18 @@ def test_nearest_match_a_full_sort(vectors):
         scores = x @ x[q]
         scores[q] = -np.inf
         assert np.allclose([s for _, _, s in sorted(own)], np.sort(scores)[::-1][:20])
+
+
+@pytest.mark.parametrize("spread", [0.05, 0.3, 5.0])
+def test_tree_traversal_finds_every_similar_pair_once(spread):
+    draw = np.random.default_rng(4)
+    made_up = draw.normal(size=(8, 16))[draw.integers(0, 8, 1500)] + spread * draw.normal(size=(1500, 16))
+    made_up /= np.linalg.norm(made_up, axis=1, keepdims=True)
+    sides = []
+    for part in (made_up[:400], made_up[400:]):
+        order, tree = cover_tree.grow(part)
+        sides += [part[order], tree.astype(float)]
+    found = np.zeros((400, 1100), int)
+    for a, b in cover_tree.traverse(*sides, 0.9):
+        np.add.at(found, (a, b), 1)
+    assert (found == (sides[0] @ sides[2].T >= 0.9)).all()
