@@ -142,3 +142,15 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     found = {r.path: (r.licence, r.licensed_by) for r in licences.scan(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert found == {"a/LICENSE": ("MIT", None), "a/b/c/x.txt": ("MIT", "a"), "a/d/COPYING": ("Apache-2.0", None), "a/d/y.txt": ("Apache-2.0", "a/d"),
                      "a/d/z.txt": ("CC-BY-NC-4.0", None), "e/f.txt": (None, None), None: (None, None)}
+
+
+def test_licence_texts_and_headers_are_named(spark):
+    whole = dict(licences.licence_texts())
+    gpl2 = "This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version.\n *\n * This program is distributed in the hope that it will be useful,\n * but WITHOUT ANY WARRANTY; without even the implied warranty of\n * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\n * GNU General Public License for more details."
+    rows = [(name, "Copyright 2001 Some One\n\n" + text) for name, text in whole.items()]
+    rows += [(name, f"// SPDX-License-Identifier: {name}\nint x;") for name in ("MIT", "Apache-2.0", "GPL-2.0-only", "LGPL-2.1-or-later")]
+    rows += [("GPL-2.0", f"/* A tool.\n *\n * {gpl2}\n */\n" + "int some_code(void);\n" * 50), (None, "SPDX-License-Identifier: Other-1.0"), (None, "You need a licence to drive in the town.")]
+    table = spark.createDataFrame([(str(k), text) for k, (_, text) in enumerate(rows)], "path string, text string")
+    found = {int(r.path): r.own_licence for r in licences.scan(table).collect()}
+    expected = [name and name.removesuffix("-only").removesuffix("-or-later") for name, _ in rows]
+    assert [found[k] for k in range(len(rows))] == expected
