@@ -1,15 +1,16 @@
 """Main text of web pages by two passes of block rules.
 
-A page is cut into blocks at its block-level tags.  The first pass decides a
-block by where it stands (menus, footers, adverts and the like by element, class or
-id; the article element), or else by link density, length and the density of stop
-words.  Short blocks that say too little stay open; in the second pass they take
-the label of the nearest decided blocks.
+A page is cut into blocks at its block-level tags.  The first pass drops blocks in
+menus, footers, adverts and the like (by element, class or id)
+and decides the others by link density, length and the density of stop
+words.  Blocks that say too little stay open; in the second pass they go with the
+article element they are in, or else take the label of the nearest decided blocks.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -27,7 +28,10 @@ STOP_WORDS = frozenset(
 HIDDEN = frozenset("script style noscript template svg math title textarea select option button iframe object canvas".split())
 BOILERPLATE = frozenset("nav aside footer form menu dialog".split())
 ARTICLE = frozenset(["article", "main"])
-CONTAINERS = frozenset("div section header ul ol dl table span figure details a".split()) | BOILERPLATE | ARTICLE | HIDDEN
+CONTAINERS = frozenset("div section header ul ol dl table span figure details a p li dt dd tr td th blockquote pre h1 h2 h3 h4 h5 h6".split()) | BOILERPLATE | ARTICLE | HIDDEN
+# Elements that end an open one of these kinds, up to the list or table they are in.
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
+LISTS = frozenset("ul ol dl table menu".split())
 # Elements that go on inside a block.
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr ins del img".split())
 # Parts of class and id names that mark what is not the article.
@@ -38,42 +42,78 @@ HINTS = frozenset(
 )
 
 LINKED, LONG, SHORT, STOPS = 0.5, 25, 10, 0.15
+# Teasers are at least so many times shorter than the main text.
+TEASER = 4
 
 GOOD, BAD, OPEN = 1, 0, -1
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+@dataclass(eq=False)
+class Element:
+    """An open or closed element that says something about the text in it."""
+
+    tag: str
+    hidden: bool = False
+    linked: bool = False
+    marks: tuple[Element, ...] = ()  # boilerplate marks that hold for the text, this element's included
+    article: Element | None = None  # the innermost article or main element
+
+
+@dataclass
+class Block:
+    text: str
+    linked: int
+    at: Element
+    label: int = OPEN
+
+
 class Blocks(HTMLParser):
-    """Collects (text, linked characters, label or OPEN by position) of a page's blocks."""
+    """Collects a page's blocks, each with the element it stands in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int]] = []
+        self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = 0
-        # Open containers: (tag, hidden, boilerplate, in an article)
-        self.stack: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+        self.stack = [Element("")]
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, _, boilerplate, article = self.stack[-1]
-            self.blocks.append((text, self.linked, BAD if boilerplate else GOOD if article else OPEN))
+            at = self.stack[-1]
+            self.blocks.append(Block(text, self.linked, at))
         self.parts, self.linked = [], 0
 
+    def close_implied(self, tag: str) -> None:
+        """Paragraphs and items end where the next one begins, without an end tag."""
+        if self.stack[-1].tag == "p" and tag not in INLINE:
+            self.stack.pop()
+        if tag in ENDS:
+            for k in range(len(self.stack) - 1, 0, -1):
+                if self.stack[k].tag in ENDS[tag]:
+                    del self.stack[k:]
+                if k >= len(self.stack) or self.stack[k].tag in LISTS:
+                    break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+        self.close_implied(tag)
         if tag not in CONTAINERS:
             return
-        _, hidden, boilerplate, article = self.stack[-1]
+        around = self.stack[-1]
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         # An article's class may well say "comments-open"; only whole names count there.
         hinted = bool(names) and not HINTS.isdisjoint(names.split() if tag in ARTICLE else re.split(r"[^a-z]+", names))
         if hinted and tag in INLINE:
             self.end_block()
-        boilerplate |= tag in BOILERPLATE or hinted or (tag == "header" and not article)
-        self.stack.append((tag, hidden or tag in HIDDEN, boilerplate, article or tag in ARTICLE))
+        new = Element(tag, around.hidden or tag in HIDDEN, around.linked or tag == "a", around.marks, around.article)
+        if tag in ARTICLE:
+            new.article = new
+        if tag in BOILERPLATE or hinted or (tag == "header" and around.article is None):
+            new.marks = (*new.marks, new)
+        self.stack.append(new)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -81,21 +121,21 @@ class Blocks(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        closes = next((k for k in range(len(self.stack) - 1, 0, -1) if self.stack[k][0] == tag), 0) if tag in CONTAINERS else 0
-        if tag not in INLINE or (closes and self.stack[closes][2] != self.stack[closes - 1][2]):
+        closes = next((k for k in range(len(self.stack) - 1, 0, -1) if self.stack[k].tag == tag), 0) if tag in CONTAINERS else 0
+        if tag not in INLINE or (closes and self.stack[closes].marks != self.stack[closes - 1].marks):
             self.end_block()
         if closes:
             del self.stack[closes:]
 
     def handle_data(self, data: str) -> None:
-        if not self.stack[-1][1]:
+        if not self.stack[-1].hidden:
             self.parts.append(data)
-            if any(s[0] == "a" for s in self.stack):
+            if self.stack[-1].linked:
                 self.linked += len(data)
 
 
-def decide(text: str, linked: int) -> int:
-    """First pass for a block whose position says nothing."""
+def decide(text: str, linked: int, in_article: bool = False) -> int:
+    """First pass for a block that no mark settles."""
     if linked > LINKED * len(text):
         return BAD
     words = _WORD.findall(text.lower())
@@ -104,7 +144,23 @@ def decide(text: str, linked: int) -> int:
     stops = sum(w in STOP_WORDS for w in words) / len(words)
     if stops >= STOPS:
         return GOOD
-    return BAD if len(words) >= LONG else OPEN
+    # An article may hold tables or be in a language without stop words here.
+    return BAD if len(words) >= LONG and not in_article else OPEN
+
+
+def _settle(blocks: list[Block]) -> None:
+    """Second pass: undecided blocks take the label of the nearest decided ones."""
+    before, last = [], BAD
+    for block in blocks:
+        last = last if block.label == OPEN else block.label
+        before.append(last)
+    after = BAD
+    for block, b in zip(reversed(blocks), reversed(before), strict=True):
+        # Between unlike neighbours a short block, often a heading, goes with the text after it.
+        if block.label == OPEN:
+            block.label = after
+        else:
+            after = block.label
 
 
 def main_text(html: str | None) -> str:
@@ -115,21 +171,21 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    placed = any(label == GOOD for _, _, label in page.blocks)
-    # With an article element, what stands outside it is not the article.
-    labels = [(BAD if placed else decide(text, linked)) if label == OPEN else label for text, linked, label in page.blocks]
-    before, last = [], BAD
-    for label in labels:
-        last = last if label == OPEN else label
-        before.append(last)
-    after, last = [], BAD
-    for label in reversed(labels):
-        last = last if label == OPEN else label
-        after.append(last)
-    after.reverse()
-    # Between unlike neighbours a short block, often a heading, goes with the text after it.
-    final = [label if label != OPEN else b if b == a else a for label, b, a in zip(labels, before, after, strict=True)]
-    return " ".join(text for (text, _, _), label in zip(page.blocks, final, strict=True) if label == GOOD)
+    groups: dict[Element | None, list[Block]] = {}  # by article element, None for what is outside
+    for block in page.blocks:
+        marked = bool(block.at.marks)
+        block.label = BAD if marked else decide(block.text, block.linked, block.at.article is not None)
+        if not marked:
+            groups.setdefault(block.at.article, []).append(block)
+    size = {at: sum(len(b.text) for b in own if b.label != BAD) for at, own in groups.items()}
+    for at, own in groups.items():
+        if at is not None:
+            # A short article under a linked headline, next to a far longer text, only announces another page.
+            teaser = at.tag == "article" and own[0].linked > LINKED * len(own[0].text) and TEASER * size[at] < max(size.values())
+            for block in own:
+                block.label = BAD if teaser else GOOD if block.label == OPEN else block.label
+    _settle([b for b in page.blocks if b.at.article is None])
+    return " ".join(b.text for b in page.blocks if b.label == GOOD)
 
 
 def extract(pages: DataFrame) -> DataFrame:

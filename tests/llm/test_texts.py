@@ -136,6 +136,17 @@ def test_main_text_leaves_out_what_is_around_the_article():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+def test_article_elements_do_not_settle_what_is_the_main_text():
+    body = "The people of the town came to the market and it was the day for which they had been waiting. " * 5
+    teaser = "<article><h2><a href=/x>Another story of the day</a></h2><p>It is about the town and what was said to the people in it.</p></article>"
+    text = body.strip()
+    assert html_text.main_text(f"<div><h1>Market day</h1><p>{body}</p></div>{teaser}{teaser}") == f"Market day {text}"
+    links = "<ul><li><a href=/a>First other story</a><li><a href=/b>Second other story</a></ul>"
+    page = f"<article><h1>Market day</h1><p>{body}</p>{links}<p class=advert>Buy the best of it in the town<p>{body}</p></article>"
+    assert html_text.main_text(page) == f"Market day {text} {text}"
+    assert html_text.main_text(f"<article><p>{'Ludzie przyszli rano ' * 20}</p></article>") == ("Ludzie przyszli rano " * 20).strip()
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.txt", "text"), ("a/d/COPYING", "Licensed under the Apache License, Version 2.0."),
             ("a/d/y.txt", None), ("a/d/z.txt", "Some words.\nLicensed under CC BY-NC 4.0."), ("e/f.txt", "a licence to drive"), (None, "")]
