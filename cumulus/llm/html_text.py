@@ -1,8 +1,8 @@
 """Main text of web pages by two passes of block rules.
 
 A page is cut into blocks at its block-level tags.  The first pass drops blocks in
-menus, footers, adverts and the like (by element, class or id)
-and decides the others by link density, length and the density of stop
+menus, footers, adverts and the like (by element, class or id, unless that holds most
+of the page) and decides the others by link density, length and the density of stop
 words.  Blocks that say too little stay open; in the second pass they go with the
 article element they are in, or else take the label of the nearest decided blocks.
 """
@@ -41,6 +41,9 @@ HINTS = frozenset(
     social sponsor sponsored subscribe widget""".split()
 )
 
+# Names of comment sections, whose entries are often article elements and may outweigh the article.
+COMMENTS = frozenset("comment comments comment-list commentlist comments-area disqus_thread replies".split())
+
 LINKED, LONG, SHORT, STOPS = 0.5, 25, 10, 0.15
 # Teasers are at least so many times shorter than the main text.
 TEASER = 4
@@ -58,6 +61,9 @@ class Element:
     linked: bool = False
     marks: tuple[Element, ...] = ()  # boilerplate marks that hold for the text, this element's included
     article: Element | None = None  # the innermost article or main element
+    inside: tuple[Element, ...] = ()  # marked elements around the text, whether or not they hold
+    firm: bool = False  # a mark that neither an article nor the size of the text lifts
+    size: int = 0
 
 
 @dataclass
@@ -83,6 +89,8 @@ class Blocks(HTMLParser):
         if text:
             at = self.stack[-1]
             self.blocks.append(Block(text, self.linked, at))
+            for element in at.inside:
+                element.size += len(text)
         self.parts, self.linked = [], 0
 
     def close_implied(self, tag: str) -> None:
@@ -108,11 +116,14 @@ class Blocks(HTMLParser):
         hinted = bool(names) and not HINTS.isdisjoint(names.split() if tag in ARTICLE else re.split(r"[^a-z]+", names))
         if hinted and tag in INLINE:
             self.end_block()
-        new = Element(tag, around.hidden or tag in HIDDEN, around.linked or tag == "a", around.marks, around.article)
+        new = Element(tag, around.hidden or tag in HIDDEN, around.linked or tag == "a", around.marks, around.article, around.inside)
         if tag in ARTICLE:
+            if around.article is None:  # what wraps the article says nothing about it
+                new.marks = tuple(m for m in new.marks if m.firm)
             new.article = new
         if tag in BOILERPLATE or hinted or (tag == "header" and around.article is None):
-            new.marks = (*new.marks, new)
+            new.firm = not COMMENTS.isdisjoint(names.split())
+            new.marks, new.inside = (*new.marks, new), (*new.inside, new)
         self.stack.append(new)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -171,9 +182,11 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
+    most = sum(len(b.text) for b in page.blocks) / 2
     groups: dict[Element | None, list[Block]] = {}  # by article element, None for what is outside
     for block in page.blocks:
-        marked = bool(block.at.marks)
+        # A name does not make boilerplate of what is most of the page.
+        marked = any(m.firm or m.size <= most for m in block.at.marks)
         block.label = BAD if marked else decide(block.text, block.linked, block.at.article is not None)
         if not marked:
             groups.setdefault(block.at.article, []).append(block)

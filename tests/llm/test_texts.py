@@ -147,6 +147,17 @@ def test_article_elements_do_not_settle_what_is_the_main_text():
     assert html_text.main_text(f"<article><p>{'Ludzie przyszli rano ' * 20}</p></article>") == ("Ludzie przyszli rano " * 20).strip()
 
 
+@pytest.mark.parametrize("wrapper", ["div class='elementor-widget-container'", "div class='content has-sidebar'", "div class='no-sidebar'", "form action=/"])
+def test_names_of_wrappers_do_not_hide_the_article(wrapper):
+    body = "The people of the town came to the market and it was the day for which they had been waiting."
+    comments = f"<div id=comments><article class=comment-body>{body * 9}</article></div>"
+    end = wrapper.split()[0]
+    for tag in ("article", "div"):
+        aside = f"<div class=sidebar>{body}</div>"
+        assert html_text.main_text(f"<{wrapper}><{tag}><p>{body}</p><p>{body}</p></{tag}>{aside}</{end}>") == f"{body} {body}"
+    assert html_text.main_text(f"<{wrapper}><article><p>{body}</p></article></{end}>{comments}") == body
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.txt", "text"), ("a/d/COPYING", "Licensed under the Apache License, Version 2.0."),
             ("a/d/y.txt", None), ("a/d/z.txt", "Some words.\nLicensed under CC BY-NC 4.0."), ("e/f.txt", "a licence to drive"), (None, "")]
