@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cumulus.llm import cover_tree, curves
 
@@ -42,6 +43,27 @@ def test_nearest_match_a_full_sort(vectors):
         assert np.allclose([s for _, _, s in sorted(own)], np.sort(scores)[::-1][:20])
 
 
+def test_copies_of_one_vector_are_searched_once(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    x = draw.integers(-3, 4, (900, 8)).astype(float)  # made-up whole numbers, so that many scores tie
+    x[100:400] = x[0]
+    x[np.abs(x).sum(1) == 0] = 1
+    monkeypatch.setattr(curves, "BLOCK_VECTORS", 16)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    once = curves._distinct(table.withColumn("key", F.xxhash64("embedding")), "vec_id % 20 = 0").collect()
+    assert len(once) == len(np.unique(x, axis=0)) and max(len(r.copies) for r in once) == curves.FOUND
+    found = {}
+    for r in curves.nearest(table, "vec_id % 20 = 0").collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.vec_id))
+    expected = {q: sorted((i for i in range(900) if i != q), key=lambda i: (-(x[i] @ x[q]), i))[:20] for q in range(0, 900, 20)}
+    assert {q: [i for _, i in sorted(own)] for q, own in found.items()} == expected
+
+
+def test_ranges_of_one_key_share_its_vectors():
+    dealt = curves.deal(np.array([3, 5, 5, 5, 9]), np.full(3000, 5), np.arange(3000))
+    assert sorted(np.unique(dealt)) == [2, 3, 4] and np.bincount(dealt).max() < 1200
+
+
 @pytest.mark.parametrize("spread", [0.05, 0.3, 5.0])
 def test_tree_traversal_finds_every_similar_pair_once(spread):
     draw = np.random.default_rng(4)
