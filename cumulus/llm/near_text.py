@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.graph import components
-from cumulus.llm.shared import Entries, buckets_for, held_by_others, places_of
+from cumulus.llm.shared import Entries, buckets_for, held_by_others, places_of, with_own_ids
 from cumulus.llm.words import mix, rolling, steps, whole_runs, words_of
 from cumulus.sources.tables import stage
 
@@ -258,7 +258,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that are not the first of their component."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")).distinct()
-    match = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_tag"))
-    return docs.join(dropped, match, "left_anti")
+    """``docs`` with exactly one document of each component, also where ids are missing or repeated."""
+    rows = with_own_ids(docs, "_own")
+    dropped = near_duplicates(rows.select(F.col("_own").alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias("_own"))
+    return rows.join(dropped, "_own", "left_anti").select(*docs.columns)

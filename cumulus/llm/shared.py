@@ -16,8 +16,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cumulus.llm.words import mix, steps
+from cumulus.sources.tables import stage
 
 # Input bytes (as stored) whose names make one bucket, about.
 BYTES_PER_BUCKET = 8 * 1024 * 1024
@@ -25,6 +27,26 @@ BYTES_PER_BUCKET = 8 * 1024 * 1024
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]  # names, owners, places
 
 
+# Numbers for rows without an id of their own go down from here, after all usual ids.
+LAST_OWN = 2**63 - 2
+
+
+def with_own_ids(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` (doc_id, text, ...) with ``name``, a number that no two rows share.
+
+    It is the doc_id where that is given and not taken; of rows that repeat an id, the
+    first by text hash keeps it.  All others get numbers after the usual ids, which
+    are stored with the table so that they stay the same each time it is read.
+    """
+    own = F.col("doc_id").cast("long")
+    if docs.groupBy(own.alias("id")).count().where("id is null or count > 1").isEmpty():
+        return docs.withColumn(name, own)
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    first = rows.where(own.isNotNull()).groupBy(own.alias("id")).agg(F.min(F.struct(F.xxhash64("text"), "_row"))["_row"].alias("_first"))
+    rows = rows.join(first.select("_first"), F.col("_row") == F.col("_first"), "left")
+    return rows.withColumn(name, F.when(F.col("_first").isNotNull(), own).otherwise(LAST_OWN - F.col("_row"))).drop("_row", "_first")
+
+
 def buckets_for(df: DataFrame, each: int = BYTES_PER_BUCKET) -> int:
     """Buckets for the names of ``df``, from the planner's estimate of its size."""
     size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.llm.shared import Entries, buckets_for, held_by_others, places_of
+from cumulus.llm.shared import Entries, buckets_for, held_by_others, places_of, with_own_ids
 from cumulus.llm.words import Words, mix, rolling, steps, whole_runs, words_of
 
 WINDOW = 13
@@ -123,7 +123,7 @@ def _window_entries(part: pa.RecordBatch) -> Entries:
     return rolling(w.name, WINDOW)[at], *_tagged(part, w.row[at], at - w.first[w.row[at]])
 
 
-def remove_repeats(docs: DataFrame, separator: str | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, separator: str | None = None, owner: str = "doc_id") -> DataFrame:
     """Cut every word of a 13-word window that also starts in a document with a smaller id.
 
     Returns, for each row of ``docs`` (doc_id, text, ...), doc (a struct of its
@@ -131,11 +131,12 @@ def remove_repeats(docs: DataFrame, separator: str | None = None) -> DataFrame:
     keeps it.  With ``separator`` the kept words are joined by it; without, the
     text between kept words stays as it was, and a text that loses nothing is
     unchanged.  A null text has no words and stays null.  Rows with a null id
-    yield to all others; repeated rows keep their passages together.
+    yield to all others; repeated rows keep their passages together.  ``owner`` names
+    another column to take as the id.
     """
     rows = docs.select(
         F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))).alias("owner"),
+        F.coalesce(F.col(owner).cast("long"), F.lit(int(NO_ID))).alias("owner"),
         F.shiftrightunsigned(F.xxhash64("text"), 33).alias("tag"),
         "text",
     )
@@ -175,9 +176,10 @@ def remove_repeats(docs: DataFrame, separator: str | None = None) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text`` and n_chars, if there is one, brought up to date.
 
-    Rows left without a word by the cut are dropped; all others are kept.
+    Rows left without a word by the cut are dropped; all others are kept.  Rows with a
+    missing or repeated id count as documents of their own.
     """
-    found = remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
+    found = remove_repeats(with_own_ids(docs, "_own"), owner="_own").where("n_removed = 0 or n_removed < n_words")
     columns = {c: F.col("doc")[c] for c in docs.columns if c != "text"} | {"text": F.col("kept_text")}
     if "n_chars" in columns:
         chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)

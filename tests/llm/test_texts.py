@@ -79,6 +79,21 @@ def test_near_duplicates_match_all_pairs(docs):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
+def test_one_copy_stays_where_ids_are_missing_or_repeated(spark):
+    draw = random.Random(6)
+    texts = [" ".join(f"w{draw.randrange(5000)}" for _ in range(60)) for _ in range(5)]
+    rows = [(None, texts[0])] * 4 + [(None, texts[0] + " end")] + [(7, texts[1])] * 3 + [(7, texts[2]), (None, texts[1]), (8, texts[3]), (9, texts[3]), (None, None), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = [(r.doc_id, r.text) for r in near_text.one_of_each(table).collect()]
+    assert len(kept) == 6 and {(7, texts[1]), (7, texts[2]), (8, texts[3])} <= set(kept)
+    assert sum((t or "").startswith(texts[0]) for _, t in kept) == 1
+    # Too unlike to be near-duplicates, but with a passage in common.
+    passage = " ".join(texts[4].split()[:20])
+    rows = [(i, f"{passage} {t}") for i, t in zip((None, None, 7, 7), texts, strict=False)]
+    cut = substring.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(cut) == 4 and sum(passage in r.text for r in cut) == 1
+
+
 def test_mix_meets_targets_and_keeps_columns(docs):
     mixed = mixing.mix(docs)
     assert mixed.columns == docs.columns
