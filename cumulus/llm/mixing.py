@@ -129,7 +129,7 @@ def mix(docs: DataFrame) -> DataFrame:
     """The documents of the mix in training order, with the columns of ``docs``.
 
     A document used several times is repeated; one taken in part has its text
-    cut after the last word taken.  Documents without words are never taken.
+    cut after the last word taken, and n_chars, if there is one, says what is left.  Documents without words are never taken.
     """
     whole = F.struct(*docs.columns).alias("doc")
     rows = stage(docs.select(whole, F.xxhash64("doc_id", "text").alias("key"), "source", F.col("text")).transform(sized).drop("text"), "sized")
@@ -138,7 +138,10 @@ def mix(docs: DataFrame) -> DataFrame:
     part = F.col("take.words") < F.col("size")
     cut = F.arrow_udf(first_words, "string")(F.when(part, F.col("doc.text")), F.when(part, F.col("take.words")))
     taken = taken.withColumn("text", F.when(part, cut).otherwise(F.col("doc.text")))
-    columns = [F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
+    columns = {c: F.col("doc")[c] for c in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(part, chars).otherwise(columns["n_chars"])
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = taken.repartitionByRange(parts, "take.position").sortWithinPartitions("take.position")
-    return ordered.select(*columns)
+    return ordered.select(*[columns[c].alias(c) for c in docs.columns])

@@ -103,6 +103,12 @@ def test_mix_meets_targets_and_keeps_columns(docs):
     assert [size(after, s) for s in ("a", "b", None)] == [round(t) for t in targets]
 
 
+def test_mix_gives_the_length_of_cut_texts(spark):
+    rows = [(i, "word " * 99 + "end", s, 498) for i, s in enumerate("aaab")]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")).collect()
+    assert any(len(r.text) < 498 for r in found) and all(r.n_chars == len(r.text) for r in found)
+
+
 def test_targets_stop_at_three_times_a_source():
     assert mixing.share_out([10, 1000, 0], [1, 1, 1]).tolist() == [30, 980, 0]
 
