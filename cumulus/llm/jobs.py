@@ -39,11 +39,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that the mix of sources takes from every document, and when it first does."""
+    """Words that the mix of sources takes from every document, and when; in training order."""
     docs = mixing.sized(_table(spark, folder, "documents").select("doc_id", "source", "text")).drop("text")
     planned = mixing.schedule(stage(docs, "sizes"))
     taken = F.aggregate("takes", F.lit(0).cast("long"), lambda a, t: a + t["words"])
-    return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), F.get("takes", F.lit(0))["position"].alias("first_position"))
+    positions = F.transform("takes", lambda t: t["position"])
+    found = planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), F.get(positions, F.lit(0)).alias("first_position"), positions.alias("positions"))
+    # The id spreads the documents that are not used, which come last.
+    order = [F.asc_nulls_last("first_position"), F.asc("doc_id")]
+    return found.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cumulus.llm import html_text, language, licences, mixing, near_text, packing, quality, substring
+from cumulus.llm import html_text, jobs, language, licences, mixing, near_text, packing, quality, substring
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, n_words string"
@@ -109,6 +109,13 @@ def test_mix_gives_the_length_of_cut_texts(spark):
     assert any(len(r.text) < 498 for r in found) and all(r.n_chars == len(r.text) for r in found)
 
 
+def test_source_mix_comes_in_training_order(spark, sf001):
+    found = jobs.source_mix(spark, sf001).collect()
+    first = [2 if r.first_position is None else r.first_position for r in found]
+    assert first == sorted(first) and max(len(r.positions) for r in found) > 1
+    assert all(r.first_position == (r.positions[0] if r.positions else None) for r in found)
+
+
 def test_targets_stop_at_three_times_a_source():
     assert mixing.share_out([10, 1000, 0], [1, 1, 1]).tolist() == [30, 980, 0]
 
