@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import cover_tree, curves, html_text, language, mixing, near_text, packing, quality, substring
+from cumulus.llm import cover_tree, curves, html_text, language, mixing, near_text, packing, quality, sharding, substring
 from cumulus.session import configure
 from cumulus.sources.tables import stage
 
 TOKENIZER = "word_bpe_49k.json"
+SHARDS = 8
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -85,3 +86,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     found = html_text.extract(_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents dealt into shards with equal counts, in random order; one row per document."""
+    docs = _table(spark, folder, "documents")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    sizes = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    dealt = sharding.deal(sizes, SHARDS)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
