@@ -132,7 +132,8 @@ def mine(embeddings: DataFrame, anchors: str) -> DataFrame:
     Returns anchor_id, positive_id, rank (from 1), negative_id, positive_score and
     negative_score.  Anchors without positives, and positives without a negative near them, give no row.
     """
-    rows = stage(usable(embeddings), "vectors")
+    # The second pass has one group; its key is stored, since joins on a constant become cross joins.
+    rows = stage(usable(embeddings).withColumn("all", F.lit(0)), "vectors")
     chosen = rows.where(anchors)
 
     def positives(a: pa.Table, b: pa.Table, scores: np.ndarray) -> dict:
@@ -154,7 +155,7 @@ def mine(embeddings: DataFrame, anchors: str) -> DataFrame:
             parts.append((a["vec_id"].to_numpy()[row], ids[row, k], limits[row, k], other[column], scores[row, column]))
         return dict(zip(("anchor_id", "positive_id", "positive_score", "other_id", "score"), map(np.concatenate, zip(*parts, strict=True)), strict=True))
 
-    asking = chosen.join(held, F.col("vec_id") == F.col("anchor_id")).drop("anchor_id").withColumn("all", F.lit(0))
+    asking = chosen.join(held, F.col("vec_id") == F.col("anchor_id")).drop("anchor_id")
     schema = "anchor_id long, positive_id long, positive_score long, other_id long, score long"
-    found = _first(_compare(asking, rows.withColumn("all", F.lit(0)), "all", negatives, schema), NEGATIVES, "anchor_id", "positive_id")
+    found = _first(_compare(asking, rows, "all", negatives, schema), NEGATIVES, "anchor_id", "positive_id")
     return found.select("anchor_id", "positive_id", "rank", F.col("other_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))
