@@ -1,18 +1,15 @@
-"""Strict JSON checks that Spark's own parsers do not offer.
+"""Strict JSON checks: is a text one valid JSON value, and of which type?
 
-Spark's JSON readers accept trailing text after a value and ``parse_json``
-rejects repeated object members, so neither answers "is this one valid JSON
-value?".  These helpers use Python's strict decoder on Arrow batches inside
-executors; Spark partitions the rows and aggregates the results.
+``json_kind`` answers this within Spark's own expressions.  The other helpers walk
+documents of any shape with Python's strict decoder, on batches inside executors.
 """
 
 from __future__ import annotations
 
 import json
 
-import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _reject_constant(name: str):
@@ -61,10 +58,21 @@ def json_kind_of(text: str | None) -> str | None:
         return None
 
 
-@F.pandas_udf(T.StringType())
-def json_kind(texts: pd.Series) -> pd.Series:
-    """Root JSON type ('object', 'array', ...) or null for text that is not JSON."""
-    return texts.map(json_kind_of, na_action="ignore").astype(object)
+def json_kind(text: Column) -> Column:
+    """Root JSON type ('object', 'array', ...) or null for text that is not JSON.
+
+    Spark's parser stops after the first value, so text behind it would pass.  Within brackets that
+    text makes a second element or an error, unless it closes the brackets itself, which then fails within braces.
+    Repeated members are allowed (by a session setting of ``cumulus.configure``).
+    """
+    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).cast("array<variant>")
+    one_value = (F.size(elements) == 1) & F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    start = F.left(F.ltrim(text, F.lit(" \t\n\r")), F.lit(1))
+    kinds = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+    kind = F.lit("number")
+    for first, name in kinds.items():
+        kind = F.when(start == first, name).otherwise(kind)
+    return F.when(one_value, kind)
 
 
 def walk_paths(value, path: str = "$"):

@@ -13,11 +13,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulus.plans import analytics, api, audits, chain, dimensions, gold, models, silver
+from cumulus.plans import analytics, api, audits, chain, dimensions, gold, models, profile, silver, workflow
+from cumulus.plans.loads import append_new
 from cumulus.schemas import DAILY, HISTORY, INSTANT_KEY, LATEST, RAW, SILVER, silver_spec
-from cumulus.sources import envelopes, recorded
+from cumulus.sources import envelopes, http, recorded
 from cumulus.session import configure, fresh_folder, size_shuffles
-from cumulus.sources.tables import Warehouse, spread
+from cumulus.sources.tables import Warehouse, spread, stage
 from cumulus.streaming import streams
 
 # Defaults of the jobs' parameters.
@@ -138,6 +139,19 @@ def raw_to_gold_run(spark: SparkSession, data_dir: str, as_of: datetime = LATEST
     return chain.chain_report(spark, wh, outcomes)
 
 
+def named_table_profile(spark: SparkSession, data_dir: str, as_of: datetime = LATEST_AS_OF) -> DataFrame:
+    """Rows, nulls and distinct values of every column of the five tables, read by name in a session that loaded nothing."""
+    configure(spark)
+    root = fresh_folder(spark, "weather")
+    wh = Warehouse(spark, root, database=root.rsplit("/", 1)[1].replace("-", "_"))
+    append_new(wh, RAW, weather_raw(spark, data_dir))
+    chain.run_chain(wh, wh.read(RAW), as_of)
+    reader = configure(spark.newSession())
+    reader.sql(f"USE {wh.database}")
+    found = profile.column_profile({spec.name: reader.table(spec.name) for spec in (RAW, SILVER, HISTORY, DAILY, LATEST)})
+    return stage(found, "profile")
+
+
 def load_metrics(spark: SparkSession, data_dir: str, as_of: datetime = LATEST_AS_OF) -> DataFrame:
     """Rows read, dropped per filter and written by each load of one chain run."""
     wh = warehouse(spark, "chain_metrics")
@@ -412,6 +426,25 @@ def raw_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(RAW)
 
 
+def _replayed_poll(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
+    """Poll all active locations, answered from recordings, which need neither a key nor a wait."""
+    recordings = read_input(spark, data_dir, "api_recordings")
+    return http.poll(wh, _locations(spark, data_dir), "recorded", key_source=lambda: "none needed", recordings=recordings, retry_seconds=0)
+
+
+def live_weather_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active location polled once, answers appended to an empty raw table; one row per location."""
+    return _replayed_poll(spark, data_dir, warehouse(spark, "fetch"))
+
+
+def fetch_to_gold_run(spark: SparkSession, data_dir: str, as_of: datetime = LATEST_AS_OF) -> DataFrame:
+    """The latest snapshot after one run from poll to gold on top of tables that hold all earlier observations."""
+    wh = warehouse(spark, "workflow")
+    workflow.run(wh, lambda: append_new(wh, RAW, weather_raw(spark, data_dir)), as_of)
+    workflow.run(wh, lambda: _replayed_poll(spark, data_dir, wh), as_of)
+    return wh.read(LATEST)
+
+
 def fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that produced no raw row, with reason and retry outcome."""
     return recorded.fetch_failures(_responses(spark, data_dir))

@@ -32,7 +32,7 @@ class StepOutcome:
     error: str | None = None
 
 
-def _attempt(table: str, step) -> StepOutcome:
+def attempt(table: str, step) -> StepOutcome:
     try:
         return StepOutcome(step())
     except (ConstraintViolation, PySparkException) as err:
@@ -50,18 +50,18 @@ def run_chain(
     partitions this run's silver load wrote to.  That equals reading all of
     silver as long as every earlier run completed; the default reads all.
     """
-    out = {"silver": _attempt(SILVER.name, lambda: load_silver(wh, raw))}
+    out = {"silver": attempt(SILVER.name, lambda: load_silver(wh, raw))}
     wh.create_if_absent(SILVER)
     stored = wh.read(SILVER)
     touched = out["silver"].result.dates_written if incremental and out["silver"].error is None else None
     gold_input = wh.read(SILVER, dates=touched) if touched is not None else stored
-    out["history"] = _attempt(HISTORY.name, lambda: gold.load_history(wh, gold_input))
-    out["daily"] = _attempt(DAILY.name, lambda: gold.load_daily(wh, gold_input))
+    out["history"] = attempt(HISTORY.name, lambda: gold.load_history(wh, gold_input))
+    out["daily"] = attempt(DAILY.name, lambda: gold.load_daily(wh, gold_input))
     latest_input = stored
     if touched is not None:
         wh.create_if_absent(LATEST)
         latest_input = gold_input.unionByName(stored_latest_as_silver(wh.read(LATEST)))
-    out["latest"] = _attempt(LATEST.name, lambda: gold.load_latest(wh, latest_input, as_of))
+    out["latest"] = attempt(LATEST.name, lambda: gold.load_latest(wh, latest_input, as_of))
     return out
 
 
@@ -239,6 +239,13 @@ UNION ALL SELECT 'daily', 'written', (SELECT count(*) FROM daily)
 UNION ALL SELECT 'latest', 'read', (SELECT count(*) FROM silver)
 UNION ALL SELECT 'latest', 'dropped_no_city', (SELECT count(*) FROM silver WHERE city_id IS NULL)
 UNION ALL SELECT 'latest', 'written', (SELECT count(*) FROM latest)"""
+# The profile of each column of the five tables, as relations of the common table expressions above.
+NAMED_TABLE_PROFILE_SQL = "WITH " + _CHAIN_CTES.replace("history AS (SELECT *", "history AS (SELECT *, CAST(source_observation_ts AS DATE) AS observation_date") + "\n" + "\nUNION ALL ".join(
+    f"""SELECT '{spec.name}' AS table_name, '{field.name}' AS column_name, {position} AS position, '{field.dataType.simpleString()}' AS data_type,
+    count(*) AS row_count, count(*) FILTER ({field.name} IS NULL) AS null_count, count(DISTINCT {field.name}) AS distinct_count FROM {relation}"""
+    for relation, spec in (("weather_raw", RAW), ("silver", SILVER), ("history", HISTORY), ("daily", DAILY), ("latest", LATEST))
+    for position, field in enumerate(spec.schema.fields, 1)
+)
 LATEST_AS_OF_SQL = (
     "WITH "
     + silver_sql.TYPED_CTE.replace(

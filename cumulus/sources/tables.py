@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,12 +28,25 @@ ROWS_PER_FILE = 2_000_000
 VERSION = "version-"
 
 
+def file_time() -> Column:
+    """When the file that holds a row was stored, in microseconds."""
+    return F.unix_micros("_metadata.file_modification_time")
+
+
 class Warehouse:
-    """Tables under one root folder, one sub-folder per table."""
+    """Tables under one root folder, one sub-folder per table.
+
+    With ``database``, every table that a load creates or fills can also be queried by its
+    name in that database, by any session that shares the catalog.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
+        self._named: dict[str, str] = {}
+        if database is not None:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
 
     def path(self, spec: TableSpec | str) -> str:
         name = spec if isinstance(spec, str) else spec.name
@@ -76,15 +89,21 @@ class Warehouse:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(jpath):
             fs.mkdirs(jpath)
+        self._keep_name(spec)
 
-    def read(self, spec: TableSpec, dates: Iterable | None = None, keep_partition: bool = False) -> DataFrame:
-        """Read a table; ``dates`` restricts a date-partitioned table to those partitions."""
+    def read(self, spec: TableSpec, dates: Iterable | None = None, keep_partition: bool = False, since: int | None = None) -> DataFrame:
+        """Read a table; ``dates`` restricts a date-partitioned table to those partitions.
+
+        ``since`` (see ``newest_file``) leaves out files stored earlier, which Spark then doesn't open.
+        """
         if not self.exists(spec):
             df = self.spark.createDataFrame([], self.stored_schema(spec))
         else:
             df = self.spark.read.schema(self.stored_schema(spec)).parquet(self.current(spec))
         if dates is not None and spec.partition_by:
             df = df.where(F.col(spec.partition_by).isin(list(dates)))
+        if since is not None and self.exists(spec):
+            df = df.where(file_time() >= since)
         cols = spec.columns
         if keep_partition and spec.partition_by and spec.partition_by not in cols:
             cols = cols + [spec.partition_by]
@@ -115,11 +134,13 @@ class Warehouse:
 
     def append(self, spec: TableSpec, df: DataFrame, rows: int | None = None, dates: int | None = None) -> None:
         self._writer(spec, df, "append", rows, dates).parquet(self.current(spec))
+        self._keep_name(spec)
 
     def overwrite(self, spec: TableSpec, df: DataFrame, rows: int | None = None, dates: int | None = None) -> None:
         """Replace the table by ``df`` in one step, the completion of a new version."""
         last = max((int(name.removeprefix(VERSION)) for name in self._versions(spec)), default=0)
         self._writer(spec, df, "error", rows, dates).parquet(f"{self.path(spec)}/{VERSION}{last + 1:08d}")
+        self._keep_name(spec)
 
     def replace_partitions(self, spec: TableSpec, df: DataFrame, rows: int | None = None, dates: int | None = None) -> None:
         """Replace only the date partitions that ``df`` has rows for."""
@@ -128,22 +149,42 @@ class Warehouse:
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.current(spec))
         )
+        self._keep_name(spec)
+
+    def newest_file(self, spec: TableSpec, since: int | None = None) -> int | None:
+        """When the newest file of a table was stored (microseconds), among those stored at ``since`` or later."""
+        return self.read(spec, since=since).agg(F.max(file_time())).first()[0] if self.exists(spec) else None
 
     def count(self, spec: TableSpec) -> int:
         return self.read(spec).count()
 
+    def _keep_name(self, spec: TableSpec) -> None:
+        """Publish a table in the warehouse's database, once for each folder that holds its rows."""
+        at = self.current(spec)
+        if self.database is not None and self._named.get(spec.name) != at:
+            self.publish(spec)
+            if not self.read(spec).isEmpty():
+                self._named[spec.name] = at
+
     def publish(self, spec: TableSpec) -> None:
-        """Let queries use the table by name, as a view in the session's catalog.
+        """Let queries use the table by name, as a view in the catalog.
 
-        The view sees rows appended later.  Publish again after a load that
-        replaces the table, and after the first load of one that was empty.
+        The view sees rows appended later.  In a warehouse with a database the loads call
+        this themselves; otherwise publish again after a load that replaces the table, and after
+        the first load of one that was empty.  A name that another table has is refused.
         """
+        name = f"`{self.database}`.`{spec.name}`" if self.database is not None else f"`{spec.name}`"
         typed = [(f"`{f.name}`", f.dataType.simpleString()) for f in spec.schema.fields]
         if self.read(spec).isEmpty():
-            query = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in typed)} WHERE false"
+            source = f"(SELECT {', '.join(f'CAST(NULL AS {kind}) AS {column}' for column, kind in typed)}) WHERE false"
         else:
-            query = f"SELECT {', '.join(f'CAST({name} AS {kind}) AS {name}' for name, kind in typed)} FROM parquet.`{self.current(spec)}`"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {spec.name} AS {query}")
+            source = f"parquet.`{self.current(spec)}`"
+        if self.database is not None and self.spark.catalog.tableExists(name):
+            known = self.spark.sql(f"SHOW TBLPROPERTIES {name}").where("key = 'folder'").first()
+            if known is None or known.value != self.path(spec):
+                raise ValueError(f"{name} is already the name of another table")
+        columns = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in typed)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('folder' = '{self.path(spec)}') AS SELECT {columns} FROM {source}")
 
 
 def spread(df: DataFrame) -> DataFrame:

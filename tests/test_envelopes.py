@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -169,3 +170,30 @@ def test_chained_refusals(spark):
     assert {r.ingestion_ts for r in stored.collect()} == {dt.datetime(2025, 3, 30, 12, 0)}
     viol = {(r.batch_id, r.rule) for r in envelopes.envelope_violations(env).collect()}
     assert viol == {(2, "id_already_stored"), (4, "ts_invalid"), (5, "payload_invalid"), (7, "payload_invalid")}
+
+
+def made_up_envelopes(spark, batches):
+    rows = [(b, i, "2025-03-30T12:00:00Z", "{}") for b, ids in enumerate(batches) for i in ids]
+    return spark.createDataFrame(rows, "batch_id long, ingestion_id string, ingestion_ts string, payload_json string")
+
+
+def test_a_long_chain_of_batches_takes_few_rounds(spark, monkeypatch):
+    staged = []
+    stage = envelopes.stage
+    monkeypatch.setattr(envelopes, "stage", lambda df, label: staged.append(label) or stage(df, label))
+    # Each made-up batch shares an id with the one before, so every other one is stored.
+    stored = envelopes.stored_envelopes(made_up_envelopes(spark, [(f"id{k}", f"id{k + 1}") for k in range(1000)]))
+    assert {r.batch_id for r in stored.collect()} == set(range(0, 1000, 2))
+    assert staged.count("status") == 2 and staged.count("links") <= 11
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_tangled_batches_match_a_walk(spark, seed):
+    draw = random.Random(seed)
+    batches = [set(f"id{draw.randrange(max(1, 2 * k - 8), 2 * k + 9)}" for _ in range(draw.choice([1, 1, 2, 3]))) for k in range(120)]
+    stored, held = set(), set()
+    for b, ids in enumerate(batches):
+        if not ids & held:
+            stored.add(b)
+            held |= ids
+    assert {r.batch_id for r in envelopes.stored_envelopes(made_up_envelopes(spark, batches)).collect()} == stored
