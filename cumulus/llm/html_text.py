@@ -10,6 +10,7 @@ article element they are in, or else take the label of the nearest decided block
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -45,6 +46,8 @@ HINTS = frozenset(
 COMMENTS = frozenset("comment comments comment-list commentlist comments-area disqus_thread replies".split())
 
 LINKED, LONG, SHORT, STOPS = 0.5, 25, 10, 0.15
+# A page with a smaller share of stop words is in another language; there blocks of so many characters are text.
+FOREIGN, FULL = 0.03, 100
 # Teasers are at least so many times shorter than the main text.
 TEASER = 4
 
@@ -59,10 +62,10 @@ class Element:
     tag: str
     hidden: bool = False
     linked: bool = False
-    marks: tuple[Element, ...] = ()  # boilerplate marks that hold for the text, this element's included
+    mark: Element | None = None  # the innermost boilerplate mark that holds for the text, perhaps this element
+    firm: bool = False  # the text is marked whatever its size, and an article in it too
     article: Element | None = None  # the innermost article or main element
-    inside: tuple[Element, ...] = ()  # marked elements around the text, whether or not they hold
-    firm: bool = False  # a mark that neither an article nor the size of the text lifts
+    inside: Element | None = None  # the innermost marked element around the text, whether or not its mark holds
     size: int = 0
 
 
@@ -83,24 +86,35 @@ class Blocks(HTMLParser):
         self.parts: list[str] = []
         self.linked = 0
         self.stack = [Element("")]
+        self.open: Counter[str] = Counter()
+        self.marked: list[tuple[Element, Element | None]] = []  # with the marked element around each
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Pages may hold ``<![anything>``; browsers read it as a comment."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
+    def pop_from(self, k: int) -> None:
+        self.open.subtract(e.tag for e in self.stack[k:])
+        del self.stack[k:]
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             at = self.stack[-1]
             self.blocks.append(Block(text, self.linked, at))
-            for element in at.inside:
-                element.size += len(text)
+            if at.inside:
+                at.inside.size += len(text)
         self.parts, self.linked = [], 0
 
     def close_implied(self, tag: str) -> None:
         """Paragraphs and items end where the next one begins, without an end tag."""
         if self.stack[-1].tag == "p" and tag not in INLINE:
-            self.stack.pop()
-        if tag in ENDS:
+            self.pop_from(len(self.stack) - 1)
+        if tag in ENDS and any(self.open[other] for other in ENDS[tag]):
             for k in range(len(self.stack) - 1, 0, -1):
                 if self.stack[k].tag in ENDS[tag]:
-                    del self.stack[k:]
+                    self.pop_from(k)
                 if k >= len(self.stack) or self.stack[k].tag in LISTS:
                     break
 
@@ -116,15 +130,17 @@ class Blocks(HTMLParser):
         hinted = bool(names) and not HINTS.isdisjoint(names.split() if tag in ARTICLE else re.split(r"[^a-z]+", names))
         if hinted and tag in INLINE:
             self.end_block()
-        new = Element(tag, around.hidden or tag in HIDDEN, around.linked or tag == "a", around.marks, around.article, around.inside)
+        new = Element(tag, around.hidden or tag in HIDDEN, around.linked or tag == "a", around.mark, around.firm, around.article, around.inside)
         if tag in ARTICLE:
             if around.article is None:  # what wraps the article says nothing about it
-                new.marks = tuple(m for m in new.marks if m.firm)
+                new.mark = None
             new.article = new
         if tag in BOILERPLATE or hinted or (tag == "header" and around.article is None):
-            new.firm = not COMMENTS.isdisjoint(names.split())
-            new.marks, new.inside = (*new.marks, new), (*new.inside, new)
+            new.firm = around.firm or not COMMENTS.isdisjoint(names.split())
+            new.mark = new.inside = new
+            self.marked.append((new, around.inside))
         self.stack.append(new)
+        self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -132,11 +148,11 @@ class Blocks(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        closes = next((k for k in range(len(self.stack) - 1, 0, -1) if self.stack[k].tag == tag), 0) if tag in CONTAINERS else 0
-        if tag not in INLINE or (closes and self.stack[closes].marks != self.stack[closes - 1].marks):
+        closes = next(k for k in range(len(self.stack) - 1, 0, -1) if self.stack[k].tag == tag) if self.open[tag] else 0
+        if tag not in INLINE or (closes and self.stack[closes].mark is not self.stack[closes - 1].mark):
             self.end_block()
         if closes:
-            del self.stack[closes:]
+            self.pop_from(closes)
 
     def handle_data(self, data: str) -> None:
         if not self.stack[-1].hidden:
@@ -145,20 +161,36 @@ class Blocks(HTMLParser):
                 self.linked += len(data)
 
 
-def decide(text: str, linked: int, in_article: bool = False) -> int:
-    """First pass for a block that no mark settles."""
+def decide(text: str, linked: int, in_article: bool = False, foreign: bool = False) -> int:
+    """First pass for a block that no mark settles; ``foreign`` pages have no stop words to go by."""
     if linked > LINKED * len(text):
         return BAD
+    if foreign:
+        return GOOD if len(text) >= FULL else OPEN
     words = _WORD.findall(text.lower())
     if len(words) < SHORT:
         return OPEN
     stops = sum(w in STOP_WORDS for w in words) / len(words)
     if stops >= STOPS:
         return GOOD
-    # An article may hold tables or be in a language without stop words here.
+    # An article may hold tables or lists of names.
     return BAD if len(words) >= LONG and not in_article else OPEN
 
 
+def _is_foreign(blocks: list[Block]) -> bool:
+    words = _WORD.findall(" ".join(b.text for b in blocks if b.linked <= LINKED * len(b.text)).lower())
+    return sum(w in STOP_WORDS for w in words) < FOREIGN * len(words)
+
+
+def _keep_single_links(own: list[Block]) -> None:
+    """Between paragraphs of an article one that is mostly a link belongs to it; several in a row are a list of links."""
+    links = [b.label == BAD for b in own]
+    for k, block in enumerate(own):
+        text = _WORD.findall(block.text)
+        if links[k] and len(text) >= SHORT and not any(links[max(0, k - 1) : k] + links[k + 1 : k + 2]):
+            block.label = OPEN
+
+
 def _settle(blocks: list[Block]) -> None:
     """Second pass: undecided blocks take the label of the nearest decided ones."""
     before, last = [], BAD
@@ -182,14 +214,23 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_block()
+    for element, around in reversed(page.marked):
+        if around:
+            around.size += element.size
     most = sum(len(b.text) for b in page.blocks) / 2
     groups: dict[Element | None, list[Block]] = {}  # by article element, None for what is outside
     for block in page.blocks:
-        # A name does not make boilerplate of what is most of the page.
-        marked = any(m.firm or m.size <= most for m in block.at.marks)
-        block.label = BAD if marked else decide(block.text, block.linked, block.at.article is not None)
-        if not marked:
+        # A name does not make boilerplate of what is most of the page.  Inner elements are the smaller ones.
+        if block.at.firm or (block.at.mark and block.at.mark.size <= most):
+            block.label = BAD
+        else:
             groups.setdefault(block.at.article, []).append(block)
+    foreign = _is_foreign([b for own in groups.values() for b in own])
+    for at, own in groups.items():
+        for block in own:
+            block.label = decide(block.text, block.linked, at is not None, foreign)
+        if at is not None:
+            _keep_single_links(own)
     size = {at: sum(len(b.text) for b in own if b.label != BAD) for at, own in groups.items()}
     for at, own in groups.items():
         if at is not None:
