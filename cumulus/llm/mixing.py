@@ -7,8 +7,8 @@ the integral to the training position at which it is due.  Documents sorted by
 position are the training order.
 
 A source is read over and over until its target is met, at most ``most`` times.
-The last document that a source gives is taken in part, so that each source
-meets its target to the word.
+Documents are taken whole: the last one that a source gives is taken if that
+brings the source nearer to its target.
 """
 
 from __future__ import annotations
@@ -38,18 +38,6 @@ def count_words(texts: pa.Array) -> pa.Array:
     return pa.array(np.concatenate([*counts, np.zeros(0, np.int64)]).astype(np.int64))
 
 
-def first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
-    """Each text up to the end of its given number of words; null stays null."""
-    out = []
-    for text, n in zip(texts, counts, strict=True):
-        if text.is_valid and n.is_valid:
-            w = words_of(pa.array([text.as_py()]))
-            out.append(w.data[: w.end[min(n.as_py(), len(w.end)) - 1]].tobytes().decode() if n.as_py() > 0 and len(w.end) else "")
-        else:
-            out.append(None)
-    return pa.array(out, pa.string())
-
-
 def share_out(sizes: Sequence[int], weights: Sequence[float], most: float = MOST) -> np.ndarray:
     """Targets that share the total size by weight, none above ``most`` times its source's size."""
     size, weight = np.asarray(sizes, float), np.asarray(weights, float)
@@ -84,7 +72,7 @@ def schedule(docs: DataFrame, order: Sequence[str] = ("doc_id", "size"), weights
 
     A source gives its documents in the order of a hash of ``order``.
     Sources take the weights and schedules in turn, by code point order of their
-    names, null last.  Adds source_size, target (of the source) and takes: an
+    names, null last.  Without documents the plan is empty.  Adds source_size, target (of the source) and takes: an
     array of (words, position) for each time the document is used, empty if it
     is not.  Position runs from 0 to 1.  All rows are kept; rows that are
     alike in the ``order`` columns may swap their takes.  One row per source reaches the
@@ -92,6 +80,8 @@ def schedule(docs: DataFrame, order: Sequence[str] = ("doc_id", "size"), weights
     """
     found = docs.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
     found.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
+    if not found:
+        return docs.withColumns({"source_size": F.lit(None).cast("long"), "target": F.lit(None).cast("double"), "takes": F.lit(None).cast("array<struct<words:bigint,position:double>>")})
     sizes = [r["size"] for r in found]
     targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(found))], most)
     due = integrate(targets, np.array([schedules[i % len(schedules)] for i in range(len(found))], float).reshape(len(found), -1))
@@ -100,7 +90,7 @@ def schedule(docs: DataFrame, order: Sequence[str] = ("doc_id", "size"), weights
         "_source string, source_size long, target double, _due array<double>",
     )
     rows = running_total(docs, "source", list(order), F.col("size"), sum(r["rows"] for r in found))
-    rows = rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_end", F.round("target").cast("long"))
+    rows = rows.join(plan, F.col("source").eqNullSafe(F.col("_source")))
 
     def position(offset: pa.Array, knots: pa.Array) -> pa.Array:
         at = np.stack(knots.to_numpy(zero_copy_only=False)) if len(knots) else np.zeros((0, 2))
@@ -113,7 +103,7 @@ def schedule(docs: DataFrame, order: Sequence[str] = ("doc_id", "size"), weights
     takes = []
     for turn in range(most):
         start = F.col("before") + turn * F.col("source_size")
-        words = F.greatest(F.lit(0), F.least(F.col("size"), F.col("_end") - start))
+        words = F.when(start + F.col("size") / 2 <= F.col("target"), F.col("size")).otherwise(0)
         rows = rows.withColumn(f"_at{turn}", place(start.cast("double"), F.col("_due")))
         takes.append(F.struct(words.alias("words"), F.col(f"_at{turn}").alias("position")))
     rows = rows.withColumn("takes", F.filter(F.array(*takes), lambda t: t["words"] > 0))
@@ -128,20 +118,11 @@ def sized(docs: DataFrame) -> DataFrame:
 def mix(docs: DataFrame) -> DataFrame:
     """The documents of the mix in training order, with the columns of ``docs``.
 
-    A document used several times is repeated; one taken in part has its text
-    cut after the last word taken, and n_chars, if there is one, says what is left.  Documents without words are never taken.
+    A document used several times is repeated.  Documents without words are never taken.
     """
     whole = F.struct(*docs.columns).alias("doc")
     rows = stage(docs.select(whole, F.xxhash64("doc_id", "text").alias("key"), "source", F.col("text")).transform(sized).drop("text"), "sized")
-    planned = schedule(rows, order=["key"])
-    taken = planned.select("doc", "size", F.explode("takes").alias("take"))
-    part = F.col("take.words") < F.col("size")
-    cut = F.arrow_udf(first_words, "string")(F.when(part, F.col("doc.text")), F.when(part, F.col("take.words")))
-    taken = taken.withColumn("text", F.when(part, cut).otherwise(F.col("doc.text")))
-    columns = {c: F.col("doc")[c] for c in docs.columns} | {"text": F.col("text")}
-    if "n_chars" in columns:
-        chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(part, chars).otherwise(columns["n_chars"])
+    taken = schedule(rows, order=["key"]).select("doc", F.explode("takes").alias("take"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = taken.repartitionByRange(parts, "take.position").sortWithinPartitions("take.position")
-    return ordered.select(*[columns[c].alias(c) for c in docs.columns])
+    return ordered.select(*[F.col("doc")[c].alias(c) for c in docs.columns])
