@@ -34,6 +34,10 @@ ROUNDS = 400
 ROUNDED = (1.0, 0.5, 0.0)
 # Distinct words whose ids a Python worker remembers between batches.
 REMEMBERED = 1_000_000
+# Words that the tokenizer encodes at a time; what it returns takes far more memory than their ids.
+ENCODED = 4096
+# Text bytes that are tokenised at a time.
+STEP_BYTES = 2 * 1024 * 1024
 
 # Punctuation at which the tokenizer always ends a word, so that the parts can be
 # encoded on their own.  Apostrophes (contractions) and the characters of
@@ -69,11 +73,14 @@ class WordEncoder:
         at = np.minimum(np.searchsorted(self.names, names), max(0, len(self.names) - 1))
         new = self.names[at] != names if len(self.names) else np.ones(len(names), bool)
         if new.any():
-            text = [w.data[w.start[i] : w.end[i]].tobytes().decode() for i in first[new]]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(text, add_special_tokens=False)]
-            place = np.arange(len(self.sizes), len(self.sizes) + len(found))
-            self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64, len(found))])
-            self.ids = np.concatenate([self.ids, np.fromiter((x for ids in found for x in ids), np.uint32)])
+            sizes, known = [self.sizes], [self.ids]
+            for at in range(0, int(new.sum()), ENCODED):
+                text = [w.data[w.start[i] : w.end[i]].tobytes().decode() for i in first[new][at : at + ENCODED]]
+                found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(text, add_special_tokens=False)]
+                sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+                known += found
+            place = np.arange(len(self.sizes), len(self.sizes) + int(new.sum()))
+            self.sizes, self.ids = np.concatenate(sizes), np.concatenate(known)
             merged = np.concatenate([self.names, names[new]])
             order = np.argsort(merged, kind="stable")
             self.names, self.place = merged[order], np.concatenate([self.place, place])[order]
@@ -105,7 +112,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, keep_
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if tokenizer not in _ENCODERS:
             _ENCODERS[tokenizer] = WordEncoder(tokenizer)
-        for part in steps(batches):
+        for part in steps(batches, size=STEP_BYTES):
             ids, first = _ENCODERS[tokenizer].encode(part.column("text"))
             ids = np.insert(ids, first[1:], END_OF_TEXT).astype("<u4")
             first = first + np.arange(len(first))
@@ -121,6 +128,8 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, keep_
             if keep_ids:
                 out.append(pa.ListArray.from_arrays(pa.array(np.append(lo, len(ids)).astype(np.int32)), pa.array(ids.astype(np.int32))))
             yield pa.RecordBatch.from_arrays(out, [name for name, _ in fields])
+        # The worker process lives on; what Arrow keeps for later would count against other tasks.
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(cut, ", ".join(f"{n} {t}" for n, t in fields))
 

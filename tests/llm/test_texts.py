@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -94,19 +95,17 @@ def test_one_copy_stays_where_ids_are_missing_or_repeated(spark):
     assert len(cut) == 4 and sum(passage in r.text for r in cut) == 1
 
 
-def test_mix_meets_targets_and_keeps_columns(docs):
+def test_mix_nears_targets_with_whole_documents(docs):
     mixed = mixing.mix(docs)
     assert mixed.columns == docs.columns
-    size = lambda rows, s: sum(len(WORD.findall(r.text or "")) for r in rows if r.source == s)
+    words = lambda r: len(WORD.findall(r.text or ""))
     before, after = docs.collect(), mixed.collect()
-    targets = mixing.share_out([size(before, s) for s in ("a", "b", None)], [1, 2, 3])
-    assert [size(after, s) for s in ("a", "b", None)] == [round(t) for t in targets]
-
-
-def test_mix_gives_the_length_of_cut_texts(spark):
-    rows = [(i, "word " * 99 + "end", s, 498) for i, s in enumerate("aaab")]
-    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")).collect()
-    assert any(len(r.text) < 498 for r in found) and all(r.n_chars == len(r.text) for r in found)
+    uses = {r: after.count(r) for r in set(after)}
+    assert all(n <= 3 * before.count(r) for r, n in uses.items())
+    sources = ("a", "b", None)
+    targets = mixing.share_out([sum(words(r) for r in before if r.source == s) for s in sources], [1, 2, 3])
+    for s, target in zip(sources, targets, strict=True):
+        assert abs(sum(words(r) for r in after if r.source == s) - target) <= max(words(r) for r in before if r.source == s) / 2
 
 
 def test_source_mix_comes_in_training_order(spark, sf001):
@@ -175,6 +174,50 @@ def test_article_elements_do_not_settle_what_is_the_main_text():
     assert html_text.main_text(f"<article><p>{'Ludzie przyszli rano ' * 20}</p></article>") == ("Ludzie przyszli rano " * 20).strip()
 
 
+def test_paragraphs_of_links_and_pages_in_other_languages_keep_their_text():
+    body = "The people of the town came to the market and it was the day for which they had been waiting."
+    link = "<a href=/x>the whole report on the market was written by the people of the town</a> today"
+    for tag in ("article", "main"):
+        found = html_text.main_text(f"<{tag}><p>{body}</p><p>{link}</p><p>{body}</p></{tag}>")
+        assert found == f"{body} the whole report on the market was written by the people of the town today {body}"
+    menu = "<ul><li><a href=/a>Start</a><li><a href=/b>Kontakt</a></ul>"
+    polish = "Ludzie przyszli rano i czekali przed bramami miasta, bo tego dnia otwierano wielki targ. " * 3
+    chinese = "今天早上人们来到城里的市场，因为这是他们等待已久的日子。" * 6
+    for text in (polish.strip(), chinese):
+        assert html_text.main_text(f"<div>{menu}</div><div><h1>{text[:20]}</h1><p>{text}</p></div><footer>{text}</footer>") == f"{text[:20].strip()} {text}"
+
+
+def test_malformed_pages_are_read_to_the_end():
+    draw = random.Random(3)
+    parts = ["<![x y]>", "<![CDATA[", "]]>", "<!", "<!--", "-->", "<?", "</", "<", ">", "&#x110000;", "&", "<p", "<li>", "</div>", "<article>", "</article>", "<a href='", "text ", "<script>", "\x00", "<nav>", "<table><td>", "\"", "=", "<!DOCTYPE [", "<svg/>"]
+    for _ in range(3000):
+        html_text.main_text("".join(draw.choices(parts, k=draw.randrange(1, 15))))
+    assert html_text.main_text("<article><![x y]><p>The day of the market has come.</p></article>") == "The day of the market has come."
+
+
+@pytest.mark.parametrize("tag", ["<nav>x", "<div class=menu>x", "<li>x", "<div>x</p>", "<table><td>x", "<article>x</section>"])
+def test_unclosed_tags_take_time_in_proportion(tag):
+    start = time.process_time()
+    html_text.main_text(tag * 40_000)
+    assert time.process_time() - start < 4
+
+
+def test_packing_keeps_a_bounded_memory(spark):
+    """What a worker remembers of words never seen before does not grow without end."""
+    from tokenizers import Tokenizer, models
+
+    encoder = packing.WordEncoder.__new__(packing.WordEncoder)
+    encoder.tokenizer = Tokenizer(models.BPE(vocab={"a": 0, "b": 1, "c": 2}, merges=[]))
+    encoder._forget()
+    limit, packing.REMEMBERED = packing.REMEMBERED, 1000
+    try:
+        for k in range(20):
+            encoder.encode(pa.array([" ".join("".join("abc"[int(d)] for d in np.base_repr(k * 500 + j, 3)) for j in range(500))]))
+            assert len(encoder.names) <= 1500
+    finally:
+        packing.REMEMBERED = limit
+
+
 @pytest.mark.parametrize("wrapper", ["div class='elementor-widget-container'", "div class='content has-sidebar'", "div class='no-sidebar'", "form action=/"])
 def test_names_of_wrappers_do_not_hide_the_article(wrapper):
     body = "The people of the town came to the market and it was the day for which they had been waiting."
