@@ -75,6 +75,15 @@ class Block:
     linked: int
     at: Element
     label: int = OPEN
+    words: int = 0
+    stops: int = 0
+
+    def is_link(self) -> bool:
+        return self.linked > LINKED * len(self.text)
+
+    def count_words(self) -> None:
+        words = _WORD.findall(self.text.lower())
+        self.words, self.stops = len(words), sum(w in STOP_WORDS for w in words)
 
 
 class Blocks(HTMLParser):
@@ -161,33 +170,30 @@ class Blocks(HTMLParser):
                 self.linked += len(data)
 
 
-def decide(text: str, linked: int, in_article: bool = False, foreign: bool = False) -> int:
+def decide(block: Block, in_article: bool, foreign: bool) -> int:
     """First pass for a block that no mark settles; ``foreign`` pages have no stop words to go by."""
-    if linked > LINKED * len(text):
+    if block.is_link():
         return BAD
     if foreign:
-        return GOOD if len(text) >= FULL else OPEN
-    words = _WORD.findall(text.lower())
-    if len(words) < SHORT:
+        return GOOD if len(block.text) >= FULL else OPEN
+    if block.words < SHORT:
         return OPEN
-    stops = sum(w in STOP_WORDS for w in words) / len(words)
-    if stops >= STOPS:
+    if block.stops >= STOPS * block.words:
         return GOOD
     # An article may hold tables or lists of names.
-    return BAD if len(words) >= LONG and not in_article else OPEN
+    return BAD if block.words >= LONG and not in_article else OPEN
 
 
 def _is_foreign(blocks: list[Block]) -> bool:
-    words = _WORD.findall(" ".join(b.text for b in blocks if b.linked <= LINKED * len(b.text)).lower())
-    return sum(w in STOP_WORDS for w in words) < FOREIGN * len(words)
+    texts = [b for b in blocks if not b.is_link()]
+    return sum(b.stops for b in texts) < FOREIGN * sum(b.words for b in texts)
 
 
 def _keep_single_links(own: list[Block]) -> None:
     """Between paragraphs of an article one that is mostly a link belongs to it; several in a row are a list of links."""
-    links = [b.label == BAD for b in own]
-    for k, block in enumerate(own):
-        text = _WORD.findall(block.text)
-        if links[k] and len(text) >= SHORT and not any(links[max(0, k - 1) : k] + links[k + 1 : k + 2]):
+    links = [False, *(b.label == BAD for b in own), False]
+    for k, block in enumerate(own, 1):
+        if links[k] and block.words >= SHORT and not links[k - 1] and not links[k + 1]:
             block.label = OPEN
 
 
@@ -224,18 +230,19 @@ def main_text(html: str | None) -> str:
         if block.at.firm or (block.at.mark and block.at.mark.size <= most):
             block.label = BAD
         else:
+            block.count_words()
             groups.setdefault(block.at.article, []).append(block)
     foreign = _is_foreign([b for own in groups.values() for b in own])
     for at, own in groups.items():
         for block in own:
-            block.label = decide(block.text, block.linked, at is not None, foreign)
+            block.label = decide(block, at is not None, foreign)
         if at is not None:
             _keep_single_links(own)
     size = {at: sum(len(b.text) for b in own if b.label != BAD) for at, own in groups.items()}
     for at, own in groups.items():
         if at is not None:
             # A short article under a linked headline, next to a far longer text, only announces another page.
-            teaser = at.tag == "article" and own[0].linked > LINKED * len(own[0].text) and TEASER * size[at] < max(size.values())
+            teaser = at.tag == "article" and own[0].is_link() and TEASER * size[at] < max(size.values())
             for block in own:
                 block.label = BAD if teaser else GOOD if block.label == OPEN else block.label
     _settle([b for b in page.blocks if b.at.article is None])
