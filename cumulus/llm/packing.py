@@ -128,8 +128,6 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, keep_
             if keep_ids:
                 out.append(pa.ListArray.from_arrays(pa.array(np.append(lo, len(ids)).astype(np.int32)), pa.array(ids.astype(np.int32))))
             yield pa.RecordBatch.from_arrays(out, [name for name, _ in fields])
-        # The worker process lives on; what Arrow keeps for later would count against other tasks.
-        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(cut, ", ".join(f"{n} {t}" for n, t in fields))
 

@@ -8,6 +8,7 @@ per row or per word.  A word's name is a 64-bit hash, equal on every executor.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -122,6 +123,14 @@ def words_of(texts: pa.Array, lower: bool = False, apart: np.ndarray | None = No
     return Words(data, start, end, np.repeat(np.arange(rows), np.diff(first)), first, _names(LOWER[data] if lower else data, start, end))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, since a worker process lives on between tasks."""
+    pa.default_memory_pool().release_unused()
+    # Linux keeps small freed arrays with the process until told otherwise.
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def steps(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices of at most ``size`` bytes of text, one row at least."""
     for batch in batches:
@@ -135,6 +144,7 @@ def steps(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = STE
             j = max(i + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(i, j - i)
             i = j
+    release_memory()
 
 
 def rolling(names: np.ndarray, n: int) -> np.ndarray:
