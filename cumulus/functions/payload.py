@@ -9,6 +9,9 @@ without failing, for audits and quarantine.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -95,3 +98,13 @@ def extended_columns(p: Column) -> dict[str, Column]:
 def cast_fails(text: Column, target: str) -> Column:
     """True when a present, non-null value is not an exact literal of ``target``."""
     return text.isNotNull() & text.try_cast(target).isNull()
+
+
+def checked(p: Column, value: Column) -> Column:
+    """``value``, or an error if any payload field that silver types is not an exact literal.
+
+    Spark leaves out casts whose result nobody reads, so a job that types a few fields only
+    would pass over values at which the silver load fails.
+    """
+    wrong = [cast_fails(field_text(p, name), target) for name, (_, target) in SILVER_FIELDS.items()]
+    return F.when(reduce(or_, wrong), F.raise_error(F.lit("a payload field cannot be typed"))).otherwise(value)

@@ -13,7 +13,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulus.plans import analytics, api, audits, chain, dimensions, gold, models, profile, silver, workflow
+from cumulus.plans import analytics, api, audits, chain, dimensions, geography, gold, lineage, models, profile, silver, training, workflow
 from cumulus.plans.loads import append_new
 from cumulus.schemas import DAILY, HISTORY, INSTANT_KEY, LATEST, RAW, SILVER, silver_spec
 from cumulus.sources import envelopes, http, recorded
@@ -264,6 +264,11 @@ def daily_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return audits.daily_history_reconciliation(_silver(spark, data_dir))
 
 
+def raw_row_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each raw row: dropped, superseded or stored, and used by history and latest."""
+    return lineage.raw_row_fates(weather_raw(spark, data_dir))
+
+
 # --- analytics --------------------------------------------------------------------
 
 
@@ -336,6 +341,21 @@ def wind_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.wind_daily_stats(_kept_extended(spark, data_dir))
 
 
+def daily_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rain per city and day, with the hours that observations cover."""
+    return analytics.daily_rainfall(_kept_extended(spark, data_dir))
+
+
+def station_neighbour_bias(spark: SparkSession, data_dir: str, radius_km: float = geography.NEIGHBOUR_KM) -> DataFrame:
+    """Cities that read warmer or colder than the cities around them in the same hours."""
+    return geography.station_neighbour_bias(_silver(spark, data_dir), radius_km)
+
+
+def temperature_map_daily(spark: SparkSession, data_dir: str, radius_km: float = geography.MAP_KM) -> DataFrame:
+    """Daily temperatures on a one-degree grid, from the cities near each cell."""
+    return geography.temperature_map_daily(_silver(spark, data_dir), radius_km)
+
+
 def temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures per country in one-degree buckets."""
     return analytics.temperature_histogram(_silver(spark, data_dir))
@@ -470,6 +490,11 @@ def locations_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return api.locations_validation(_locations(spark, data_dir))
 
 
+def location_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest weather at every active location, from its own answers."""
+    return api.location_current_weather(_responses(spark, data_dir), _locations(spark, data_dir))
+
+
 def locations_never_answered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active locations that never produced a usable answer."""
     return api.locations_never_answered(_locations(spark, data_dir), _responses(spark, data_dir))
@@ -493,6 +518,15 @@ def store_fetch_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.store_batches(wh, _envelopes(spark, data_dir))
 
 
+def envelope_backfill_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Waiting envelopes stored in raw and loaded into a silver table that has rows; returns the silver rows added."""
+    wh = warehouse(spark, "backfill")
+    append_new(wh, RAW, weather_raw(spark, data_dir))
+    chain.load_silver_with_quarantine(wh, wh.read(RAW))
+    stored = envelopes.store_batches(wh, _envelopes(spark, data_dir))
+    return chain.load_silver_with_quarantine(wh, stored.select(*RAW.columns), keep_new=True).added
+
+
 def envelope_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Storage-rule violations per envelope batch and rule."""
     return envelopes.envelope_violations(_envelopes(spark, data_dir))
@@ -506,6 +540,11 @@ def envelope_payload_cast_violations(spark: SparkSession, data_dir: str) -> Data
 # --- models ------------------------------------------------------------------------------
 
 
+def forecast_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each temperature with the earlier readings of its city that were known an hour and a day before."""
+    return training.forecast_training_table(weather_raw(spark, data_dir))
+
+
 def temperature_forecast_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-hour temperature forecast per city, with its hold-out error."""
     return models.temperature_forecast_next_hour(_silver(spark, data_dir))

@@ -91,3 +91,18 @@ def trailing_window_by_day(
     copies = copies.withColumn("_us", F.unix_micros(F.col(ts)))
     w = Window.partitionBy(entity, BUCKET).orderBy(F.col("_us"))
     return copies, w
+
+
+def with_running_max(df: DataFrame, entity: str, at: str, then: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` of the entity's rows up to and including this one.
+
+    Rows are ordered by the time ``at``, ties by ``then``; null values don't count.  Each day is ordered on
+    its own and starts from the greatest value of the days before it.
+    """
+    upto = Window.partitionBy(entity, BUCKET).orderBy(at, then).rowsBetween(Window.unboundedPreceding, 0)
+    days = df.groupBy(F.col(entity).alias("_entity"), F.to_date(at).alias("_day")).agg(F.max(value).alias("_most"))
+    earlier = Window.partitionBy("_entity").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("_entity", "_day", F.max("_most").over(earlier).alias("_before"))
+    rows = _bucketed(df, at).withColumn("_within", F.max(value).over(upto))
+    rows = rows.join(days, (F.col(entity) == F.col("_entity")) & (F.col(BUCKET) == F.col("_day")))
+    return rows.withColumn(name, F.greatest("_within", "_before")).drop("_within", "_before", "_entity", "_day", BUCKET)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cumulus.operators.keys import broadcast_if_small
 from cumulus.operators.ranking import keep_first
-from cumulus.operators.sequence import trailing_window_by_day, with_next
+from cumulus.operators.sequence import trailing_window_by_day, with_next, with_prev
 from cumulus.plans import gold
 from cumulus.plans import silver as silver_sql
 from cumulus.plans.gold import history_rows, observation_date
@@ -358,6 +358,30 @@ def temperature_percentiles_approx(silver: DataFrame, accuracy: int = 10000) ->
     )
 
 
+def daily_rainfall(extended: DataFrame) -> DataFrame:
+    """Rain per city and UTC date, each moment counted once.
+
+    An observation tells the rain of the hour before it.  It stands for that hour, or for the time since the city's
+    previous observation if that is shorter; what crosses midnight is divided between the dates.
+    """
+    placed = extended.where("city_id <> 0").select("city_id", TS, "rain_1h_mm")
+    us = F.unix_micros
+    rows = with_prev(placed, "city_id", TS, [])
+    start = F.greatest(us(TS) - HOUR_US, F.coalesce(us(f"prev_{TS}"), us(TS) - HOUR_US))
+    midnight = us(F.date_trunc("day", TS))
+    parts = F.array(
+        F.struct(F.date_sub(F.to_date(TS), 1).alias("date"), F.greatest(F.lit(0), midnight - start).alias("covered")),
+        F.struct(F.to_date(TS).alias("date"), (us(TS) - F.greatest(start, midnight)).alias("covered")),
+    )
+    hours = F.col("part.covered") / F.lit(float(HOUR_US))
+    return (
+        rows.select("city_id", F.coalesce(F.col("rain_1h_mm").cast("double"), F.lit(0.0)).alias("rain"), F.explode(parts).alias("part"))
+        .where("part.covered > 0")
+        .groupBy("city_id", F.col("part.date").alias("observation_date"))
+        .agg(F.sum(F.col("rain") * hours).alias("rain_mm"), F.sum(hours).alias("covered_hours"))
+    )
+
+
 # Reference SQL (DuckDB) for the analytics, over silver after one load.
 def _with_silver(body: str) -> str:
     return "WITH " + silver_sql.SILVER_CTES + ",\n" + body
@@ -474,3 +498,14 @@ DATA_COMPLETENESS_BY_DAY_SQL = _with_silver("""c AS (
         count(temperature_celsius) AS with_temperature
     FROM silver WHERE city_id IS NOT NULL GROUP BY 1, 2)
 SELECT city_id, observation_date, observations, hours_covered, hours_covered / 24.0 AS completeness, with_temperature FROM c""")
+
+DAILY_RAINFALL_SQL = _with_silver("""o AS (
+    SELECT s.city_id, epoch_us(s.source_observation_ts) AS us, epoch_us(date_trunc('day', s.source_observation_ts)) AS midnight,
+        coalesce(CAST(CAST(json_extract_string(r.payload, '$.rain."1h"') AS FLOAT) AS DOUBLE), 0) AS rain
+    FROM silver s JOIN weather_raw r ON r.ingestion_id = s.ingestion_id WHERE s.city_id <> 0),
+c AS (SELECT *, greatest(us - 3600000000, coalesce(lag(us) OVER (PARTITION BY city_id ORDER BY us), 0)) AS start FROM o),
+parts AS (
+    SELECT city_id, rain, midnight - 1 AS moment, greatest(0, midnight - start) / 3.6e9 AS hours FROM c
+    UNION ALL SELECT city_id, rain, midnight, (us - greatest(start, midnight)) / 3.6e9 FROM c)
+SELECT city_id, CAST(make_timestamp(moment) AS DATE) AS observation_date, sum(rain * hours) AS rain_mm, sum(hours) AS covered_hours
+FROM parts WHERE hours > 0 GROUP BY 1, 2""")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.functions.payload import parse_payload
+from cumulus.functions.payload import PARSED, checked, parse_payload, typed_columns
 from cumulus.operators.keys import broadcast_if_small
+from cumulus.plans.silver import with_event_time
 from cumulus.sources.recorded import classified, with_retry_flags
 
 EARTH_RADIUS_KM = 6371.0
@@ -138,6 +139,20 @@ def api_latency_percentiles_approx(responses: DataFrame, accuracy: int = 10000)
     )
 
 
+def location_current_weather(responses: DataFrame, locations: DataFrame) -> DataFrame:
+    """The newest usable answer of every active location, typed like silver; nulls where there is none.
+
+    Newest means the latest observation, then the latest request.  Missing values are not filled from older answers.
+    """
+    answers = classified(responses).where("usable").withColumn(PARSED, parse_payload(F.col("body")))
+    typed = typed_columns(F.col(PARSED)) | {"city_id": checked(F.col(PARSED), typed_columns(F.col(PARSED))["city_id"])}
+    shown = ["city_id", "source_observation_ts", "temperature_celsius", "humidity_percent", "weather_main", "weather_description"]
+    rows = with_event_time(answers).select("location_id", "requested_at", "request_id", *[typed[c].alias(c) for c in shown])
+    newest = F.max_by(F.struct("requested_at", *shown), F.struct("source_observation_ts", "requested_at", "request_id"))
+    latest = rows.groupBy("location_id").agg(newest.alias("answer"))
+    return locations.where("active").select("location_id", "label").join(latest, "location_id", "left").select("location_id", "label", "answer.*")
+
+
 # Reference SQL (DuckDB) for API monitoring.  A usable answer has status 200
 # and a body that is one JSON object.
 CLASSIFIED_CTE = """classified AS (
@@ -201,3 +216,16 @@ per AS (SELECT location_id, count(*) AS requests, bool_or(usable) AS any_usable,
 SELECT l.location_id, coalesce(p.requests, 0) AS requests, p.last_status
 FROM locations l LEFT JOIN per p USING (location_id)
 WHERE l.active AND NOT coalesce(p.any_usable, false)"""
+
+LOCATION_CURRENT_WEATHER_SQL = "WITH " + CLASSIFIED_CTE + """,
+answers AS (SELECT location_id, request_id, requested_at, CASE WHEN usable THEN body END AS body FROM classified WHERE usable),
+typed AS (SELECT location_id, request_id, requested_at,
+    to_timestamp(CAST(json_extract_string(body, '$.dt') AS BIGINT)) AS source_observation_ts,
+    CAST(json_extract_string(body, '$.id') AS INTEGER) AS city_id,
+    CAST(CAST(json_extract_string(body, '$.main.temp') AS DECIMAL(10,2)) AS FLOAT) AS temperature_celsius,
+    CAST(json_extract_string(body, '$.main.humidity') AS INTEGER) AS humidity_percent,
+    json_extract_string(body, '$.weather[0].main') AS weather_main, json_extract_string(body, '$.weather[0].description') AS weather_description
+    FROM answers WHERE json_extract_string(body, '$.dt') IS NOT NULL),
+newest AS (SELECT *, row_number() OVER (PARTITION BY location_id ORDER BY source_observation_ts DESC, requested_at DESC, request_id DESC) AS rn FROM typed)
+SELECT l.location_id, l.label, n.requested_at, n.city_id, n.source_observation_ts, n.temperature_celsius, n.humidity_percent, n.weather_main, n.weather_description
+FROM locations l LEFT JOIN newest n ON n.location_id = l.location_id AND n.rn = 1 WHERE l.active"""

@@ -189,7 +189,7 @@ QUARANTINE = TableSpec(
 )
 
 
-def load_silver_with_quarantine(wh: Warehouse, raw: DataFrame, now: datetime | None = None) -> LoadResult:
+def load_silver_with_quarantine(wh: Warehouse, raw: DataFrame, now: datetime | None = None, keep_new: bool = False) -> LoadResult:
     """Silver load that sets rows with untypable values aside instead of failing.
 
     A quarantined row takes no part in de-duplication, so another copy of its
@@ -208,7 +208,7 @@ def load_silver_with_quarantine(wh: Warehouse, raw: DataFrame, now: datetime | N
     ).select("ingestion_id", "_v.field", "_v.value_text", "quarantined_at")
     insert_if_absent(wh, QUARANTINE, bad, key_unique=True)
     good = typed_from_parsed(flagged.where(F.size("_bad") == 0))
-    return load_silver(wh, raw, typed=good)
+    return load_silver(wh, raw, typed=good, keep_new=keep_new)
 
 
 # Reference SQL (DuckDB) for one chain run into empty tables and its audits.

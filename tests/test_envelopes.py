@@ -197,3 +197,28 @@ def test_tangled_batches_match_a_walk(spark, seed):
             stored.add(b)
             held |= ids
     assert {r.batch_id for r in envelopes.stored_envelopes(made_up_envelopes(spark, batches)).collect()} == stored
+
+
+def test_backfill_adds_only_absent_observations(spark, sf01):
+    from cumulus import jobs
+
+    added = {(r.city_id, r.source_observation_ts): r for r in jobs.envelope_backfill_run(spark, sf01).collect()}
+    known = {(r.city_id, r.source_observation_ts) for r in jobs.silver_load_quarantine(spark, sf01).select("city_id", "source_observation_ts").collect()}
+    raw_ids = {r.ingestion_id for r in jobs.weather_raw(spark, sf01).select("ingestion_id").collect()}
+    rows = load_rows(f"{sf01}/fetch_envelopes.parquet")
+    taken = {b for b, i, _, _ in rows if i in raw_ids}
+    stored, _ = walk([r for r in rows if r[0] not in taken])
+    newest = {}
+    for _, ident, ts, payload in stored:
+        p = json.loads(payload)
+        try:
+            key = (None if p.get("id") is None else int(str(p["id"])), dt.datetime.fromtimestamp(int(str(p["dt"]))))
+            for value in (p["main"].get("humidity"), *(x for x in [p.get("id")] if x is not None)):
+                assert value is None or -(2**31) <= int(str(value)) < 2**31
+            assert all(abs(float(p["coord"][c])) < 10_000 for c in ("lon", "lat"))
+            float(p["main"].get("temp") or 0)
+        except (ValueError, AssertionError, KeyError, TypeError):
+            continue
+        if key not in known:
+            newest[key] = max(newest.get(key, (ts, ident)), (ts, ident))
+    assert {k: (r.ingestion_ts, r.ingestion_id) for k, r in added.items()} == newest and newest

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cumulus import jobs
-from cumulus.plans import analytics, api, audits, chain, dimensions, gold, silver
+from cumulus.plans import analytics, api, audits, chain, dimensions, geography, gold, lineage, silver, training
 from cumulus.streaming import streams
 from tests.oracle import assert_same_rows, duck_rows
 
@@ -69,6 +69,12 @@ CASES = {
     "coordinate_mismatch": (jobs.coordinate_mismatch, api.COORDINATE_MISMATCH_SQL),
     "locations_validation": (jobs.locations_validation, api.LOCATIONS_VALIDATION_SQL),
     "locations_never_answered": (jobs.locations_never_answered, api.LOCATIONS_NEVER_ANSWERED_SQL),
+    "raw_row_fates": (jobs.raw_row_fates, lineage.RAW_ROW_FATES_SQL),
+    "daily_rainfall": (jobs.daily_rainfall, analytics.DAILY_RAINFALL_SQL),
+    "station_neighbour_bias": (jobs.station_neighbour_bias, geography.STATION_NEIGHBOUR_BIAS_SQL),
+    "temperature_map_daily": (jobs.temperature_map_daily, geography.TEMPERATURE_MAP_DAILY_SQL),
+    "location_current_weather": (jobs.location_current_weather, api.LOCATION_CURRENT_WEATHER_SQL),
+    "forecast_training_table": (jobs.forecast_training_table, training.FORECAST_TRAINING_TABLE_SQL),
     "api_health_stream": (jobs.api_health_stream, streams.API_HEALTH_STREAM_SQL),
 }
 
