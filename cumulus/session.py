@@ -24,7 +24,7 @@ REQUIRED_CONF = {
     # Of repeated members of a JSON object the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Batches handed to Python are cut by size, so that long texts don't pile up.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
