@@ -169,5 +169,6 @@ def replace_dates(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> int:
     m = materialise(spec, rows.select(*spec.columns), f"{spec.name}_dates")
     _raise_if_broken(spec, m)
     validate(m.rows, spec, check_key=True, rows_checked=True)
-    wh.replace_partitions(spec, m.rows, rows=m.count, dates=len(m.dates) if m.dates is not None else None)
+    if m.count:
+        wh.replace_partitions(spec, m.rows, m.dates)
     return m.count

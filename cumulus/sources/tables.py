@@ -3,7 +3,9 @@
 A table is a folder of Parquet files, optionally partitioned by a date column.
 A table that is replaced whole keeps each version in a folder of its own; the
 newest one that Spark has marked complete is the table, so that a stopped write
-changes nothing.  Older versions stay until the owner of the warehouse removes them.
+changes nothing.  Replacing some dates of a table makes a new version too, so that each date shows
+either its old rows or its new ones.  A process removes old versions that it made itself; others
+stay until the owner of the warehouse removes them.
 Silver and raw carry a helper date column for partitioning that readers drop, so
 the stored schemas stay those of ``cumulus.schemas``.  Reads name the schema
 explicitly (no inference) and may restrict the partitions they read.
@@ -25,7 +27,10 @@ from cumulus.session import fresh_folder
 MAX_PRUNED_DATES = 5000
 # Target rows per written file within a date partition.
 ROWS_PER_FILE = 2_000_000
-VERSION = "version-"
+# Spark passes over folders with a leading underscore, so rows stored before the first version stay apart.
+VERSION = "_version-"
+# Versions that one process made are removed again once so many newer ones are complete.
+KEPT_VERSIONS = 3
 
 
 def file_time() -> Column:
@@ -45,6 +50,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         self._named: dict[str, str] = {}
+        self._made: dict[str, list[str]] = {}
         if database is not None:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
 
@@ -139,17 +145,28 @@ class Warehouse:
     def overwrite(self, spec: TableSpec, df: DataFrame, rows: int | None = None, dates: int | None = None) -> None:
         """Replace the table by ``df`` in one step, the completion of a new version."""
         last = max((int(name.removeprefix(VERSION)) for name in self._versions(spec)), default=0)
-        self._writer(spec, df, "error", rows, dates).parquet(f"{self.path(spec)}/{VERSION}{last + 1:08d}")
+        new = f"{self.path(spec)}/{VERSION}{last + 1:08d}"
+        self._writer(spec, df, "error", rows, dates).parquet(new)
         self._keep_name(spec)
+        made = self._made.setdefault(spec.name, [])
+        made.append(new)
+        while len(made) > KEPT_VERSIONS:
+            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
 
-    def replace_partitions(self, spec: TableSpec, df: DataFrame, rows: int | None = None, dates: int | None = None) -> None:
-        """Replace only the date partitions that ``df`` has rows for."""
-        (
-            self._writer(spec, df, "overwrite", rows, dates)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.current(spec))
-        )
-        self._keep_name(spec)
+    def replace_partitions(self, spec: TableSpec, df: DataFrame, dates: list | None = None) -> None:
+        """Replace only the date partitions that ``df`` has rows for; ``dates`` names them if they are known.
+
+        All dates switch in one step.  The other dates are copied, which suits tables of
+        statistics, far smaller than what they are computed from.
+        """
+        date = F.col(spec.partition_by)
+        stored = self.read(spec, keep_partition=True)
+        if dates is not None:
+            kept = stored.where(~date.isin(dates)) if dates else stored
+        else:
+            kept = stored.join(self.with_partition(spec, df).select(date).distinct(), spec.partition_by, "left_anti")
+        self.overwrite(spec, kept.select(*spec.columns).unionByName(df.select(*spec.columns)), rows=stored.count() + df.count())
 
     def newest_file(self, spec: TableSpec, since: int | None = None) -> int | None:
         """When the newest file of a table was stored (microseconds), among those stored at ``since`` or later."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import subprocess
 import sys
@@ -11,7 +12,7 @@ from pathlib import Path
 import pytest
 
 from cumulus.operators.quality import ConstraintViolation, validate
-from cumulus.plans.loads import append_new, replace_all
+from cumulus.plans.loads import append_new, insert_if_absent, replace_all, replace_dates
 from cumulus.schemas import DAILY, LATEST, RAW
 from cumulus.sources.tables import VERSION, Warehouse
 
@@ -82,3 +83,27 @@ def test_results_do_not_depend_on_the_machines_zone(sf001):
         found.append([line for line in run.stdout.splitlines() if line.startswith("RESULT")])
     assert len(found[0]) == 3
     assert found[0] == found[1]
+
+
+def test_dates_replaced_by_a_stopped_load_keep_their_rows(spark, scratch):
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+
+    wh = Warehouse(spark, scratch)
+    day = lambda d, city, t: (dt.date(2025, 3, d), city, "x", "y", t, t, t, 1)
+    table = lambda *rows: spark.createDataFrame(list(rows), DAILY.schema)
+    insert_if_absent(wh, DAILY, table(day(1, 1, 1.0), day(1, 2, 2.0), day(2, 1, 3.0), day(3, 1, 4.0)))
+    shown = lambda: sorted((r.observation_date.day, r.city_id, r.avg_temperature_celsius) for r in wh.read(DAILY).collect())
+    before = shown()
+    late = F.when(F.col("city_id") == 9, F.raise_error(F.lit("stopped"))).otherwise(F.col("city_name"))
+    with pytest.raises(PySparkException, match="stopped"):
+        wh.replace_partitions(DAILY, table(day(1, 1, 7.0), day(2, 9, 8.0)).repartition(2).withColumn("city_name", late), [dt.date(2025, 3, 1), dt.date(2025, 3, 2)])
+    # What a process that died while it stored the files leaves behind.
+    table(day(1, 1, 99.0)).write.partitionBy("observation_date").parquet(f"{wh.path(DAILY)}/{VERSION}00000005/part")
+    assert shown() == before
+    for turn in range(5):
+        assert replace_dates(wh, DAILY, table(day(1, 1, 7.0 + turn), day(4, 1, 8.0))) == 2
+        assert shown() == [(1, 1, 7.0 + turn), (2, 1, 3.0), (3, 1, 4.0), (4, 1, 8.0)]
+    insert_if_absent(wh, DAILY, table(day(1, 2, 5.0), day(2, 1, 6.0)))
+    assert shown() == [(1, 1, 11.0), (1, 2, 5.0), (2, 1, 3.0), (3, 1, 4.0), (4, 1, 8.0)]
+    assert len([v for v in wh._versions(DAILY, complete=True)]) == 3
