@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.graph import components
-from cumulus.llm.vectors import BLOCK_VECTORS, matrix, pieces_of, read, sample, usable
+from cumulus.llm.vectors import BLOCK_VECTORS, COMPARABLE, comparable, matrix, pieces_of, sample
 from cumulus.sources.tables import stage
 
 SIMILAR = 0.9
@@ -175,13 +175,23 @@ def near_duplicates(embeddings: DataFrame) -> DataFrame:
 
     n_links counts the other vectors with a cosine of at least SIMILAR, component_id
     is the smallest vec_id that links lead to, and kept marks that vector.
-    Vectors that cannot be compared (see ``usable``) have no links.  Rows that share
-    a vec_id are linked as copies if their vectors are similar, and one result is
-    returned for each.
+    Vectors that cannot be compared (see ``COMPARABLE``) have no links, and those of
+    different lengths none with each other.  Rows that share a vec_id are linked as
+    copies if their vectors are similar, and one result is returned for each.
     """
-    spark = embeddings.sparkSession
+    keys = (F.xxhash64("embedding").alias("key0"), F.xxhash64(F.lit(1), "embedding").alias("key1"))
+    rows = stage(comparable(embeddings).select("vec_id", "embedding", F.size("embedding").alias("n"), *keys), "vectors")
+    alone = embeddings.where(~F.coalesce(F.expr(COMPARABLE), F.lit(False))).select(F.col("vec_id").cast("long").alias("vec_id"))
+    result = alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    for r in rows.select("n").distinct().orderBy("n").collect():
+        result = result.union(_linked(rows.where(F.col("n") == r["n"])))
+    return result.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def _linked(rows: DataFrame) -> DataFrame:
+    """vec_id, n_links and component_id of stored vectors of one length."""
+    spark = rows.sparkSession
     # Copies of a vector are one vector with a count.
-    rows = stage(usable(embeddings).select("vec_id", "embedding", F.xxhash64("embedding").alias("key0"), F.xxhash64(F.lit(1), "embedding").alias("key1")), "vectors")
     unique = rows.groupBy("key0", "key1").agg(F.min(F.struct("vec_id", "embedding")).alias("first"), F.count("*").alias("copies"))
     unique = stage(unique.select("key0", "key1", "first.*", "copies"), "unique")
 
@@ -226,10 +236,5 @@ def near_duplicates(embeddings: DataFrame) -> DataFrame:
     label = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     of_copies = unique.join(links, "vec_id", "left").join(label, F.col("vec_id") == F.col("node"), "left")
-    result = rows.select("vec_id", "key0", "key1").join(
-        of_copies.select("key0", "key1", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id")),
-        ["key0", "key1"],
-    )
-    alone = embeddings.select(F.col("vec_id").cast("long").alias("vec_id")).join(rows.select("vec_id").distinct(), "vec_id", "left_anti")
-    result = result.select("vec_id", "n_links", "component_id").union(alone.select("vec_id", F.lit(0).cast("long"), "vec_id"))
-    return result.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+    of_copies = of_copies.select("key0", "key1", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    return rows.select("vec_id", "key0", "key1").join(of_copies, ["key0", "key1"]).select("vec_id", "n_links", "component_id")

@@ -32,8 +32,7 @@ SIMILAR = 75
 BANDS = 24
 ROWS = 3
 # Text bytes sketched at a time, and bytes of shingle names in one bucket; both
-# bound a task's memory.  Names are stored as they are, so a byte of them weighs more
-# than one of compressed text.
+# bound a task's memory.
 STEP_BYTES = 2 * 1024 * 1024
 BUCKET_BYTES = 4 * 1024 * 1024
 # Stands for a missing id, after all others.
@@ -214,7 +213,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     near = buckets(nodes).select("node").distinct()
     texts = nodes.join(near, "node").select("node", "id", "tag").join(rows, ["id", "tag"])
     sets = stage(_full_sets(texts), "sets")
-    common = held_by_others(sets, _set_entries, buckets_for(sets, BUCKET_BYTES), smaller=False, text="shingles")
+    common = held_by_others(sets, _set_entries, buckets_for(sets, "shingles", BUCKET_BYTES), smaller=False, text="shingles")
     held = F.arrow_udf(lambda parts: pa.array([len(np.unique(places_of(x))) for x in parts], pa.int64()), "long")("places")
     common = common.select(F.col("owner").alias("node"), held.alias("held"))
     able = nodes.join(common, "node").where(F.col("held") * 100 >= F.col("n_shingles") * SIMILAR)

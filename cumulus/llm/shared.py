@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cumulus.llm.words import mix, steps
 from cumulus.sources.tables import stage
 
-# Input bytes (as stored) whose names make one bucket, about.
+# Bytes of text whose names make one bucket, about.
 BYTES_PER_BUCKET = 8 * 1024 * 1024
 
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]  # names, owners, places
@@ -47,10 +47,10 @@ def with_own_ids(docs: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, F.when(F.col("_first").isNotNull(), own).otherwise(LAST_OWN - F.col("_row"))).drop("_row", "_first")
 
 
-def buckets_for(df: DataFrame, each: int = BYTES_PER_BUCKET) -> int:
-    """Buckets for the names of ``df``, from the planner's estimate of its size."""
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return min(1 << 20, max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // each))
+def buckets_for(df: DataFrame, text: str = "text", each: int = BYTES_PER_BUCKET) -> int:
+    """Buckets for the names of the column ``text``, one for each ``each`` bytes that it holds."""
+    size = df.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // each))
 
 
 def _groups(names: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,9 +100,11 @@ def held_by_others(df: DataFrame, entries: Callable[[pa.RecordBatch], Entries],
                 places = np.where(known & asks, -1 - places, places)
             at = np.flatnonzero(asks)
             bucket = ((names[at] >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-            at = at[np.argsort(bucket, kind="stable")]
-            ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-            rows = [(b, names[own].tobytes(), _pack(owners[own]), _pack(places[own])) for b, own in enumerate(np.split(at, ends[:-1])) if len(own)]
+            order = np.argsort(bucket, kind="stable")
+            at, bucket = at[order], bucket[order]
+            start = np.flatnonzero(np.diff(bucket, prepend=-1))
+            split = np.split(at, start[1:])[: len(start)]
+            rows = [(b, names[own].tobytes(), _pack(owners[own]), _pack(places[own])) for b, own in zip(bucket[start].tolist(), split, strict=True)]
             done = np.flatnonzero(known)
             if len(done):
                 told = np.where(places[done] < 0, -1 - places[done], places[done])

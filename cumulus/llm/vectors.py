@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 BLOCK_VECTORS = 4096
 
 
-def usable(embeddings: DataFrame) -> DataFrame:
-    """vec_id and embedding (doubles) of the vectors that can be compared.
+# Vectors with an id, without null or non-finite components, and not zero.
+COMPARABLE = "vec_id is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
+
+
+def comparable(embeddings: DataFrame) -> DataFrame:
+    """vec_id and embedding (doubles) of the COMPARABLE vectors, whatever their length."""
+    return embeddings.where(COMPARABLE).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
 
-    Null and zero vectors, those with null or non-finite components, those without an id,
-    and those shorter or longer than most are left out.
-    """
-    good = "vec_id is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity')) and exists(embedding, x -> x <> 0)"
-    rows = embeddings.where(good).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+
+def usable(embeddings: DataFrame) -> DataFrame:
+    """The comparable vectors of the most frequent length."""
+    rows = comparable(embeddings)
     usual = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     return rows.where(F.size("embedding") == (usual["n"] if usual else 0))
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cumulus.llm import html_text, jobs, language, licences, mixing, near_text, packing, quality, substring
+from cumulus.llm import html_text, jobs, language, licences, mixing, near_text, packing, quality, shared, substring
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, n_words string"
@@ -247,3 +247,10 @@ def test_licence_texts_and_headers_are_named(spark):
     found = {int(r.path): r.own_licence for r in licences.scan(table).collect()}
     expected = [name and name.removesuffix("-only").removesuffix("-or-later") for name, _ in rows]
     assert [found[k] for k in range(len(rows))] == expected
+
+
+def test_buckets_follow_the_bytes_of_the_texts(spark, docs):
+    size = sum(len(r.text.encode()) for r in docs.collect() if r.text)
+    again = docs.join(docs.select("doc_id").distinct(), "doc_id")
+    assert shared.buckets_for(docs, each=1000) == -(-size // 1000)
+    assert shared.buckets_for(again.union(docs.where("doc_id is null")), each=1000) == -(-size // 1000)

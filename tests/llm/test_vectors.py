@@ -31,6 +31,17 @@ def test_links_match_all_pairs(vectors):
     assert found == {i: (int(near[i].sum()) - 1, int(label[i])) for i in range(len(x))} | {i: (0, i) for i in range(700, 705)}
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    draw = np.random.default_rng(6)
+    x, y = draw.normal(size=(40, 8)), draw.normal(size=(6, 5))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(100 + i, v.tolist()) for i, v in enumerate(y)]
+    rows += [(200 + i, (2 * v).tolist()) for i, v in enumerate(y)] + [(100, None), (None, [1.0])]
+    found = cover_tree.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert len(found) == len(rows)
+    assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in found if r.vec_id and r.vec_id >= 200} == {(200 + i, 1, 100 + i, False) for i in range(6)}
+    assert sorted(r.n_links for r in found if r.vec_id == 100) == [0, 1]
+
+
 def test_nearest_match_a_full_sort(vectors):
     table, x = vectors
     found = {}
