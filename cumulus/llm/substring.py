@@ -44,8 +44,8 @@ class Symbols:
 
 def recompress(w: Words, window: int = WINDOW, rounds: int = ROUNDS) -> Symbols:
     """Symbols of the texts that some window of ``window`` words can contain, sorted by place."""
-    at = np.arange(len(w.name))
-    name, row, lo, hi, left, right = w.name, w.row, at, at, at, at
+    at = np.arange(len(w.name), dtype=np.int32)  # a step has far fewer words
+    name, row, lo, hi, left, right = w.name, w.row.astype(np.int32), at, at, at, at
     found = []
 
     def merge(start: np.ndarray, seen_before: np.ndarray, seen_after: np.ndarray) -> np.ndarray:
