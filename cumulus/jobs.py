@@ -13,7 +13,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cumulus.plans import analytics, api, audits, chain, dimensions, geography, gold, lineage, models, profile, silver, training, workflow
+from cumulus.plans import analytics, api, audits, chain, dimensions, fields, geography, gold, lineage, models, profile, revisions, silver, training, workflow
 from cumulus.plans.loads import append_new
 from cumulus.schemas import DAILY, HISTORY, INSTANT_KEY, LATEST, RAW, SILVER, silver_spec
 from cumulus.sources import envelopes, http, recorded
@@ -86,6 +86,16 @@ def daily_temperature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.daily_stats(silver.silver_rows(weather_raw(spark, data_dir)))
 
 
+def daily_stats_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known state of each city's daily statistics, from the first fetch to the last correction."""
+    return revisions.daily_stats_revisions(weather_raw(spark, data_dir))
+
+
+def payload_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the stored observations' payloads as a row, new fields included."""
+    return fields.payload_field_values(weather_raw(spark, data_dir))
+
+
 def _stored_silver(spark: SparkSession, data_dir: str, label: str) -> tuple[Warehouse, DataFrame]:
     wh = warehouse(spark, label)
     silver.load_silver(wh, weather_raw(spark, data_dir))
