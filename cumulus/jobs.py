@@ -12,8 +12,10 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cumulus.plans import analytics, api, audits, chain, dimensions, fields, geography, gold, lineage, models, profile, revisions, silver, training, workflow
+from cumulus.functions.times import wall_time
+from cumulus.plans import analytics, api, audits, chain, corrections, dimensions, fields, geography, gold, lineage, models, profile, revisions, silver, training, workflow
 from cumulus.plans.loads import append_new
 from cumulus.schemas import DAILY, HISTORY, INSTANT_KEY, LATEST, RAW, SILVER, silver_spec
 from cumulus.sources import envelopes, http, recorded
@@ -91,6 +93,15 @@ def daily_stats_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.daily_stats_revisions(weather_raw(spark, data_dir))
 
 
+def late_corrections_run(spark: SparkSession, data_dir: str, cutoff: datetime = SILVER_CUTOFF, as_of: datetime = LATEST_AS_OF) -> DataFrame:
+    """All tables loaded from raw before ``cutoff``, then updated with the later rows; returns what the update changed."""
+    wh = warehouse(spark, "late_corrections")
+    raw = weather_raw(spark, data_dir)
+    chain.run_chain(wh, silver.raw_before(raw, cutoff), as_of)
+    changes, _ = corrections.apply_corrections(wh, raw.where(F.col("ingestion_ts") >= wall_time(cutoff)), as_of)
+    return changes
+
+
 def payload_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the stored observations' payloads as a row, new fields included."""
     return fields.payload_field_values(weather_raw(spark, data_dir))

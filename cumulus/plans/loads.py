@@ -172,3 +172,34 @@ def replace_dates(wh: Warehouse, spec: TableSpec, rows: DataFrame) -> int:
     if m.count:
         wh.replace_partitions(spec, m.rows, m.dates)
     return m.count
+
+
+def differences(spec: TableSpec, stored: DataFrame, rows: DataFrame, temperature: str, ignored: tuple[str, ...] = ()) -> DataFrame:
+    """Keys whose row differs between ``stored`` and ``rows``: the key, change, old_temperature and new_temperature.
+
+    change is 'added', 'removed' or 'changed'.  Nulls are equal to each other, and the
+    columns ``ignored`` don't count.
+    """
+    row = F.struct(*[c for c in spec.columns if c not in ignored])
+    both = stored.select(*spec.key, row.alias("old"), F.lit(None).alias("new"))
+    both = both.union(rows.select(*spec.key, F.lit(None), row))
+    found = both.groupBy(*spec.key).agg(F.max("old").alias("old"), F.max("new").alias("new")).where(~F.col("old").eqNullSafe(F.col("new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return found.select(*spec.key, change.alias("change"), F.col("old")[temperature].alias("old_temperature"), F.col("new")[temperature].alias("new_temperature"))
+
+
+def update_dates(wh: Warehouse, spec: TableSpec, rows: DataFrame, dates: list, temperature: str) -> DataFrame:
+    """Make ``rows`` the table's rows on ``dates``, replacing the dates that differ; returns the ``differences``.
+
+    All dates switch in one step, after validation.  Without a difference nothing is written.
+    """
+    wh.create_if_absent(spec)
+    m = materialise(spec, wh.with_partition(spec, rows), f"{spec.name}_update")
+    _raise_if_broken(spec, m)
+    validate(m.rows, spec, check_key=True, rows_checked=True)
+    found = stage(differences(spec, wh.read(spec, dates=dates), m.rows, temperature), f"{spec.name}_differences")
+    date = F.col(spec.partition_by) if spec.partition_by in spec.key else F.expr("to_date(source_observation_ts)")
+    changed = [r[0] for r in found.select(date).distinct().collect()]
+    if changed:
+        wh.replace_partitions(spec, m.rows.where(F.col(spec.partition_by).isin(changed)), changed)
+    return found

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cumulus import jobs
-from cumulus.plans import analytics, api, audits, chain, dimensions, geography, gold, lineage, revisions, silver, training
+from cumulus.plans import analytics, api, audits, chain, corrections, dimensions, geography, gold, lineage, revisions, silver, training
 from cumulus.streaming import streams
 from tests.oracle import assert_same_rows, duck_rows
 
@@ -70,6 +70,7 @@ CASES = {
     "locations_validation": (jobs.locations_validation, api.LOCATIONS_VALIDATION_SQL),
     "locations_never_answered": (jobs.locations_never_answered, api.LOCATIONS_NEVER_ANSWERED_SQL),
     "daily_stats_revisions": (jobs.daily_stats_revisions, revisions.DAILY_STATS_REVISIONS_SQL),
+    "late_corrections_run": (jobs.late_corrections_run, corrections.LATE_CORRECTIONS_RUN_SQL),
     "raw_row_fates": (jobs.raw_row_fates, lineage.RAW_ROW_FATES_SQL),
     "daily_rainfall": (jobs.daily_rainfall, analytics.DAILY_RAINFALL_SQL),
     "station_neighbour_bias": (jobs.station_neighbour_bias, geography.STATION_NEIGHBOUR_BIAS_SQL),
