@@ -29,9 +29,11 @@ from cumulus.sources.tables import stage
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 ROUNDS = 400
-# Shares of the program's solution that rounding tries.  Where most lengths occur
-# once or twice, a part of it leaves more freedom to the best fit.
+# Shares of the program's solution that rounding tries, the whole first.  Where most
+# lengths occur once or twice, less of it can leave more freedom to the best fit.
 ROUNDED = (1.0, 0.5, 0.0)
+# A smaller share has to save more than one in so many sequences.
+WORTH_LESS = 1000
 # Distinct words whose ids a Python worker remembers between batches.
 REMEMBERED = 1_000_000
 # Words that the tokenizer encodes at a time; what it returns takes far more memory than their ids.
@@ -160,7 +162,8 @@ def solve(lengths: np.ndarray, demand: np.ndarray, capacity: int = SEQUENCE_TOKE
 
     Multiplicative weights raise the price of lengths that the patterns chosen so
     far cover least.  Shares of the averaged solution are rounded down and the rest
-    packed by best fit; the share that needs the fewest sequences is kept.
+    packed by best fit.  The largest share is kept that needs hardly more sequences
+    than the best one.
     """
     if not len(lengths):
         return Patterns([], [])
@@ -175,7 +178,7 @@ def solve(lengths: np.ndarray, demand: np.ndarray, capacity: int = SEQUENCE_TOKE
         chosen[pattern.tobytes()] = chosen.get(pattern.tobytes(), 0) + 1
         covered += pattern * bound / rounds
     ranked = sorted(chosen.items(), key=lambda kv: (-kv[1], kv[0]))
-    best = None
+    tried = []
     for share in ROUNDED:
         left, found = demand.astype(np.int64).copy(), Patterns([], [])
         for key, n in ranked:
@@ -187,9 +190,9 @@ def solve(lengths: np.ndarray, demand: np.ndarray, capacity: int = SEQUENCE_TOKE
                 found.counts.append(pattern)
                 found.uses.append(uses)
         _best_fit(lengths, left, capacity, found)
-        if best is None or sum(found.uses) < sum(best.uses):
-            best = found
-    return best
+        tried.append(found)
+    least = min(sum(found.uses) for found in tried)
+    return next(found for found in tried if sum(found.uses) <= least + max(1, least // WORTH_LESS))
 
 
 def _best_fit(lengths: np.ndarray, left: np.ndarray, capacity: int, out: Patterns) -> None:
