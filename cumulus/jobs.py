@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.functions.times import wall_time
-from cumulus.plans import analytics, api, audits, chain, corrections, dimensions, fields, geography, gold, lineage, models, profile, revisions, silver, training, workflow
+from cumulus.plans import analytics, api, audits, backtest, chain, corrections, dimensions, fields, geography, gold, lineage, models, profile, revisions, silver, training, workflow
 from cumulus.plans.loads import append_new
 from cumulus.schemas import DAILY, HISTORY, INSTANT_KEY, LATEST, RAW, SILVER, silver_spec
 from cumulus.sources import envelopes, http, recorded
@@ -566,6 +566,11 @@ def forecast_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.forecast_training_table(weather_raw(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error per week of temperature forecasts by models trained on earlier weeks only."""
+    return backtest.forecast_backtest(weather_raw(spark, data_dir))
+
+
 def temperature_forecast_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-hour temperature forecast per city, with its hold-out error."""
     return models.temperature_forecast_next_hour(_silver(spark, data_dir))

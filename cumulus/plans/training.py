@@ -6,6 +6,7 @@ moment may use only what had happened on both.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -23,31 +24,58 @@ def _earlier(by: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(TS) - F.lit(by // timedelta(microseconds=1)))
 
 
-def forecast_training_table(raw: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
-    """Each stored temperature with its city's newest readings known ``horizon`` and a day before it.
+def _stored(typed: DataFrame) -> DataFrame:
+    """The temperatures that silver stores."""
+    return deduplicate(typed).where("temperature_celsius is not null").select("city_id", TS, "temperature_celsius")
+
+
+def stored_and_first(typed: DataFrame) -> DataFrame:
+    """Per observation, the stored temperature and the one fetched first, with the time since when that was known."""
+    copy = F.struct("ingestion_ts", "ingestion_id", "temperature_celsius")
+    copies = typed.groupBy("city_id", TS).agg(F.max(copy).alias("newest"), F.min(F.when(F.col("temperature_celsius").isNotNull(), copy)).alias("first"))
+    return copies.where("first is not null").select(
+        "city_id",
+        TS,
+        F.col("newest.temperature_celsius").alias("temperature_celsius"),
+        F.col("first.temperature_celsius").alias("first_temperature"),
+        _known("first.ingestion_ts").alias("first_known"),
+    )
+
+
+def _known(fetched: str) -> Column:
+    return F.greatest(TS, F.col(fetched).cast("timestamp"))
 
+
+def known_readings(raw: DataFrame, targets: Callable[[DataFrame], DataFrame], horizon: timedelta = HORIZON) -> DataFrame:
+    """Each target with its city's newest readings known ``horizon`` and a day before it.
+
+    ``targets`` picks rows of city, observation time and further columns from the typed observations.
     A reading is known once it was both made and fetched.  Readings and questions are put in one order of
     time; the answer to a question is then the greatest reading so far, the latest made first.  Days are
     handled side by side, so that no task holds all rows of a city.
     """
     columns = ["city_id", TS, "ingestion_id", "ingestion_ts", "temperature_celsius", "humidity_percent"]
     typed = stage(typed_observations(raw).where("city_id is not null").select(*columns), "observations")
-    measured = "temperature_celsius is not null"
     reading = F.struct(TS, "ingestion_ts", "ingestion_id", "temperature_celsius", "humidity_percent")
-    known = F.greatest(TS, F.col("ingestion_ts").cast("timestamp"))
-    readings = typed.where(measured).select("city_id", known.alias("at"), F.lit(0).alias("question"), reading.alias("reading"))
+    readings = typed.where("temperature_celsius is not null").select("city_id", _known("ingestion_ts").alias("at"), F.lit(0).alias("question"), reading.alias("reading"))
     questions = F.array(*[F.struct(F.lit(k).alias("question"), _earlier(by).alias("at")) for k, by in ((1, horizon), (2, DAY))])
-    asked = deduplicate(typed).where(measured).select("city_id", F.col(TS).alias("target_ts"), F.col("temperature_celsius").alias("target"), F.explode(questions).alias("q"))
-    events = readings.unionByName(asked.select("city_id", "target_ts", "target", "q.*"), allowMissingColumns=True)
-    answers = with_running_max(events, "city_id", "at", "question", "reading", "found").where("question > 0")
+    wanted = targets(typed)
+    target = F.struct(*[c for c in wanted.columns if c != "city_id"]).alias("target")
+    asked = wanted.select("city_id", target, F.explode(questions).alias("q")).select("city_id", "target", "q.*")
+    answers = with_running_max(readings.unionByName(asked, allowMissingColumns=True), "city_id", "at", "question", "reading", "found").where("question > 0")
     answer = lambda k: F.max(F.when(F.col("question") == k, F.col("found")))
-    rows = answers.groupBy("city_id", "target_ts", "target").agg(answer(1).alias("last"), answer(2).alias("day"))
+    rows = answers.groupBy("city_id", "target").agg(answer(1).alias("last"), answer(2).alias("day"))
     parts = [
         F.col(f"{when}.{field}").alias(f"{when}_{name}")
         for when in ("last", "day")
         for field, name in ((TS, "observation_ts"), ("temperature_celsius", "temperature_celsius"), ("humidity_percent", "humidity_percent"))
     ]
-    return rows.select("city_id", F.col("target_ts").alias(TS), F.col("target").alias("temperature_celsius"), *parts)
+    return rows.select("city_id", "target.*", *parts)
+
+
+def forecast_training_table(raw: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
+    """Each stored temperature with its city's newest readings known ``horizon`` and a day before it."""
+    return known_readings(raw, _stored, horizon)
 
 
 def _known_sql(name: str, before: str) -> str:
