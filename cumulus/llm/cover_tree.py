@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.graph import components
-from cumulus.llm.vectors import BLOCK_VECTORS, COMPARABLE, comparable, matrix, pieces_of, sample
+from cumulus.llm.vectors import BLOCK_VECTORS, COMPARABLE, comparable, matrix, pieces_of, read, sample
 from cumulus.sources.tables import stage
 
 SIMILAR = 0.9
@@ -147,27 +147,46 @@ def _forest(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     return label
 
 
-def _compare(table: pa.Table) -> pa.Table:
-    """Links between the two blocks of a pair (or within one), as counts and a spanning forest."""
-    blocks = []
-    for r in table.sort_by("block").to_pylist():
-        ids = np.frombuffer(r["ids"], np.int64)
-        blocks.append((ids, np.frombuffer(r["copies"], np.int64), np.frombuffer(r["vectors"]).reshape(len(ids), -1), np.frombuffer(r["tree"]).reshape(-1, 5)))
-    one, two = blocks[0], blocks[-1]
-    same = len(blocks) == 1
-    ids = one[0] if same else np.concatenate([one[0], two[0]])
-    shift = 0 if same else len(one[0])
-    links, every = np.zeros(len(ids)), np.arange(len(ids))
-    root = every
-    for p, q in traverse(one[2], one[3], two[2], two[3], SIMILAR):
-        if same:
-            p, q = p[p != q], q[p != q]
-        links += np.bincount(p, two[1][q], minlength=len(ids))
-        if not same:
-            links += np.bincount(q + shift, one[1][p], minlength=len(ids))
-        root = _forest(np.concatenate([p, every]), np.concatenate([q + shift, root]), len(ids))
-    seen = np.flatnonzero(links)
-    return pa.table({"vec_id": ids[seen], "links": links[seen].astype(np.int64), "root": ids[root[seen]]})
+def _block(batch: pa.RecordBatch, row: int, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, counts of copies, vectors and tree of one side's block."""
+    ids, copies, vectors, tree = (batch[f"{side}_{c}"][row] for c in ("ids", "copies", "vectors", "tree"))
+    ids = read(ids, np.int64)
+    return ids, read(copies, np.int64), read(vectors, np.float64).reshape(len(ids), -1), read(tree, np.float64, 5)
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the two blocks of each pair (or within one), as counts and a spanning forest."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            same = batch["one_block"][row] == batch["two_block"][row]
+            one = _block(batch, row, "one")
+            two = one if same else _block(batch, row, "two")
+            ids = one[0] if same else np.concatenate([one[0], two[0]])
+            shift = 0 if same else len(one[0])
+            links, every = np.zeros(len(ids)), np.arange(len(ids))
+            root = every
+            for p, q in traverse(one[2], one[3], two[2], two[3], SIMILAR):
+                if same:
+                    p, q = p[p != q], q[p != q]
+                links += np.bincount(p, two[1][q], minlength=len(ids))
+                if not same:
+                    links += np.bincount(q + shift, one[1][p], minlength=len(ids))
+                root = _forest(np.concatenate([p, every]), np.concatenate([q + shift, root]), len(ids))
+            seen = np.flatnonzero(links)
+            yield pa.RecordBatch.from_pydict({"vec_id": ids[seen], "links": links[seen].astype(np.int64), "root": ids[root[seen]]})
+
+
+def near_blocks(blocks: DataFrame) -> DataFrame:
+    """Pairs of stored blocks, each also with itself, that may hold similar vectors; columns start with one_ and two_.
+
+    Every task reads the blocks that it pairs from the stored table.  A shuffle would
+    write each block once for every block near it.
+    """
+    one, two = (blocks.select(*[F.col(c).alias(f"{side}_{c}") for c in blocks.columns]) for side in ("one", "two"))
+    square = F.aggregate(F.zip_with("one_centre", "two_centre", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
+    far = np.sqrt(2 - 2 * SIMILAR) + SLACK
+    near = F.sqrt(square) <= F.lit(float(far)) + F.col("one_reach") + F.col("two_reach")
+    return one.join(two.hint("shuffle_replicate_nl"), (F.col("one_block") <= F.col("two_block")) & near)
 
 
 def near_duplicates(embeddings: DataFrame) -> DataFrame:
@@ -208,29 +227,19 @@ def _linked(rows: DataFrame) -> DataFrame:
 
     dealt = unique.withColumn("at", F.arrow_udf(nearest, "cell long, away double")("embedding"))
     dealt = stage(dealt.select("vec_id", "embedding", "copies", "at.*"), "dealt")
-    reach = dealt.groupBy("cell").agg(F.max("away").alias("reach"), pieces_of(F.count("*")).alias("pieces"))
+    pieces = dealt.groupBy("cell").agg(pieces_of(F.count("*")).alias("pieces"))
 
     def plant(key: tuple, table: pa.Table) -> pa.Table:
         x = _unit(matrix(table["embedding"]))
         order, tree = grow(x)
         ids, copies = (table[c].to_numpy()[order].tobytes() for c in ("vec_id", "copies"))
-        return pa.table({"cell": [key[0].as_py()], "block": [key[0].as_py() << 32 | key[1].as_py()], "ids": [ids], "copies": [copies], "vectors": [x[order].tobytes()], "tree": [tree.astype(float).tobytes()]})
+        cell, part = (k.as_py() for k in key)
+        reach = table["away"].to_numpy().max()
+        return pa.table({"block": [cell << 32 | part], "centre": [centres.value[cell]], "reach": [reach], "ids": [ids], "copies": [copies], "vectors": [x[order].tobytes()], "tree": [tree.astype(float).tobytes()]})
 
-    dealt = dealt.join(reach.select("cell", "pieces"), "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("pieces")))
-    blocks = stage(dealt.groupBy("cell", "part").applyInArrow(plant, "cell long, block long, ids binary, copies binary, vectors binary, tree binary"), "blocks")
-
-    # The upper level of the traversal: pairs of cells, at most MOST_CELLS on either side.
-    ball = {r["cell"]: r["reach"] for r in reach.collect()}
-    near = []
-    far = np.sqrt(2 - 2 * SIMILAR) + SLACK
-    for a in ball:
-        apart = np.sqrt(np.maximum(0, 2 - 2 * centres.value @ centres.value[a]))
-        near += [(a, b) for b in ball if apart[b] <= far + ball[a] + ball[b]]
-    near = spark.createDataFrame(near, "cell long, other long")
-    names = blocks.select("cell", "block")
-    pairs = names.join(near, "cell").join(names.select(F.col("cell").alias("other"), F.col("block").alias("with")), "other").where("block <= with")
-    both = pairs.select(F.struct("block", "with").alias("pair"), F.explode(F.array_distinct(F.array("block", "with"))).alias("block"))
-    found = both.join(blocks.drop("cell"), "block").groupBy("pair").applyInArrow(_compare, "vec_id long, links long, root long")
+    dealt = dealt.join(pieces, "cell").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("pieces")))
+    blocks = stage(dealt.groupBy("cell", "part").applyInArrow(plant, "block long, centre array<double>, reach double, ids binary, copies binary, vectors binary, tree binary"), "blocks")
+    found = near_blocks(blocks).mapInArrow(_compare, "vec_id long, links long, root long")
     found = stage(found, "found")
 
     label = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cumulus.llm import cover_tree, curves
+from cumulus.sources.tables import stage
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,14 @@ def test_vectors_of_every_length_are_compared(spark):
     assert sorted(r.n_links for r in found if r.vec_id == 100) == [0, 1]
 
 
+def test_blocks_are_paired_without_copies_on_disk(spark):
+    rows = [(i, [float(i), 0.0], 0.3) for i in range(5)]  # made-up centres, each near itself and the next alone
+    blocks = stage(spark.createDataFrame(rows, "block long, centre array<double>, reach double"), "blocks")
+    pairs = cover_tree.near_blocks(blocks)
+    assert sorted((r.one_block, r.two_block) for r in pairs.collect()) == [(i, j) for i in range(5) for j in (i, i + 1) if j < 5]
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nearest_match_a_full_sort(vectors):
     table, x = vectors
     found = {}
