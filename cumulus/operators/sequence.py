@@ -71,26 +71,36 @@ def _neighbour(df, entity, ts, cols, prefix, forward):
     return joined.drop("_link", BUCKET)
 
 
-def trailing_window_by_day(
-    df: DataFrame, entity: str, ts: str, span_days: int = 1
-) -> tuple[DataFrame, Window]:
-    """Prepare a time-range window split by day, for frames up to ``span_days``.
-
-    Each row is copied into its own day bucket and the ``span_days`` following
-    ones.  A range frame over (entity, bucket) then sees every row of the
-    trailing span, and keeping only rows whose bucket is their own day gives
-    each row exactly once.  Returns the copied rows (with ``_own`` flag and
-    ``_us``, the instant in microseconds) and the unframed window spec.
+def with_trailing_stats(df: DataFrame, entity: str, ts: str, value: str, span_days: int = 1) -> DataFrame:
+    """Add count, sum (double), min and max of ``value`` over the entity's rows of the trailing ``span_days``.
+
+    The window of a row at t holds the rows after t - span and at or before t; the new
+    columns are ``_count``, ``_sum``, ``_min`` and ``_max``.  Time is cut into buckets as long as the
+    span, so a window is the start of its row's own bucket and the end of the one before.
+    Both are running totals, one forwards and one backwards, so a window costs the same
+    however many rows it holds.  Each row is copied into the next bucket for that.
     """
-    own = F.to_date(F.col(ts))
-    copies = df.withColumn("_own_day", own).withColumn(
-        BUCKET, F.explode(F.sequence(F.lit(0), F.lit(span_days)))
+    span = span_days * 24 * 3_600_000_000
+    us = F.unix_micros(F.col(ts))
+    rows = df.withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False))))
+    # A copy counts for the rows of the next bucket up to a whole span later, that moment left out.
+    rows = rows.withColumn("_us", F.when(F.col("_own"), us).otherwise(us + F.lit(span - 1)))
+    rows = rows.withColumn(BUCKET, F.floor(us / F.lit(span)) + F.when(F.col("_own"), 0).otherwise(1))
+    bucket = Window.partitionBy(entity, BUCKET)
+    upto = bucket.orderBy(F.col("_us")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    onward = bucket.orderBy(F.col("_us").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    own, copied = F.when(F.col("_own"), F.col(value)), F.when(~F.col("_own"), F.col(value))
+    total = lambda f: (f(own).over(upto), f(copied).over(onward))
+    add = lambda parts: F.coalesce(parts[0], F.lit(0)) + F.coalesce(parts[1], F.lit(0))
+    found = rows.select(
+        *df.columns,
+        "_own",
+        add(total(F.count)).alias("_count"),
+        add(total(lambda v: F.sum(v.cast("double")))).alias("_sum"),
+        F.least(*total(F.min)).alias("_min"),
+        F.greatest(*total(F.max)).alias("_max"),
     )
-    copies = copies.withColumn(BUCKET, F.date_add(F.col("_own_day"), F.col(BUCKET)))
-    copies = copies.withColumn("_own", F.col(BUCKET) == F.col("_own_day")).drop("_own_day")
-    copies = copies.withColumn("_us", F.unix_micros(F.col(ts)))
-    w = Window.partitionBy(entity, BUCKET).orderBy(F.col("_us"))
-    return copies, w
+    return found.where("_own").drop("_own")
 
 
 def with_running_max(df: DataFrame, entity: str, at: str, then: str, value: str, name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cumulus.operators.keys import broadcast_if_small
 from cumulus.operators.ranking import keep_first
-from cumulus.operators.sequence import trailing_window_by_day, with_next, with_prev
+from cumulus.operators.sequence import with_next, with_prev, with_trailing_stats
 from cumulus.plans import gold
 from cumulus.plans import silver as silver_sql
 from cumulus.plans.gold import history_rows, observation_date
@@ -24,7 +24,6 @@ from cumulus.plans.gold import history_rows, observation_date
 TS = "source_observation_ts"
 TEMP = "temperature_celsius"
 HOUR_US = 3_600_000_000
-DAY_US = 24 * HOUR_US
 
 
 def _with_temp_and_city(silver: DataFrame) -> DataFrame:
@@ -120,20 +119,16 @@ def rolling_24h_temperature(silver: DataFrame) -> DataFrame:
     The window holds the city's rows after t - 24 h and at or before t.
     """
     obs = _with_temp_and_city(silver).select("city_id", TS, TEMP)
-    copies, w = trailing_window_by_day(obs, "city_id", TS, span_days=1)
-    frame = w.rangeBetween(-DAY_US + 1, 0)
-    t = F.col(TEMP)
-    rolled = copies.select(
+    rolled = with_trailing_stats(obs, "city_id", TS, TEMP, span_days=1)
+    return rolled.select(
         "city_id",
         TS,
         TEMP,
-        "_own",
-        F.count(F.lit(1)).over(frame).alias("window_rows"),
-        F.avg(t.cast("double")).over(frame).alias("avg_24h"),
-        F.min(t).over(frame).alias("min_24h"),
-        F.max(t).over(frame).alias("max_24h"),
+        F.col("_count").alias("window_rows"),
+        (F.col("_sum") / F.col("_count")).alias("avg_24h"),
+        F.col("_min").alias("min_24h"),
+        F.col("_max").alias("max_24h"),
     )
-    return rolled.where("_own").drop("_own")
 
 
 def observation_gaps(silver: DataFrame, hours: float = 3.0) -> DataFrame:

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from cumulus import jobs
-from cumulus.operators.sequence import with_next, with_prev
+from cumulus.operators.sequence import with_next, with_prev, with_trailing_stats
 from cumulus.plans import analytics, gold, silver
 from cumulus.schemas import HISTORY, SILVER
 from cumulus.sources.tables import Warehouse
@@ -66,6 +66,24 @@ def test_neighbours_match_a_sorted_walk(spark):
             assert prv[(e, ts)] == before
 
 
+def test_trailing_stats_match_a_walk_over_the_rows(spark):
+    start = dt.datetime(2025, 3, 1)
+    hours = [0, 0.5, 23.9, 24, 24.5, 47, 48, 48, 72.5, 200]  # made-up times: whole spans apart, repeated and far apart
+    rows = [(c, start + dt.timedelta(hours=h), float(i * 7 % 5 - c)) for c in (1, 2) for i, h in enumerate(hours)]
+    found = with_trailing_stats(spark.createDataFrame(rows, "city int, at timestamp, v float"), "city", "at", "v", span_days=1)
+    expected = []
+    for c, at, v in rows:
+        own = [w for d, t, w in rows if d == c and at - dt.timedelta(days=1) < t <= at]
+        expected.append((c, v, len(own), sum(own), min(own), max(own)))
+    assert sorted((r.city, r.v, r["_count"], r["_sum"], r["_min"], r["_max"]) for r in found.collect()) == sorted(expected)
+
+
+def test_trailing_windows_are_running_totals(spark, sf001):
+    # A frame that also moves its start is worked out anew for each row.
+    plan = plan_text(jobs.rolling_24h_temperature(spark, sf001))
+    assert "RangeFrame, unboundedpreceding" in plan and "RangeFrame, -" not in plan
+
+
 def test_silver_ignores_input_order_and_partitioning(spark, sf001):
     raw = jobs.weather_raw(spark, sf001)
     a = silver.silver_rows(raw.repartition(3)).select("ingestion_id")
