@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.operators.keys import broadcast_if_small
@@ -81,12 +81,14 @@ def hourly_temperature_series(silver: DataFrame) -> DataFrame:
     )
 
 
-def interpolated_hourly_temperature(silver: DataFrame) -> DataFrame:
+def interpolated_hourly_temperature(silver: DataFrame, ahead: bool = False) -> DataFrame:
     """Every whole UTC hour of each city's observed span, linearly interpolated.
 
     Each pair of consecutive observations (a, b) yields the hours h with
     a <= h < b; the last observation yields its own instant when it lies on
     the hour.  An observation exactly at h gives its value (observed = true).
+    ``ahead`` adds next_temperature_celsius, the value one hour later (null for the
+    last hour), and leaves the rows dealt by city.
     """
     obs = _with_temp_and_city(silver).select("city_id", TS, F.col(TEMP).cast("double").alias("v"))
     pairs = with_next(obs, "city_id", TS, ["v"])
@@ -96,20 +98,26 @@ def interpolated_hourly_temperature(silver: DataFrame) -> DataFrame:
     last_hour = F.when(
         nus.isNull(), F.when(us % HOUR_US == 0, us)
     ).otherwise(F.floor((nus - 1) / F.lit(HOUR_US)).cast("long") * HOUR_US)
-    hours = F.when(
-        last_hour.isNotNull() & (first_hour <= last_hour),
-        F.sequence(first_hour, last_hour, F.lit(HOUR_US)),
-    )
+    spans = pairs.select("city_id", us.alias("_us"), nus.alias("_nus"), "v", "next_v", first_hour.alias("_first"), last_hour.alias("_last"))
+
+    def value(at: Column) -> Column:
+        between = F.col("v") + (F.col("next_v") - F.col("v")) * ((at - F.col("_us")) / (F.col("_nus") - F.col("_us")))
+        return F.when(at == F.col("_us"), F.col("v")).otherwise(between)
+
     h = F.col("_h")
-    exploded = pairs.select("city_id", us.alias("_us"), nus.alias("_nus"), "v", "next_v", F.explode(hours).alias("_h"))
-    value = F.when(h == F.col("_us"), F.col("v")).otherwise(
-        F.col("v") + (F.col("next_v") - F.col("v")) * ((h - F.col("_us")) / (F.col("_nus") - F.col("_us")))
-    )
-    return exploded.select(
+    later = []
+    if ahead:
+        # Pairs that hold a whole hour: at most one for each hour, however often a city is observed.
+        following = F.lead(value(F.col("_first"))).over(Window.partitionBy("city_id").orderBy("_first"))
+        spans = spans.where("_first <= _last").withColumn("_following", following)
+        later = [F.when(h < F.col("_last"), value(h + HOUR_US)).otherwise(F.col("_following")).alias("next_temperature_celsius")]
+    hours = F.when(F.col("_first") <= F.col("_last"), F.sequence("_first", "_last", F.lit(HOUR_US)))
+    return spans.withColumn("_h", F.explode(hours)).select(
         "city_id",
         F.timestamp_micros(h).alias("hour"),
-        value.alias("temperature_celsius"),
+        value(h).alias("temperature_celsius"),
         (h == F.col("_us")).alias("observed"),
+        *later,
     )
 
 

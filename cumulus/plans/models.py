@@ -6,23 +6,32 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.plans.analytics import interpolated_hourly_temperature
+from cumulus.plans.analytics import HOUR_US, interpolated_hourly_temperature
 from cumulus.plans.gold import daily_stats
+from cumulus.sources.tables import stage
 
 
+def hourly_pairs(silver: DataFrame) -> DataFrame:
+    """(city, hour, temperature now, temperature one hour later) from the hourly series.
 
-def _hour():
-    return F.expr("INTERVAL 1 HOUR")
+    The last hour of a city has no later temperature (null).
+    """
+    hourly = interpolated_hourly_temperature(silver, ahead=True)
+    return hourly.select("city_id", "hour", F.col("temperature_celsius").alias("t0"), F.col("next_temperature_celsius").alias("t1"), F.hour("hour").alias("hour_of_day"))
 
 
-def hourly_pairs(silver: DataFrame) -> DataFrame:
-    """(city, hour, temperature now, temperature one hour later) from the hourly series."""
-    hourly = interpolated_hourly_temperature(silver).select("city_id", "hour", F.col("temperature_celsius").alias("t0"))
-    later = hourly.select("city_id", (F.col("hour") - _hour()).alias("hour"), F.col("t0").alias("t1"))
-    return hourly.join(later, ["city_id", "hour"]).withColumn("hour_of_day", F.hour("hour"))
+def _split(obs: DataFrame, holdout_share: float) -> int:
+    """The instant (microseconds) from which hours that have a next one are held out."""
+    us = F.unix_micros("source_observation_ts")
+    hours = obs.groupBy("city_id").agg(F.ceil(F.min(us) / F.lit(HOUR_US)).alias("first"), F.floor(F.max(us) / F.lit(HOUR_US)).alias("last"))
+    span = hours.where("first < last").agg(F.min("first").alias("lo"), F.max(F.col("last") - 1).alias("hi")).first()
+    if span["lo"] is None:
+        return 0
+    lo, hi = int(span["lo"]) * HOUR_US, int(span["hi"]) * HOUR_US
+    return int(lo + (1.0 - holdout_share) * (hi - lo))
 
 
 def temperature_forecast_next_hour(silver: DataFrame, holdout_share: float = 0.2) -> DataFrame:
@@ -32,51 +41,49 @@ def temperature_forecast_next_hour(silver: DataFrame, holdout_share: float = 0.2
     (a learned diurnal cycle), fitted with grouped aggregates.  It is scored
     on the last ``holdout_share`` of the time span, after fitting on the rest,
     against plain persistence; the forecast itself uses a fit on all pairs.
-    """
-    pairs = hourly_pairs(silver).withColumn("_us", F.unix_micros("hour"))
-    span = pairs.agg(F.min("_us").alias("lo"), F.max("_us").alias("hi")).first()
-    if span["lo"] is None:
-        split = 0
-    else:
-        split = int(span["lo"] + (1.0 - holdout_share) * (span["hi"] - span["lo"]))
-    train = pairs.where(F.col("_us") < split)
-    test = pairs.where(F.col("_us") >= split)
 
-    def fit(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("city_id", "hour_of_day").agg(F.avg(F.col("t1") - F.col("t0")).alias("delta"))
-
-    scored = test.join(fit(train), ["city_id", "hour_of_day"], "left").withColumn(
-        "_pred", F.col("t0") + F.coalesce(F.col("delta"), F.lit(0.0))
-    )
-    quality = scored.groupBy("city_id").agg(
-        F.count(F.lit(1)).alias("holdout_pairs"),
-        F.sqrt(F.avg((F.col("_pred") - F.col("t1")) ** 2)).alias("holdout_rmse"),
-        F.sqrt(F.avg((F.col("t0") - F.col("t1")) ** 2)).alias("persistence_rmse"),
+    The hourly series is gone through once: the squared errors of held-out hours follow
+    from the count, mean and variance of their changes.
+    """
+    obs = stage(silver.where("city_id is not null and temperature_celsius is not null").select("city_id", "source_observation_ts", "temperature_celsius"), "observations")
+    split = _split(obs, holdout_share)
+    change = F.col("t1") - F.col("t0")
+    early = F.unix_micros("hour") < split
+    train, test = F.when(early, change), F.when(~early, change)
+    fitted = hourly_pairs(obs).groupBy("city_id", "hour_of_day").agg(
+        F.max("hour").alias("last_hour"),
+        F.max_by("t0", "hour").alias("last"),
+        F.coalesce(F.avg(change), F.lit(0.0)).alias("delta"),
+        F.count(train).alias("trained"),
+        F.coalesce(F.avg(train), F.lit(0.0)).alias("learned"),
+        F.count(test).alias("tested"),
+        F.avg(test).alias("mean"),
+        F.var_pop(test).alias("variance"),
     )
-    trained = train.groupBy("city_id").agg(F.count(F.lit(1)).alias("train_pairs"))
 
-    hourly = interpolated_hourly_temperature(silver)
-    last = hourly.groupBy("city_id").agg(
-        F.max_by("temperature_celsius", "hour").alias("last_temperature_celsius"), F.max("hour").alias("last_hour")
+    def rmse(predicted: Column) -> Column:
+        squares = F.col("tested") * (F.pow(predicted - F.col("mean"), F.lit(2.0)) + F.col("variance"))
+        return F.sqrt(F.sum(squares) / F.nullif(F.sum("tested"), F.lit(0)))
+
+    newest = F.max_by(F.struct("last", "delta"), "last_hour")
+    found = fitted.groupBy("city_id").agg(
+        F.max("last_hour").alias("last_hour"),
+        newest.alias("newest"),
+        F.sum("trained").alias("train_pairs"),
+        F.sum("tested").alias("holdout_pairs"),
+        rmse(F.col("learned")).alias("holdout_rmse"),
+        rmse(F.lit(0.0)).alias("persistence_rmse"),
     )
-    full = fit(pairs)
-    forecast = (
-        last.withColumn("hour_of_day", F.hour("last_hour"))
-        .join(full, ["city_id", "hour_of_day"], "left")
-        .select(
-            "city_id",
-            "last_hour",
-            (F.col("last_hour") + _hour()).alias("forecast_hour"),
-            "last_temperature_celsius",
-            (F.col("last_temperature_celsius") + F.coalesce(F.col("delta"), F.lit(0.0))).alias(
-                "forecast_temperature_celsius"
-            ),
-        )
-    )
-    return (
-        forecast.join(trained, "city_id", "left")
-        .join(quality, "city_id", "left")
-        .fillna(0, ["train_pairs", "holdout_pairs"])
+    return found.select(
+        "city_id",
+        "last_hour",
+        (F.col("last_hour") + F.expr("INTERVAL 1 HOUR")).alias("forecast_hour"),
+        F.col("newest.last").alias("last_temperature_celsius"),
+        (F.col("newest.last") + F.col("newest.delta")).alias("forecast_temperature_celsius"),
+        "train_pairs",
+        "holdout_pairs",
+        "holdout_rmse",
+        "persistence_rmse",
     )
 
 

@@ -164,6 +164,34 @@ def test_forecast_is_scored_on_held_out_hours(spark, sf01):
     assert model <= persistence
 
 
+def test_forecast_scores_match_a_walk_over_the_hours(spark):
+    # Made-up readings: one city every 50 minutes for six days, one with a gap, one seen once on the hour.
+    start = dt.datetime(2025, 3, 1)
+    rows = [(1, start + dt.timedelta(minutes=50 * i), float(i * i % 17)) for i in range(170)]
+    rows += [(2, start + dt.timedelta(hours=h), float(h % 7)) for h in (0, 1, 2.5, 60, 61.2, 140)] + [(3, start, 4.0)]
+    silver_rows = spark.createDataFrame(rows, "city_id int, source_observation_ts timestamp, temperature_celsius float")
+    series = defaultdict(dict)
+    for r in analytics.interpolated_hourly_temperature(silver_rows).collect():
+        series[r.city_id][r.hour] = r.temperature_celsius
+    hour = dt.timedelta(hours=1)
+    pairs = [(c, h, own[h + hour] - own[h]) for c, own in series.items() for h in own if h + hour in own]
+    times = [h for _, h, _ in pairs]
+    split = min(times) + 0.8 * (max(times) - min(times))
+    mean = lambda values: sum(values) / len(values) if values else 0.0
+    for r in models.temperature_forecast_next_hour(silver_rows).collect():
+        own = [(h, d) for c, h, d in pairs if c == r.city_id]
+        late = [(d, mean([e for g, e in own if g < split and g.hour == h.hour])) for h, d in own if h >= split]
+        last = max(series[r.city_id])
+        assert (r.last_hour, r.train_pairs, r.holdout_pairs) == (last, len(own) - len(late), len(late))
+        change = mean([d for h, d in own if h.hour == last.hour])
+        assert math.isclose(r.forecast_temperature_celsius, series[r.city_id][last] + change, abs_tol=1e-9)
+        if late:
+            assert math.isclose(r.holdout_rmse, math.sqrt(mean([(d - e) ** 2 for d, e in late])), abs_tol=1e-9)
+            assert math.isclose(r.persistence_rmse, math.sqrt(mean([d * d for d, _ in late])), abs_tol=1e-9)
+        else:
+            assert r.holdout_rmse is None and r.persistence_rmse is None
+
+
 def test_clusters_assign_each_city_to_its_nearest_centre(spark, sf01):
     silver_rows = silver.silver_rows(jobs.weather_raw(spark, sf01))
     out = models.city_climate_clusters(silver_rows).collect()
