@@ -89,15 +89,21 @@ def temperature_forecast_next_hour(silver: DataFrame, holdout_share: float = 0.2
 
 def city_climate_features(silver: DataFrame) -> DataFrame:
     """Per city: mean temperature, mean daily range and mean humidity."""
-    daily = daily_stats(silver).where(F.col("city_id").isNotNull())
+    # Two summaries read these rows, so they are computed once.
+    silver = stage(
+        silver.where("city_id is not null and temperature_celsius is not null").select(
+            "city_id", "source_observation_ts", "city_name", "country_code", "temperature_celsius", "humidity_percent"
+        ),
+        "observations",
+    )
+    daily = daily_stats(silver)
     ranges = daily.groupBy("city_id").agg(
         F.avg((F.col("max_temperature_celsius") - F.col("min_temperature_celsius")).cast("double")).alias(
             "avg_daily_range_celsius"
         )
     )
     means = (
-        silver.where(F.col("city_id").isNotNull() & F.col("temperature_celsius").isNotNull())
-        .groupBy("city_id")
+        silver.groupBy("city_id")
         .agg(
             F.avg(F.col("temperature_celsius").cast("double")).alias("avg_temperature_celsius"),
             F.avg(F.col("humidity_percent").cast("double")).alias("avg_humidity_percent"),
@@ -112,7 +118,8 @@ def city_climate_clusters(silver: DataFrame, k: int = 4, seed: int = 7, max_iter
     Spark ML runs Lloyd's iterations as distributed aggregations; only the
     ``k`` centres travel to the driver.
     """
-    features = city_climate_features(silver)
+    # One row per city, which counting, scaling, clustering and the result all read.
+    features = stage(city_climate_features(silver), "features")
     cols = ["avg_temperature_celsius", "avg_daily_range_celsius", "avg_humidity_percent"]
     n = features.count()
     k = max(1, min(k, n))

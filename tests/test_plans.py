@@ -44,6 +44,11 @@ def test_payload_is_parsed_once(spark, sf001):
     assert text.count("from_json") == 1
 
 
+def test_models_do_not_parse_payloads_for_each_step(spark, sf001):
+    for job in (jobs.city_climate_clusters, jobs.temperature_forecast_next_hour):
+        assert "from_json" not in plan_text(job(spark, sf001))
+
+
 def test_neighbours_match_a_sorted_walk(spark):
     # Made-up series: several entities over several days, one hot entity.
     rng = random.Random(3)
