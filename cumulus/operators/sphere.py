@@ -28,13 +28,38 @@ def _cube(lat: Column, lon: Column, side: float) -> list[Column]:
     return [F.floor(c / side) for c in place]
 
 
+def _side(radius_km: float) -> float:
+    """Width of the cubes: a straight line through the ball, a little longer for the sake of rounding."""
+    return 2 * math.sin(min(radius_km / (2 * EARTH_KM), math.pi / 2)) * (1 + 1e-9) + 1e-9
+
+
+def neighbourhoods(points: DataFrame, radius_km: float) -> DataFrame:
+    """``points`` (lat, lon, ...) once for each cube (x, y, z) that may hold a point at most ``radius_km`` away.
+
+    ``home`` marks a point's own cube.  So the rows of a cube are its own points and all that are
+    near any of them, and however close together points lie, none is sent to more than 27 cubes.
+    """
+    side = _side(radius_km)
+    step = F.array(*[F.lit(k) for k in (-1, 0, 1)])
+    sent = points.where("lat is not null and lon is not null").withColumn("home", F.lit(True))
+    for axis, at in zip("xyz", _cube(F.col("lat"), F.col("lon"), side), strict=True):
+        sent = sent.withColumn(axis, at)
+    for axis in "xyz":
+        sent = sent.withColumn("step", F.explode(step)).withColumn(axis, F.col(axis) + F.col("step"))
+        sent = sent.withColumn("home", F.col("home") & (F.col("step") == 0)).drop("step")
+    # Cubes that lie wholly inside the ball or outside it hold no points.
+    ends = [(F.col(axis) * side, (F.col(axis) + 1) * side) for axis in "xyz"]
+    nearest = sum(F.pow(F.greatest(low, -high, F.lit(0.0)), F.lit(2.0)) for low, high in ends)
+    furthest = sum(F.pow(F.greatest(-low, high), F.lit(2.0)) for low, high in ends)
+    return sent.where(F.col("home") | ((nearest <= 1 + 1e-9) & (furthest >= 1 - 1e-9)))
+
+
 def within(points: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
     """Pairs of ``points`` (id, lat, lon) and ``others`` (other, other_lat, other_lon) at most ``radius_km`` apart.
 
     Returns id, other and distance_km.  Points without a coordinate are near nothing.
     """
-    # A straight line through the ball, a little longer for the sake of rounding.
-    side = 2 * math.sin(min(radius_km / (2 * EARTH_KM), math.pi / 2)) * (1 + 1e-9) + 1e-9
+    side = _side(radius_km)
     step = F.array(*[F.lit(k) for k in (-1, 0, 1)])
     asking = points.where("lat is not null and lon is not null")
     for axis, at in zip("xyz", _cube(F.col("lat"), F.col("lon"), side), strict=True):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.operators.sphere import EARTH_KM, within
+from cumulus.operators.sphere import EARTH_KM, neighbourhoods, within
 from cumulus.plans.analytics import hourly_temperature_series
 from cumulus.plans.silver import SILVER_CTES
 from cumulus.sources.tables import stage
@@ -28,20 +31,57 @@ def _stored(silver: DataFrame) -> DataFrame:
     return stage(silver.where("city_id is not null").select("city_id", TS, "ingestion_ts", "ingestion_id", "city_latitude", "city_longitude", "temperature_celsius"), "observations")
 
 
+def _series(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where each city's hours start and end, all hours (numbered from 0) and their values."""
+    end = np.cumsum(pc.list_value_length(table["hours"]).to_numpy())
+    hours, values = (np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in table[name].chunks]) for name in ("hours", "values"))
+    return np.append(0, end[:-1]), end, np.unique(hours, return_inverse=True)[1], values
+
+
+def _differences(table: pa.Table, radius_km: float) -> pa.Table:
+    """Each home city of a neighbourhood compared with the cities near it."""
+    ids, home = table["id"].to_numpy(), table["home"].to_numpy()
+    lat, lon = np.radians(table["lat"].to_numpy()), np.radians(table["lon"].to_numpy())
+    found = []
+    if home.any():
+        start, end, hours, values = _series(table)
+        known = np.zeros(hours.max() + 1, bool)
+    for i in np.flatnonzero(home):
+        half = np.sin((lat - lat[i]) / 2) ** 2 + np.cos(lat[i]) * np.cos(lat) * np.sin((lon - lon[i]) / 2) ** 2
+        near = np.flatnonzero((2 * EARTH_KM * np.arcsin(np.sqrt(np.minimum(half, 1))) <= radius_km) & (ids != ids[i]))
+        if not len(near):
+            continue
+        size = end[near] - start[near]
+        first = np.cumsum(size) - size
+        rows = np.repeat(start[near] - first, size) + np.arange(size.sum())
+        at, own = hours[rows], hours[start[i] : end[i]]
+        known[own] = True
+        met = np.logical_or.reduceat(known[at], first).sum()
+        known[own] = False
+        if met:
+            count, total = np.bincount(at, minlength=len(known))[own], np.bincount(at, values[rows], len(known))[own]
+            shared = count > 0
+            difference = values[start[i] : end[i]][shared] - total[shared] / count[shared]
+            found.append((ids[i], met, len(difference), difference.mean(), np.abs(difference).max()))
+    columns = zip(*found, strict=True) if found else [[]] * 5
+    kinds = {"city_id": pa.int32(), "neighbours": pa.int64(), "hours": pa.int64(), "mean_difference": pa.float64(), "max_abs_difference": pa.float64()}
+    return pa.table({name: pa.array(column, kind) for (name, kind), column in zip(kinds.items(), columns, strict=True)})
+
+
 def station_neighbour_bias(silver: DataFrame, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
-    """Per city, how far its hourly temperatures lie from the mean of the cities around it in the same hours."""
+    """Per city, how far its hourly temperatures lie from the mean of the cities around it in the same hours.
+
+    Cities travel with all their hours to the neighbourhoods that they belong to, so what is
+    shuffled grows with the hours and not with the pairs of cities.
+    """
     silver = _stored(silver)
-    points = stage(city_points(silver), "points")
-    pairs = stage(within(points, points.toDF("other", "other_lat", "other_lon"), radius_km).where("id <> other").select("id", "other"), "neighbours")
-    hours = stage(hourly_temperature_series(silver).select("city_id", "hour", F.col("avg_temperature_celsius").alias("value")), "hours")
-    own = hours.select(F.col("city_id").alias("id"), "hour", F.col("value").alias("own"))
-    met = pairs.join(hours, pairs["other"] == hours["city_id"]).select("id", "other", "hour", "value").join(own, ["id", "hour"])
-    difference = met.groupBy("id", "hour").agg((F.max("own") - F.avg("value")).alias("difference"))
-    bias = difference.groupBy("id").agg(
-        F.count("*").alias("hours"), F.avg("difference").alias("mean_difference"), F.max(F.abs("difference")).alias("max_abs_difference")
-    )
-    around = met.select("id", "other").distinct().groupBy("id").agg(F.count("*").alias("neighbours"))
-    return bias.join(around, "id").select(F.col("id").alias("city_id"), "neighbours", "hours", "mean_difference", "max_abs_difference")
+    hour = F.struct(F.floor(F.unix_seconds("hour") / 3600).cast("int").alias("hour"), F.col("avg_temperature_celsius").alias("value"))
+    hours = hourly_temperature_series(silver).groupBy(F.col("city_id").alias("id")).agg(F.collect_list(hour).alias("series"))
+    cities = city_points(silver).join(hours, "id").select("id", "lat", "lon", F.col("series.hour").alias("hours"), F.col("series.value").alias("values"))
+    # The rows are grouped by place, so that a task takes one neighbourhood at a time.
+    around = neighbourhoods(stage(cities, "cities"), radius_km).groupBy("x", "y", "z")
+    compare = lambda table: _differences(table, radius_km)
+    return around.applyInArrow(compare, "city_id int, neighbours long, hours long, mean_difference double, max_abs_difference double")
 
 
 def temperature_map_daily(silver: DataFrame, radius_km: float = MAP_KM) -> DataFrame:

@@ -35,3 +35,22 @@ def test_plan_has_no_cross_join(spark):
     table = spark.range(10).selectExpr("id", "double(id) lat", "double(id) lon")
     plan = sphere.within(table, table.toDF("other", "other_lat", "other_lon"), 100)._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize("radius", [0, 500, 12_000, 30_000])
+def test_neighbourhoods_hold_all_near_points_and_no_pairs(spark, radius):
+    draw = random.Random(5)
+    points = [(90, 0), (-90, 5), (0, 180), (0, -180), (45, 45), (45, 45)]
+    points += [(math.degrees(math.asin(draw.uniform(-1, 1))), draw.uniform(-180, 180)) for _ in range(100)]
+    points += [(50 + draw.random(), 10 + draw.random()) for _ in range(200)]  # made-up towns close together
+    table = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(points)] + [(900, None, 1.0)], "id long, lat double, lon double")
+    cubes, home = {}, {}
+    sent = sphere.neighbourhoods(table, radius).collect()
+    for r in sent:
+        cubes.setdefault((r.x, r.y, r.z), set()).add(r.id)
+        if r.home:
+            assert r.id not in home
+            home[r.id] = (r.x, r.y, r.z)
+    assert sorted(home) == list(range(len(points))) and len(sent) <= 27 * len(points)
+    for i, a in enumerate(points):
+        assert {j for j, b in enumerate(points) if km(a, b) < radius - 1e-6} <= cubes[home[i]]
