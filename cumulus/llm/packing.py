@@ -52,10 +52,15 @@ class WordEncoder:
     For tokenizers that drop white space and never join words across it.
     """
 
+    mark: tuple[int, str] | None = None  # id and text of a special token that may stand between words
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        plain = lambda t: t.special and not (t.single_word or t.lstrip or t.rstrip or t.normalized)
+        marks = [(i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if plain(t)]
+        self.mark = max(marks, default=None)
         self._forget()
 
     def _forget(self) -> None:
@@ -64,6 +69,22 @@ class WordEncoder:
         self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and all ids end to end.
+
+        The words are encoded as one text with a special token between them, at which
+        the tokenizer starts afresh; that takes half the time of as many texts.
+        """
+        if self.mark is not None:
+            mark, between = self.mark
+            ids = np.array(self.tokenizer.encode_batch_fast([between.join(words)], add_special_tokens=False)[0].ids, np.uint32)
+            at = np.flatnonzero(ids == mark)
+            if len(at) == len(words) - 1:
+                return np.diff(at, prepend=-1, append=len(ids)) - 1, ids[ids != mark]
+        # There is no such token, or a word holds it itself.
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(map(len, found), np.int64, len(found)), np.concatenate(found)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text's ids start (rows + 1)."""
         w = words_of(texts, apart=_APART)
@@ -73,12 +94,12 @@ class WordEncoder:
         at = np.minimum(np.searchsorted(self.names, names), max(0, len(self.names) - 1))
         new = self.names[at] != names if len(self.names) else np.ones(len(names), bool)
         if new.any():
-            sizes, known = [self.sizes], [self.ids]
+            sizes, known, data = [self.sizes], [self.ids], w.data.tobytes()
             for at in range(0, int(new.sum()), ENCODED):
-                text = [w.data[w.start[i] : w.end[i]].tobytes().decode() for i in first[new][at : at + ENCODED]]
-                found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(text, add_special_tokens=False)]
-                sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
-                known += found
+                own = first[new][at : at + ENCODED]
+                size, ids = self.ids_of([data[a:b].decode() for a, b in zip(w.start[own].tolist(), w.end[own].tolist(), strict=True)])
+                sizes.append(size)
+                known.append(ids)
             place = np.arange(len(self.sizes), len(self.sizes) + int(new.sum()))
             self.sizes, self.ids = np.concatenate(sizes), np.concatenate(known)
             merged = np.concatenate([self.names, names[new]])

@@ -202,6 +202,23 @@ def test_unclosed_tags_take_time_in_proportion(tag):
     assert time.process_time() - start < 4
 
 
+def test_words_encoded_together_get_their_own_ids(tmp_path):
+    from tokenizers import Tokenizer, models
+
+    tokenizer = Tokenizer(models.BPE(vocab={"a": 0, "b": 1, "ab": 2, "ba": 3}, merges=[("a", "b"), ("b", "a")]))
+    tokenizer.add_special_tokens(["<|end|>"])
+    tokenizer.save(str(tmp_path / "made_up.json"))
+    encoder = packing.WordEncoder(str(tmp_path / "made_up.json"))
+    calls = []
+    encode = encoder.tokenizer.encode_batch_fast
+    encoder.tokenizer = type("Counted", (), {"encode_batch_fast": lambda _, texts, **how: calls.append(len(texts)) or encode(texts, **how)})()
+    for words, texts in ((["ab", "x", "b", "abba"], [1]), (["a"], [1]), (["b", "a<|end|>b", "ab"], [1, 3])):
+        calls.clear()
+        sizes, ids = encoder.ids_of(words)
+        own = [e.ids for e in encode(words, add_special_tokens=False)]
+        assert sizes.tolist() == [len(x) for x in own] and ids.tolist() == sum(own, []) and calls == texts
+
+
 def test_packing_keeps_a_bounded_memory(spark):
     """What a worker remembers of words never seen before does not grow without end."""
     from tokenizers import Tokenizer, models
