@@ -20,11 +20,12 @@ def running_total(df: DataFrame, group: str, order: list[str], value: Column, ro
     """
     slices = max(LEAST_SLICES, -(-rows // ROWS_PER_SLICE))
     hashed = F.xxhash64(*order)
-    df = df.withColumn("_hash", hashed).withColumn("_slice", F.pmod(F.shiftrightunsigned("_hash", 8), F.lit(slices)))
-    totals = df.groupBy(F.col(group).alias("_group"), F.col("_slice").alias("_of")).agg(F.sum(value).alias("_sum"))
-    earlier = Window.partitionBy("_group").orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    # As a struct the group is a key that is never null, so rows without a group meet as well.
+    df = df.withColumn("_group", F.struct(group)).withColumn("_hash", hashed).withColumn("_slice", F.pmod(F.shiftrightunsigned("_hash", 8), F.lit(slices)))
+    totals = df.groupBy("_group", "_slice").agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_base", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).drop("_sum")
-    df = df.join(totals, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_slice") == F.col("_of")))
-    within = Window.partitionBy(group, "_slice").orderBy("_hash", *order).rowsBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn(name, F.col("_base") + F.coalesce(F.sum(value).over(within), F.lit(0)))
-    return df.drop("_hash", "_slice", "_group", "_of", "_base")
+    # The totals join rows that already lie by slice, so that whole rows are shuffled once.
+    within = Window.partitionBy("_group", "_slice").orderBy("_hash", *order).rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0))).join(totals, ["_group", "_slice"])
+    return df.withColumn(name, F.col("_base") + F.col("_within")).drop("_hash", "_slice", "_group", "_base", "_within")

@@ -9,8 +9,11 @@ import time
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cumulus.llm import html_text, jobs, language, licences, mixing, near_text, packing, quality, shared, substring
+from cumulus.llm.running import running_total
+from cumulus.sources.tables import stage
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, n_words string"
@@ -219,6 +222,28 @@ def test_words_encoded_together_get_their_own_ids(tmp_path):
         assert sizes.tolist() == [len(x) for x in own] and ids.tolist() == sum(own, []) and calls == texts
 
 
+def test_running_totals_shuffle_whole_rows_once(spark):
+    rows = [(i % 3 or None, i, i % 5, f"text {i}") for i in range(300)]
+    table = stage(spark.createDataFrame(rows, "kind int, id int, size int, text string"), "rows")
+    found = running_total(table, "kind", ["id"], F.col("size"), 300)
+    got = {}
+    for r in found.collect():
+        got.setdefault(r.kind, []).append((r.before, r.size))
+    assert sorted(map(len, got.values())) == [100] * 3 and found.columns == [*table.columns, "before"]
+    for own in got.values():
+        own.sort()
+        assert sum(size for _, size in own) == own[-1][0] + own[-1][1]
+        assert all(b + s == c for (b, s), (c, _) in zip(own, own[1:], strict=False))
+    # As with totals too large to be sent to every task.
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = running_total(table, "kind", ["id"], F.col("size"), 300)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert sum("Exchange hash" in line and "text#" in below for line, below in zip(plan, plan[1:], strict=False)) == 1
+
+
 def test_packing_keeps_a_bounded_memory(spark):
     """What a worker remembers of words never seen before does not grow without end."""
     from tokenizers import Tokenizer, models
